@@ -239,3 +239,166 @@ def review_age_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
     q = F.percentile_approx("age", [0.25, 0.5, 0.75, 0.95], accuracy)
     return (accepted_reviews(spark, data_dir).agg(q.alias("q"))
             .select(*[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])]))
+
+
+# DuckDB statements computing the same results, used as test oracles.  The first
+# one types, rejects and de-duplicates the raw records; the others extend it.
+ACCEPTED_REVIEWS_SQL = r"""
+WITH stripped AS (
+  SELECT review_id, title, review_text, division_name, department_name, class_name,
+    nullif(regexp_replace(clothing_id, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'), '') AS s_clothing_id,
+    nullif(regexp_replace(age, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'), '') AS s_age,
+    nullif(regexp_replace(rating, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'), '') AS s_rating,
+    nullif(regexp_replace(recommended_ind, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'), '') AS s_recommended_ind,
+    nullif(regexp_replace(positive_feedback_count, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'), '') AS s_positive_feedback_count
+  FROM product_reviews),
+typed AS (
+  SELECT review_id,
+    CASE WHEN regexp_full_match(s_clothing_id, '[+-]?[0-9]+') THEN TRY_CAST(s_clothing_id AS BIGINT) END AS clothing_id,
+    CASE WHEN regexp_full_match(s_age, '[+-]?[0-9]+') THEN TRY_CAST(s_age AS INTEGER) END AS age,
+    title, review_text,
+    CASE WHEN regexp_full_match(s_rating, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(s_rating AS DOUBLE) END AS rating,
+    CASE WHEN regexp_full_match(s_recommended_ind, '[+-]?[0-9]+') THEN TRY_CAST(s_recommended_ind AS INTEGER) END AS recommended_ind,
+    CASE WHEN regexp_full_match(s_positive_feedback_count, '[+-]?[0-9]+') THEN TRY_CAST(s_positive_feedback_count AS INTEGER) END AS positive_feedback_count,
+    division_name, department_name, class_name,
+    (s_clothing_id IS NOT NULL AND (NOT regexp_full_match(s_clothing_id, '[+-]?[0-9]+') OR TRY_CAST(s_clothing_id AS BIGINT) IS NULL))
+    OR (s_age IS NOT NULL AND (NOT regexp_full_match(s_age, '[+-]?[0-9]+') OR TRY_CAST(s_age AS INTEGER) IS NULL))
+    OR (s_rating IS NOT NULL AND NOT regexp_full_match(s_rating, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
+    OR (s_recommended_ind IS NOT NULL AND (NOT regexp_full_match(s_recommended_ind, '[+-]?[0-9]+') OR TRY_CAST(s_recommended_ind AS INTEGER) IS NULL))
+    OR (s_positive_feedback_count IS NOT NULL AND (NOT regexp_full_match(s_positive_feedback_count, '[+-]?[0-9]+') OR TRY_CAST(s_positive_feedback_count AS INTEGER) IS NULL))
+    AS rejected
+  FROM stripped),
+accepted AS (
+  SELECT * EXCLUDE (rejected) FROM typed WHERE NOT rejected
+  QUALIFY row_number() OVER (PARTITION BY review_id) = 1)
+"""
+
+REVIEW_INDEX_LOAD_SQL = ACCEPTED_REVIEWS_SQL + "SELECT * FROM accepted"
+
+REVIEW_FIRST_PAGE_SQL = ACCEPTED_REVIEWS_SQL + """
+SELECT *, 1.0::DOUBLE AS score FROM accepted ORDER BY review_id LIMIT 10
+"""
+
+REVIEW_FACET_CARDINALITY_SQL = ACCEPTED_REVIEWS_SQL + """
+SELECT count(DISTINCT CASE WHEN length(division_name) <= 256 THEN division_name END) AS divisions,
+       count(DISTINCT CASE WHEN length(department_name) <= 256 THEN department_name END) AS departments,
+       count(DISTINCT CASE WHEN length(class_name) <= 256 THEN class_name END) AS classes
+FROM accepted
+"""
+
+REVIEW_RATING_VALUE_COUNT_SQL = ACCEPTED_REVIEWS_SQL + "SELECT count(rating) AS rating_values FROM accepted"
+
+REVIEW_MISSING_KEYWORD_TEXT_SQL = ACCEPTED_REVIEWS_SQL + """
+SELECT count(*) FILTER (WHERE review_text IS NULL OR length(review_text) > 256) AS missing FROM accepted
+"""
+
+_TWO_LEVEL_FACET_SQL = """
+, kw AS (SELECT CASE WHEN length({p}) <= 256 THEN {p} END AS p,
+                CASE WHEN length({c}) <= 256 THEN {c} END AS c FROM accepted),
+parents AS (SELECT p, count(*) AS pc FROM kw WHERE p IS NOT NULL GROUP BY p ORDER BY pc DESC, p LIMIT 10),
+children AS (SELECT p, c, count(*) AS cc FROM kw WHERE p IS NOT NULL AND c IS NOT NULL GROUP BY p, c),
+ranked AS (SELECT p, c, cc, row_number() OVER (PARTITION BY p ORDER BY cc DESC, c) AS rk,
+                  sum(cc) OVER (PARTITION BY p) AS total FROM children),
+kept AS (SELECT p, c, cc, total - sum(cc) OVER (PARTITION BY p) AS other FROM ranked WHERE rk <= 10)
+SELECT parents.p AS {p}, parents.pc AS {pc}, kept.c AS {c}, kept.cc AS {cc},
+       CAST(coalesce(kept.other, 0) AS BIGINT) AS {other}
+FROM parents LEFT JOIN kept ON parents.p = kept.p
+"""
+
+REVIEW_DEPARTMENTS_BY_DIVISION_SQL = ACCEPTED_REVIEWS_SQL + _TWO_LEVEL_FACET_SQL.format(
+    p="division_name", pc="division_count", c="department_name", cc="department_count",
+    other="other_department_count")
+
+REVIEW_CLASSES_BY_DEPARTMENT_SQL = ACCEPTED_REVIEWS_SQL + _TWO_LEVEL_FACET_SQL.format(
+    p="department_name", pc="department_count", c="class_name", cc="class_count",
+    other="other_class_count")
+
+_DRILLDOWN_SQL = """
+, kw AS (SELECT CASE WHEN length(class_name) <= 256 THEN class_name END AS a,
+                CASE WHEN length(department_name) <= 256 THEN department_name END AS b,
+                CASE WHEN length(division_name) <= 256 THEN division_name END AS c
+         FROM accepted WHERE rating {cond}),
+l1 AS (SELECT a, count(*) AS ac FROM kw WHERE a IS NOT NULL GROUP BY a ORDER BY ac DESC, a LIMIT 5),
+l2 AS (SELECT a, b, bc FROM (
+         SELECT a, b, count(*) AS bc, row_number() OVER (PARTITION BY a ORDER BY count(*) DESC, b) AS rk
+         FROM kw WHERE a IN (SELECT a FROM l1) AND b IS NOT NULL GROUP BY a, b) WHERE rk <= 5),
+l3 AS (SELECT a, b, c, cc FROM (
+         SELECT a, b, c, count(*) AS cc, row_number() OVER (PARTITION BY a, b ORDER BY count(*) DESC, c) AS rk
+         FROM kw WHERE c IS NOT NULL AND EXISTS (SELECT 1 FROM l2 WHERE l2.a = kw.a AND l2.b = kw.b)
+         GROUP BY a, b, c) WHERE rk <= 5)
+SELECT l1.a AS class_name, l1.ac AS class_count, l2.b AS department_name, l2.bc AS department_count,
+       l3.c AS division_name, l3.cc AS division_count
+FROM l1 LEFT JOIN l2 ON l1.a = l2.a LEFT JOIN l3 ON l2.a = l3.a AND l2.b = l3.b
+"""
+
+REVIEW_DRILLDOWN_HIGH_SQL = ACCEPTED_REVIEWS_SQL + _DRILLDOWN_SQL.format(cond=">= 5")
+REVIEW_DRILLDOWN_LOW_SQL = ACCEPTED_REVIEWS_SQL + _DRILLDOWN_SQL.format(cond="<= 1")
+
+REVIEW_AGE_HISTOGRAM_SQL = ACCEPTED_REVIEWS_SQL + """
+, b AS (SELECT CAST(floor(age / 20) * 20 AS INTEGER) AS age_bucket, count(*) AS n
+        FROM accepted WHERE age IS NOT NULL GROUP BY 1),
+grid AS (SELECT CAST(unnest(range(lo, hi + 1, 20)) AS INTEGER) AS age_bucket
+         FROM (SELECT min(age_bucket) AS lo, max(age_bucket) AS hi FROM b) WHERE lo IS NOT NULL)
+SELECT grid.age_bucket, CAST(coalesce(n, 0) AS BIGINT) AS review_count
+FROM grid LEFT JOIN b ON grid.age_bucket = b.age_bucket
+"""
+
+REVIEW_TOP_CLASSES_BY_AGE_SQL = ACCEPTED_REVIEWS_SQL + """
+, rows_ AS (SELECT CAST(floor(age / 20) * 20 AS INTEGER) AS age_bucket,
+                   CASE WHEN length(class_name) <= 256 THEN class_name END AS class_name
+            FROM accepted WHERE age IS NOT NULL),
+b AS (SELECT age_bucket, count(*) AS n FROM rows_ GROUP BY 1),
+grid AS (SELECT CAST(unnest(range(lo, hi + 1, 20)) AS INTEGER) AS age_bucket
+         FROM (SELECT min(age_bucket) AS lo, max(age_bucket) AS hi FROM b) WHERE lo IS NOT NULL),
+cls AS (SELECT age_bucket, class_name, class_count FROM (
+          SELECT age_bucket, class_name, count(*) AS class_count,
+                 row_number() OVER (PARTITION BY age_bucket ORDER BY count(*) DESC, class_name) AS rk
+          FROM rows_ WHERE class_name IS NOT NULL GROUP BY 1, 2) WHERE rk <= 5)
+SELECT grid.age_bucket, CAST(coalesce(b.n, 0) AS BIGINT) AS bucket_count, cls.class_name, cls.class_count
+FROM grid LEFT JOIN b ON grid.age_bucket = b.age_bucket LEFT JOIN cls ON grid.age_bucket = cls.age_bucket
+"""
+
+REVIEW_RATING_STATS_SQL = ACCEPTED_REVIEWS_SQL + """
+, s AS (SELECT count(rating) AS n, min(rating) AS min, max(rating) AS max, avg(rating) AS avg,
+               sum(rating) AS sum, sum(rating * rating) AS sum_of_squares,
+               var_pop(rating) AS variance_population, var_samp(rating) AS variance_sample,
+               stddev_pop(rating) AS std_deviation, stddev_samp(rating) AS std_deviation_sample,
+               quantile_cont(rating, 0.5) AS median FROM accepted)
+SELECT n, min, max, avg, sum, sum_of_squares, variance_population, variance_sample, std_deviation,
+       std_deviation_sample, avg + 2 * std_deviation AS upper_bound, avg - 2 * std_deviation AS lower_bound,
+       avg + 2 * std_deviation_sample AS upper_bound_sample, avg - 2 * std_deviation_sample AS lower_bound_sample,
+       median FROM s
+"""
+
+REVIEW_CLASS_RATING_METRICS_SQL = ACCEPTED_REVIEWS_SQL + """
+, kw AS (SELECT CASE WHEN length(class_name) <= 256 THEN class_name END AS class_name, rating FROM accepted),
+g AS (SELECT class_name, count(*) AS review_count, avg(rating) AS rating_avg,
+             quantile_cont(rating, 0.5) AS rating_median FROM kw WHERE class_name IS NOT NULL GROUP BY 1),
+top AS (SELECT * FROM g ORDER BY review_count DESC, class_name LIMIT 10)
+SELECT *, CAST((SELECT sum(review_count) FROM g) - (SELECT sum(review_count) FROM top) AS BIGINT)
+          AS other_review_count FROM top
+"""
+
+_TOP_TITLES_SQL = """
+, m AS (SELECT CASE WHEN length(title) <= 256 THEN title END AS title FROM accepted WHERE rating {cond}),
+c AS (SELECT title, count(*) AS review_count FROM m WHERE title IS NOT NULL GROUP BY title),
+top AS (SELECT * FROM c ORDER BY review_count DESC, title LIMIT 20)
+SELECT title, review_count, (SELECT count(*) FROM m) AS matching_reviews,
+       CAST((SELECT sum(review_count) FROM c) - (SELECT sum(review_count) FROM top) AS BIGINT)
+       AS other_review_count FROM top
+"""
+
+REVIEW_TOP_TITLES_HIGH_SQL = ACCEPTED_REVIEWS_SQL + _TOP_TITLES_SQL.format(cond=">= 5")
+REVIEW_TOP_TITLES_LOW_SQL = ACCEPTED_REVIEWS_SQL + _TOP_TITLES_SQL.format(cond="<= 1")
+
+REVIEW_RATING_RECOMMEND_CROSSTAB_SQL = ACCEPTED_REVIEWS_SQL + """
+SELECT rating, count(*) FILTER (WHERE recommended_ind = 0) AS recommended_0,
+       count(*) FILTER (WHERE recommended_ind = 1) AS recommended_1
+FROM accepted WHERE rating IS NOT NULL AND recommended_ind IS NOT NULL GROUP BY rating
+"""
+
+REVIEW_TOP_ITEMS_SQL = ACCEPTED_REVIEWS_SQL + """
+SELECT clothing_id, count(*) AS review_count, avg(rating) AS rating_avg,
+       count(*) FILTER (WHERE recommended_ind = 1) / count(recommended_ind) AS recommend_rate
+FROM accepted GROUP BY clothing_id ORDER BY review_count DESC, clothing_id LIMIT 10
+"""
