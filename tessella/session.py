@@ -52,6 +52,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path the file stream source accepts for a table stored as one file or as a folder.
+
+    The stream source needs a folder or a glob; a one-character class in the
+    suffix makes the table path a glob that matches the table itself.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for job outputs: ``spark.checkpoint.dir`` if set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
