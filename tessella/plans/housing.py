@@ -8,7 +8,7 @@ keeps its first digit.  Anything else is rejected and written apart.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -109,23 +109,27 @@ def housing_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def housing_price_model(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 4,
-                        parallelism: int = 4):
+                        parallelism: int = 1):
     """Tune a scaled linear regression of MEDV and evaluate the best one on held-out rows.
 
-    CHAS and RAD are categories indexed by frequency, fitted on training rows
-    only (unseen values get their own index).  Features are scaled to unit
+    CHAS and RAD are categories indexed by frequency, fitted on the training
+    rows (unseen values get their own index).  Features are scaled to unit
     sample deviation without centring.  Returns ``(grid, test_metrics, model)``.
     """
     rows = housing_rows(spark, data_dir)
     train, test = rows.randomSplit([0.8, 0.2], seed)
-    train = models.persist(train)
     features = [c for c in HOUSING_COLUMNS if c not in ("MEDV", "CHAS", "RAD")] + ["CHAS_idx", "RAD_idx"]
     indexer = StringIndexer(inputCols=["CHAS", "RAD"], outputCols=["CHAS_idx", "RAD_idx"],
                             handleInvalid="keep", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=features, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withStd=True, withMean=False)
-    lr = LinearRegression(featuresCol="features", labelCol="MEDV")
-    pipeline = Pipeline(stages=[indexer, assembler, scaler, lr])
+    # Indexing and scaling are fitted once on the training rows; the grid then
+    # only refits the regression on the prepared, cached training frame.
+    prepare = Pipeline(stages=[indexer, assembler, scaler]).fit(train)
+    prepared = models.persist(prepare.transform(train).select("features", "MEDV"))
+    # The normal-equation solver makes one distributed pass (the Gram matrix of
+    # the 13 features) per fit and solves elastic net on that small matrix.
+    lr = LinearRegression(featuresCol="features", labelCol="MEDV", solver="normal")
     grid = (ParamGridBuilder()
             .addGrid(lr.regParam, [1.0, 0.1, 0.01])
             .addGrid(lr.fitIntercept, [True, False])
@@ -133,14 +137,15 @@ def housing_price_model(spark: SparkSession, data_dir: str, seed: int = 42, fold
             .addGrid(lr.elasticNetParam, [0.0, 0.5, 0.8, 1.0])
             .build())
     evaluator = RegressionEvaluator(labelCol="MEDV", predictionCol="prediction", metricName="rmse")
-    cv = models.grid_search(pipeline, grid, evaluator, train, folds, seed, parallelism)
+    cv = models.grid_search(Pipeline(stages=[lr]), grid, evaluator, prepared, folds, seed, parallelism)
     frame = models.grid_frame(
         spark, cv,
         [("reg_param", lr.regParam, "double"), ("fit_intercept", lr.fitIntercept, "boolean"),
          ("max_iter", lr.maxIter, "int"), ("elastic_net_param", lr.elasticNetParam, "double")],
         "cv_rmse", larger_is_better=False)
-    metrics = models.regression_metrics(cv.bestModel.transform(test), "MEDV", "prediction")
-    return frame, metrics, cv.bestModel
+    best = PipelineModel(stages=[*prepare.stages, *cv.bestModel.stages])
+    metrics = models.regression_metrics(best.transform(test), "MEDV", "prediction")
+    return frame, metrics, best
 
 
 def housing_price_regression(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -78,7 +78,7 @@ def penguin_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
 
 
 def penguin_species_model(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 4,
-                          parallelism: int = 4):
+                          parallelism: int = 1):
     """Tune a multinomial species classifier by cross-validated weighted F1.
 
     Returns ``(candidates, test_metrics, model)``; the best candidate is refit
