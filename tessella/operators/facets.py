@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessella.session import materialize
+
 _N = "_rows"
 
 
@@ -26,20 +28,24 @@ def _rank_order(count_col: str, key_col: str) -> list[Column]:
 
 
 def terms(df: DataFrame, key: str, size: int = 10, count_name: str = "count",
-          other_name: str | None = "other_count") -> DataFrame:
+          other_name: str | None = "other_count", total_name: str | None = None) -> DataFrame:
     """The ``size`` most frequent non-null values of ``key`` with their counts.
 
     ``other_name`` (when given) repeats, on every kept row, the number of rows
-    whose key is non-null but outside the kept buckets.
+    whose key is non-null but outside the kept buckets; ``total_name`` repeats
+    the number of all rows, null keys included.  Everything is derived from one
+    materialised table of counts per key, so the input is read once.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    kept = counts.orderBy(*_rank_order(count_name, key)).limit(size)
-    if other_name is None:
-        return kept
-    total = counts.agg(F.sum(count_name)).scalar()
-    kept_sum = F.sum(count_name).over(Window.partitionBy())
-    return (kept.withColumn(other_name, F.coalesce(total, F.lit(0)) - kept_sum)
-            .orderBy(*_rank_order(count_name, key)))
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name)))
+    present = counts.where(F.col(key).isNotNull())
+    kept = present.orderBy(*_rank_order(count_name, key)).limit(size)
+    if other_name:
+        total = present.agg(F.sum(count_name)).scalar()
+        kept_sum = F.sum(count_name).over(Window.partitionBy())
+        kept = kept.withColumn(other_name, F.coalesce(total, F.lit(0)) - kept_sum)
+    if total_name:
+        kept = kept.withColumn(total_name, counts.agg(F.sum(count_name)).scalar())
+    return kept.orderBy(*_rank_order(count_name, key))
 
 
 def top_counts(df: DataFrame, keys: Sequence[str], k: int, count_name: str = "count",
@@ -72,9 +78,10 @@ def drilldown(df: DataFrame, levels: Sequence[tuple[str, int]],
     counts = list(count_names or [f"{c}_count" for c in keys])
     others = list(other_names or [None] * len(keys))
 
-    # One shuffle over row-level data: counts per full key path.
-    leaf = (df.where(F.col(keys[0]).isNotNull())
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias(_N)))
+    # One shuffle over row-level data: counts per full key path, materialised
+    # once because every level below reads it.
+    leaf = materialize(df.where(F.col(keys[0]).isNotNull())
+                       .groupBy(*keys).agg(F.count(F.lit(1)).alias(_N)))
 
     top = leaf.groupBy(keys[0]).agg(F.sum(_N).alias(counts[0]))
     kept = top.orderBy(*_rank_order(counts[0], keys[0])).limit(sizes[0])
@@ -119,8 +126,13 @@ def histogram_counts(df: DataFrame, value: str, interval: int, key_name: str = "
     ignored.  No rows when every value is null.
     """
     bucket = (F.floor(F.col(value) / F.lit(interval)) * F.lit(interval)).cast(key_type)
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(bucket.alias(key_name)).agg(F.count(F.lit(1)).alias(count_name)))
+    counts = materialize(df.where(F.col(value).isNotNull())
+                         .groupBy(bucket.alias(key_name)).agg(F.count(F.lit(1)).alias(count_name)))
+    return _fill_buckets(counts, interval, key_name, count_name, key_type)
+
+
+def _fill_buckets(counts: DataFrame, interval: int, key_name: str, count_name: str,
+                  key_type: str) -> DataFrame:
     span = counts.agg(F.min(key_name).alias("_lo"), F.max(key_name).alias("_hi"))
     grid = (span.where(F.col("_lo").isNotNull())
             .select(F.explode(F.sequence("_lo", "_hi", F.lit(interval).cast(key_type))).alias(key_name)))
@@ -135,12 +147,15 @@ def histogram_terms(df: DataFrame, value: str, interval: int, term: str, size: i
     """Top ``size`` values of ``term`` inside each histogram bucket.
 
     Every bucket of :func:`histogram_counts` appears; one without any term value
-    gives one row whose term columns are null.
+    gives one row whose term columns are null.  Bucket and term counts both come
+    from one materialised table of counts per (bucket, term).
     """
-    buckets = histogram_counts(df, value, interval, key_name, bucket_count, key_type)
     bucket = (F.floor(F.col(value) / F.lit(interval)) * F.lit(interval)).cast(key_type)
-    child = (df.where(F.col(value).isNotNull() & F.col(term).isNotNull())
-             .groupBy(bucket.alias(key_name), F.col(term)).agg(F.count(F.lit(1)).alias(term_count)))
+    leaf = materialize(df.where(F.col(value).isNotNull())
+                       .groupBy(bucket.alias(key_name), F.col(term)).agg(F.count(F.lit(1)).alias(_N)))
+    per_bucket = leaf.groupBy(key_name).agg(F.sum(_N).alias(bucket_count))
+    buckets = _fill_buckets(per_bucket, interval, key_name, bucket_count, key_type)
+    child = leaf.where(F.col(term).isNotNull()).withColumnRenamed(_N, term_count)
     w = Window.partitionBy(key_name).orderBy(*_rank_order(term_count, term))
     ranked = child.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= size).drop("_rank")
     return (buckets.join(ranked, key_name, "left")

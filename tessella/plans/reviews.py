@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessella.functions.columns import keyword, parse_decimal, parse_int, unit_hash
 from tessella.functions.columns import decimal_parse_failed, int_parse_failed
 from tessella.operators import facets
-from tessella.session import new_name, new_workspace, read_table
+from tessella.session import materialize, new_name, new_workspace, read_table
 from tessella.sources import warehouse
 
 TEXT_FIELDS = ["title", "review_text", "division_name", "department_name", "class_name"]
@@ -52,11 +52,18 @@ def type_reviews(raw: DataFrame) -> DataFrame:
     return raw.select(*typed, _failures(raw).alias("rejected_fields"))
 
 
-def accepted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per ``review_id`` among records whose numbers all parse."""
+def accepted_reviews(spark: SparkSession, data_dir: str, where: F.Column | None = None) -> DataFrame:
+    """One typed row per ``review_id`` among records whose numbers all parse.
+
+    ``where`` filters typed rows *before* the de-duplicating shuffle: repeats
+    are identical copies, so they pass or fail together and filtering first is
+    exact while shuffling only the matching rows.
+    """
     typed = type_reviews(read_table(spark, data_dir, "product_reviews"))
-    return (typed.where(F.size("rejected_fields") == 0).drop("rejected_fields")
-            .dropDuplicates(["review_id"]))
+    good = typed.where(F.size("rejected_fields") == 0).drop("rejected_fields")
+    if where is not None:
+        good = good.where(where)
+    return good.dropDuplicates(["review_id"])
 
 
 def review_index_load(spark: SparkSession, data_dir: str, database: str | None = None,
@@ -152,9 +159,10 @@ def review_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_class_rating_metrics(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Top classes by review count, with mean and exact median rating of each."""
     df = accepted_reviews(spark, data_dir).select(keyword("class_name").alias("class_name"), "rating")
-    per_class = (df.where(F.col("class_name").isNotNull()).groupBy("class_name")
-                 .agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("rating_avg"),
-                      F.percentile("rating", 0.5).alias("rating_median")))
+    per_class = materialize(
+        df.where(F.col("class_name").isNotNull()).groupBy("class_name")
+        .agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("rating_avg"),
+             F.percentile("rating", 0.5).alias("rating_median")))
     total = per_class.agg(F.sum("review_count")).scalar()
     kept = per_class.orderBy(F.col("review_count").desc(), F.col("class_name")).limit(size)
     return (kept.withColumn("other_review_count",
@@ -172,10 +180,9 @@ def review_top_classes_by_age(spark: SparkSession, data_dir: str, interval: int
 
 
 def _top_titles(spark: SparkSession, data_dir: str, cond: F.Column, size: int) -> DataFrame:
-    df = accepted_reviews(spark, data_dir).where(cond).select(keyword("title").alias("title"))
-    matching = df.agg(F.count(F.lit(1))).scalar()
-    return (facets.terms(df, "title", size, "review_count", "other_review_count")
-            .select("title", "review_count", matching.alias("matching_reviews"), "other_review_count"))
+    df = accepted_reviews(spark, data_dir, cond).select(keyword("title").alias("title"))
+    return (facets.terms(df, "title", size, "review_count", "other_review_count", "matching_reviews")
+            .select("title", "review_count", "matching_reviews", "other_review_count"))
 
 
 def review_top_titles_high(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
@@ -189,8 +196,7 @@ def review_top_titles_low(spark: SparkSession, data_dir: str, size: int = 20) ->
 
 
 def _drill(spark: SparkSession, data_dir: str, cond: F.Column, size: int) -> DataFrame:
-    df = _kw(accepted_reviews(spark, data_dir).where(cond),
-             "class_name", "department_name", "division_name")
+    df = _kw(accepted_reviews(spark, data_dir, cond), "class_name", "department_name", "division_name")
     return facets.drilldown(df, [("class_name", size), ("department_name", size),
                                  ("division_name", size)],
                             count_names=["class_count", "department_count", "division_count"])
@@ -208,8 +214,7 @@ def review_drilldown_low(spark: SparkSession, data_dir: str, size: int = 5) -> D
 
 def review_rating_recommend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings against the recommended flag, zero-filled."""
-    df = accepted_reviews(spark, data_dir).where(
-        F.col("rating").isNotNull() & F.col("recommended_ind").isNotNull())
+    df = accepted_reviews(spark, data_dir, F.col("rating").isNotNull() & F.col("recommended_ind").isNotNull())
     return (df.groupBy("rating").agg(
         F.count_if(F.col("recommended_ind") == 0).alias("recommended_0"),
         F.count_if(F.col("recommended_ind") == 1).alias("recommended_1")).orderBy("rating"))

@@ -86,3 +86,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give ``Dataset.checkpoint`` a home: the shared root, when none is set."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/tessella/_rdd_checkpoints")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small intermediate tables (aggregated counts) that several later
+    steps read, so the row-level input behind them is scanned and shuffled once.
+    The checkpoint lives in the shared checkpoint folder, so it survives the
+    loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
