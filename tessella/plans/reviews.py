@@ -235,7 +235,7 @@ def review_top_items(spark: SparkSession, data_dir: str, size: int = 10) -> Data
     df = accepted_reviews(spark, data_dir)
     return (df.groupBy("clothing_id").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("rating_avg"),
-        (F.count_if(F.col("recommended_ind") == 1) / F.count("recommended_ind")).alias("recommend_rate"))
+        F.try_divide(F.count_if(F.col("recommended_ind") == 1), F.count("recommended_ind")).alias("recommend_rate"))
         .orderBy(F.col("review_count").desc(), F.col("clothing_id").asc()).limit(size))
 
 

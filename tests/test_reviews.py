@@ -75,3 +75,16 @@ def test_approximations_within_bounds(spark, sf001):
         lo = ages.index(v)
         hi = n - 1 - ages[::-1].index(v)
         assert lo - 0.01 * n <= frac * n <= hi + 1 + 0.01 * n
+
+
+def test_top_items_rate_without_flags_is_null(spark, tmp_path):
+    # Made-up records: item 7 has only missing recommendation flags.
+    rows = [(1, "7", "30", "t", "x", "5", None, "0", "d", "p", "c"),
+            (2, "7", "31", "t", "x", "4", "", "0", "d", "p", "c"),
+            (3, "8", "32", "t", "x", "3", "1", "0", "d", "p", "c")]
+    cols = "review_id long, clothing_id string, age string, title string, review_text string, rating string, " \
+           "recommended_ind string, positive_feedback_count string, division_name string, " \
+           "department_name string, class_name string"
+    spark.createDataFrame(rows, cols).write.parquet(str(tmp_path / "product_reviews.parquet"))
+    out = {r.clothing_id: r for r in R.review_top_items(spark, str(tmp_path)).collect()}
+    assert out[7].recommend_rate is None and out[7].review_count == 2 and out[8].recommend_rate == 1.0
