@@ -20,7 +20,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessella.functions.columns import strip_ws
 
 _KEPT = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ?.!,")
 
@@ -75,6 +74,21 @@ def strip_accents(c: Column) -> Column:
     return F.translate(c, matching, replacement)
 
 
+def clean_tokens(c: Column) -> Column:
+    """The tokens of :func:`clean_text`, as an array.
+
+    In order: lower-case; strip accents; blank every character other than ASCII
+    letters and ``? . !`` (outer white space and ``,``/``¿`` included); put
+    spaces around ``? . !``.  Every space-separated piece is now either one
+    punctuation mark or a maximal run of letters, so deleting one- and
+    two-letter words is dropping such pieces, and empty pieces vanish too.
+    """
+    s = strip_accents(F.lower(c))
+    s = F.regexp_replace(s, r"[^a-zA-Z?.!]", " ")
+    s = F.regexp_replace(s, r"([?.!])", " $1 ")
+    return F.filter(F.split(s, " "), lambda t: (F.length(t) > 2) | t.isin("?", ".", "!"))
+
+
 def clean_text(c: Column) -> Column:
     """Normalise review text for modelling.
 
@@ -83,17 +97,19 @@ def clean_text(c: Column) -> Column:
     ``? . !``; delete words (maximal letter runs) of one or two letters; join
     the remaining pieces with single spaces.
     """
-    s = strip_ws(F.lower(c))
-    s = strip_accents(s)
-    s = F.regexp_replace(s, r"([?.!,¿])", " $1 ")
-    s = F.regexp_replace(s, r"[^a-zA-Z?.!]", " ")
-    s = F.regexp_replace(s, r"(?<![a-zA-Z])[a-zA-Z]{1,2}(?![a-zA-Z])", "")
-    return F.trim(F.regexp_replace(s, r" +", " "))
+    return F.array_join(clean_tokens(c), " ")
 
 
 def remove_stopwords(c: Column, words: Iterable[str] = ENGLISH_STOP_WORDS) -> Column:
     """Drop stop words from single-space-separated text, keeping order and repeats."""
-    stop = F.array(*[F.lit(w) for w in dict.fromkeys(words)])
-    tokens = F.split(c, " ")
-    kept = F.filter(tokens, lambda t: ~F.array_contains(stop, t) & (t != ""))
-    return F.array_join(kept, " ")
+    return F.array_join(drop_stopwords(F.split(c, " "), words), " ")
+
+
+def drop_stopwords(tokens: Column, words: Iterable[str] = ENGLISH_STOP_WORDS) -> Column:
+    """Tokens that are not stop words (nor empty), in order with repeats.
+
+    The membership test is an ``IN`` list, which the optimiser turns into a
+    hash-set lookup.
+    """
+    stop = list(dict.fromkeys(words))
+    return F.filter(tokens, lambda t: (t != "") & ~t.isin(*stop))

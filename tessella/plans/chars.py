@@ -90,15 +90,20 @@ def char_training_batches(spark: SparkSession, data_dir: str, seed: int = 42) ->
 def next_char_counts(texts: DataFrame, k: int = ORDER) -> DataFrame:
     """(context, next, count, probability) over every position i >= k of every document.
 
-    Pairs never cross documents.  Counts are partially aggregated before the
-    shuffle; the probability divides by the context total with a window over
-    the (small) set of next characters of each context.
+    Pairs never cross documents.  Each document is split into code points once;
+    the k context characters and the next one are k + 1 shifted slices of that
+    array zipped together, so building the pairs is linear in the document
+    length.  Counts are partially aggregated before the shuffle; the
+    probability divides by the context total with a window over the (small) set
+    of next characters of each context.
     """
-    n = F.length("text")
-    at = (texts.where(n > k)
-          .select("text", F.explode(F.sequence(F.lit(k + 1), n)).alias("i")))
-    pairs = at.select(F.expr(f"substring(text, i - {k}, {k})").alias("context"),
-                      F.expr("substring(text, i, 1)").alias("next"))
+    cps = code_points("text")
+    docs = texts.select(cps.alias("cps")).where(F.size("cps") > k)
+    m = F.size("cps") - F.lit(k)
+    shifted_slices = [F.slice("cps", j + 1, m).alias(f"c{j}") for j in range(k + 1)]
+    pairs = (docs.select(F.explode(F.arrays_zip(*shifted_slices)).alias("z"))
+             .select(F.concat(*[F.col(f"z.c{j}") for j in range(k)]).alias("context"),
+                     F.col(f"z.c{k}").alias("next")))
     counts = pairs.groupBy("context", "next").agg(F.count(F.lit(1)).alias("count"))
     return counts.withColumn("probability",
                              F.col("count") / F.sum("count").over(Window.partitionBy("context")))

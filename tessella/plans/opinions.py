@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessella.functions.text import clean_text, remove_stopwords
+from tessella.functions.text import clean_text, clean_tokens, drop_stopwords
 from tessella.operators import models
 from tessella.operators.sampling import hash_split
 from tessella.session import new_workspace, read_table
@@ -33,7 +33,8 @@ def cleaned(df: DataFrame) -> DataFrame:
 
 
 def without_stopwords(df: DataFrame) -> DataFrame:
-    return cleaned(df).select("review_id", remove_stopwords(F.col("clean")).alias("text"))
+    """Cleaned text without stop words (cleaning and filtering share one split)."""
+    return df.select("review_id", F.array_join(drop_stopwords(clean_tokens(F.col("review"))), " ").alias("text"))
 
 
 def labelled(df: DataFrame) -> DataFrame:
