@@ -10,11 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Outer white space: ASCII blanks, tabs, line breaks, vertical tab and form feed.
-_OUTER_WS = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
-# A whole base-10 integer, optionally signed.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_WS_CHARS = " \t\n\r\f\x0b"
 # A whole decimal number: digits with an optional fraction, or a bare fraction.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,8 +20,8 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove outer white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    """Remove outer white space (plain ``trim`` only removes spaces)."""
+    return F.btrim(_col(c), F.lit(_WS_CHARS))
 
 
 def blank_to_null(c: str | Column) -> Column:
@@ -36,28 +34,29 @@ def parse_int(c: str | Column, type_: str = "int") -> Column:
     """Strictly parse stripped text as a base-10 integer of ``type_``.
 
     Null for null or blank text and for anything that is not wholly an integer
-    (``'4.0'``, ``'n/a'``) or that overflows the target type.
+    (``'4.0'``, ``'n/a'``) or that overflows the target type: an ANSI
+    ``try_cast`` to an integer type accepts exactly an optionally signed run of
+    decimal digits.
     """
-    s = blank_to_null(c)
-    return F.when(s.rlike(_INT_TEXT), s.try_cast(type_))
+    return blank_to_null(c).try_cast(type_)
 
 
 def parse_decimal(c: str | Column, type_: str = "double") -> Column:
     """Strictly parse stripped text as a plain decimal number (``'4.0'`` is 4.0)."""
     s = blank_to_null(c)
-    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast(type_))
+    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(type_))
 
 
 def int_parse_failed(c: str | Column, type_: str = "int") -> Column:
     """True when the text is non-blank yet not wholly a base-10 integer of ``type_``."""
     s = blank_to_null(c)
-    return s.isNotNull() & (~s.rlike(_INT_TEXT) | s.try_cast(type_).isNull())
+    return s.isNotNull() & s.try_cast(type_).isNull()
 
 
 def decimal_parse_failed(c: str | Column) -> Column:
     """True when the text is non-blank yet not wholly a decimal number."""
     s = blank_to_null(c)
-    return s.isNotNull() & ~s.rlike(_DECIMAL_TEXT)
+    return s.isNotNull() & ~s.rlike(DECIMAL_TEXT)
 
 
 def lenient_number(c: str | Column, type_: str) -> Column:

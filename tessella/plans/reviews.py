@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessella.functions.columns import keyword, parse_decimal, parse_int, unit_hash
-from tessella.functions.columns import decimal_parse_failed, int_parse_failed
+from tessella.functions.columns import DECIMAL_TEXT, blank_to_null, keyword, unit_hash
 from tessella.operators import facets
 from tessella.session import materialize, new_name, new_workspace, read_table
 from tessella.sources import warehouse
@@ -31,25 +30,24 @@ TYPED_COLUMNS = ["review_id", "clothing_id", "age", "title", "review_text", "rat
                  "department_name", "class_name"]
 
 
-def _failures(raw: DataFrame) -> F.Column:
-    checks = []
-    for name, type_ in NUMERIC_FIELDS.items():
-        failed = decimal_parse_failed(name) if type_ == "double" else int_parse_failed(name, type_)
-        checks.append(F.when(failed, F.lit(name)))
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
-
-
 def type_reviews(raw: DataFrame) -> DataFrame:
-    """Typed review columns plus ``rejected_fields`` (empty when the record is good)."""
+    """Typed review columns plus ``rejected_fields`` (empty when the record is good).
+
+    Each numeric field is stripped once; a field fails when it is non-blank and
+    its strict parse is null.
+    """
+    stripped = raw.select("review_id", *TEXT_FIELDS,
+                          *[blank_to_null(n).alias(f"_s_{n}") for n in NUMERIC_FIELDS])
+    values, failures = {}, []
+    for name, type_ in NUMERIC_FIELDS.items():
+        s = F.col(f"_s_{name}")
+        v = F.when(s.rlike(DECIMAL_TEXT), s.try_cast(type_)) if type_ == "double" else s.try_cast(type_)
+        values[name] = v
+        failures.append(F.when(s.isNotNull() & v.isNull(), F.lit(name)))
     typed = [F.col("review_id").cast("bigint").alias("review_id")]
     for name in TYPED_COLUMNS[1:]:
-        if name in NUMERIC_FIELDS:
-            t = NUMERIC_FIELDS[name]
-            expr = parse_decimal(name, t) if t == "double" else parse_int(name, t)
-            typed.append(expr.alias(name))
-        else:
-            typed.append(F.col(name))
-    return raw.select(*typed, _failures(raw).alias("rejected_fields"))
+        typed.append(values[name].alias(name) if name in NUMERIC_FIELDS else F.col(name))
+    return stripped.select(*typed, F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("rejected_fields"))
 
 
 def accepted_reviews(spark: SparkSession, data_dir: str, where: F.Column | None = None) -> DataFrame:
