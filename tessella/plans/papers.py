@@ -96,6 +96,16 @@ def abstract_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count(_papers(spark, data_dir), "abstract")
 
 
+def paper_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers per category code (a paper counts once in each distinct code it lists).
+
+    Codes are the space-separated pieces of ``categories``, case-sensitive.
+    """
+    codes = _papers(spark, data_dir).select(
+        F.explode(F.array_distinct(F.array_remove(F.split("categories", " "), ""))).alias("category"))
+    return codes.groupBy("category").agg(F.count(F.lit(1)).alias("papers"))
+
+
 PAPER_TOP_SUBMITTERS_SQL = """
 SELECT submitter, count(*) AS papers FROM papers GROUP BY submitter
 ORDER BY papers DESC, submitter ASC NULLS FIRST LIMIT 10
@@ -135,3 +145,8 @@ WITH words AS (
   FROM papers)
 SELECT word, count(*) AS count FROM words WHERE word <> '' GROUP BY word
 """
+
+PAPER_CATEGORY_COUNTS_SQL = """
+WITH c AS (SELECT DISTINCT paper_id, unnest(string_split(categories, ' ')) AS category FROM papers)
+SELECT category, count(*) AS papers FROM c WHERE category <> '' GROUP BY category
+"""

@@ -92,6 +92,17 @@ def review_index_load(spark: SparkSession, data_dir: str, database: str | None =
     return spark.table(f"{db}.reviews").select(*TYPED_COLUMNS)
 
 
+def review_rejects_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected reviews (one per review_id) counted by failing numeric field.
+
+    A record failing on several fields counts once under each of them.
+    """
+    raw = read_table(spark, data_dir, "product_reviews")
+    typed = type_reviews(raw).where(F.size("rejected_fields") > 0).select("review_id", "rejected_fields")
+    failing = typed.dropDuplicates(["review_id"]).select(F.explode("rejected_fields").alias("field"))
+    return failing.groupBy("field").agg(F.count(F.lit(1)).alias("reviews"))
+
+
 def _kw(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[keyword(n).alias(n) for n in names])
 
@@ -405,3 +416,16 @@ SELECT clothing_id, count(*) AS review_count, avg(rating) AS rating_avg,
        count(*) FILTER (WHERE recommended_ind = 1) / count(recommended_ind) AS recommend_rate
 FROM accepted GROUP BY clothing_id ORDER BY review_count DESC, clothing_id LIMIT 10
 """
+
+REVIEW_REJECTS_BY_FIELD_SQL = ACCEPTED_REVIEWS_SQL + """
+, failures AS (
+  SELECT review_id, unnest(list_filter([
+    CASE WHEN s_clothing_id IS NOT NULL AND (NOT regexp_full_match(s_clothing_id, '[+-]?[0-9]+') OR TRY_CAST(s_clothing_id AS BIGINT) IS NULL) THEN 'clothing_id' END,
+    CASE WHEN s_age IS NOT NULL AND (NOT regexp_full_match(s_age, '[+-]?[0-9]+') OR TRY_CAST(s_age AS INTEGER) IS NULL) THEN 'age' END,
+    CASE WHEN s_rating IS NOT NULL AND NOT regexp_full_match(s_rating, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN 'rating' END,
+    CASE WHEN s_recommended_ind IS NOT NULL AND (NOT regexp_full_match(s_recommended_ind, '[+-]?[0-9]+') OR TRY_CAST(s_recommended_ind AS INTEGER) IS NULL) THEN 'recommended_ind' END,
+    CASE WHEN s_positive_feedback_count IS NOT NULL AND (NOT regexp_full_match(s_positive_feedback_count, '[+-]?[0-9]+') OR TRY_CAST(s_positive_feedback_count AS INTEGER) IS NULL)
+         THEN 'positive_feedback_count' END], lambda x: x IS NOT NULL)) AS field
+  FROM (SELECT DISTINCT ON (review_id) * FROM stripped))
+SELECT field, count(*) AS reviews FROM failures GROUP BY field
+"""

@@ -29,6 +29,7 @@ CASES = [
     (R.review_top_titles_low, R.REVIEW_TOP_TITLES_LOW_SQL),
     (R.review_rating_recommend_crosstab, R.REVIEW_RATING_RECOMMEND_CROSSTAB_SQL),
     (R.review_top_items, R.REVIEW_TOP_ITEMS_SQL),
+    (R.review_rejects_by_field, R.REVIEW_REJECTS_BY_FIELD_SQL),
 ]
 
 

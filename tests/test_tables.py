@@ -21,6 +21,7 @@ CASES = [
     (P.paper_distinct_submitters, P.PAPER_DISTINCT_SUBMITTERS_SQL),
     (P.abstract_line_letter_counts, P.ABSTRACT_LINE_LETTER_COUNTS_SQL),
     (P.abstract_word_count, P.ABSTRACT_WORD_COUNT_SQL),
+    (P.paper_category_counts, P.PAPER_CATEGORY_COUNTS_SQL),
     (H.housing_parse, H.HOUSING_PARSE_SQL),
     (H.housing_summary, H.HOUSING_SUMMARY_SQL),
     (H.housing_rad_counts, H.HOUSING_RAD_COUNTS_SQL),
