@@ -190,3 +190,15 @@ def extended_stats(df: DataFrame, value: str, sigma: float = 2.0, median: bool =
         F.when(F.col("n") >= 2, F.col("avg") - k * F.col("std_deviation_sample")).alias("lower_bound_sample"),
         *(["median"] if median else []))
     return out
+
+
+def sum_counts(lines: DataFrame, text: str = "value", sep: str = "\t") -> DataFrame:
+    """Merge ``key<sep>count`` lines into one total per key.
+
+    Lines whose count is not wholly an integer (or that have no separator) are
+    skipped; partial sums are combined inside each task before the shuffle.
+    """
+    parts = F.split(F.col(text), sep, 2)
+    pairs = lines.select(F.get(parts, 0).alias("key"), F.get(parts, 1).try_cast("bigint").alias("count"))
+    return (pairs.where(F.col("key").isNotNull() & F.col("count").isNotNull())
+            .groupBy("key").agg(F.sum("count").alias("count")))

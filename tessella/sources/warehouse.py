@@ -74,3 +74,9 @@ def describe_schema(spark: SparkSession, table: str) -> DataFrame:
 def partitions(spark: SparkSession, table: str) -> DataFrame:
     """The partitions the catalog tracks for a partitioned table."""
     return spark.sql(f"SHOW PARTITIONS {_quote(table)}")
+
+
+def sql_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Run Spark SQL over ``df`` registered as the temporary view ``name``."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)

@@ -92,3 +92,25 @@ def test_catalog_helpers(spark):
     warehouse.drop_table(spark, "catalog_helpers.t")
     assert not spark.catalog.tableExists("catalog_helpers.t")
     assert "catalog_helpers" in {r.namespace for r in warehouse.list_catalog(spark).collect()}
+
+
+def test_jdbc_round_trip_with_partitioned_read(spark, tmp_path):
+    # An embedded in-memory database: no server and no port.
+    url = "jdbc:derby:memory:tessella_jdbc;create=true"
+    rows = [(i, f"name {i}", float(i) / 3) for i in range(1, 101)]
+    src = spark.createDataFrame(rows, "id int, name string, balance double")
+    src.write.jdbc(url, "customers", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    back = files.read_jdbc(spark, url, "customers", "id", 1, 100, 4,
+                           {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert back.rdd.getNumPartitions() == 4
+    got = sorted(tuple(r) for r in back.select(*[c for c in back.columns]).collect())
+    assert got == rows
+
+
+def test_sql_view_and_sum_counts(spark):
+    from tessella.operators.facets import sum_counts
+
+    lines = spark.createDataFrame([("a\t2",), ("b\t1",), ("a\t3",), ("a\tx",), ("c",), ("b\t4.5",)], "value string")
+    assert sorted(tuple(r) for r in sum_counts(lines).collect()) == [("a", 5), ("b", 1)]
+    out = warehouse.sql_view(lines, "lines_view", "SELECT count(*) AS n FROM lines_view")
+    assert out.first().n == 6
