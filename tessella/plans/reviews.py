@@ -108,9 +108,16 @@ def _kw(df: DataFrame, *names: str) -> DataFrame:
 
 
 def review_first_page(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """First page of the index in id order, with a constant relevance score of 1.0."""
-    return (accepted_reviews(spark, data_dir).orderBy("review_id").limit(size)
-            .select(*TYPED_COLUMNS, F.lit(1.0).alias("score")))
+    """First page of the index in id order, with a constant relevance score of 1.0.
+
+    The page's ids are found from the id column alone (a distributed top-k);
+    only the records with those ids are then fetched whole and de-duplicated.
+    """
+    typed = type_reviews(read_table(spark, data_dir, "product_reviews"))
+    good = typed.where(F.size("rejected_fields") == 0).drop("rejected_fields")
+    page = good.select("review_id").distinct().orderBy("review_id").limit(size)
+    rows = good.join(F.broadcast(page), "review_id", "left_semi").dropDuplicates(["review_id"])
+    return rows.orderBy("review_id").select(*TYPED_COLUMNS, F.lit(1.0).alias("score"))
 
 
 def review_facet_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,10 +240,12 @@ def review_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, see
     """Bernoulli sample: each review kept with probability ``fraction``.
 
     The draw is a seeded hash of ``review_id``, so the same seed selects the
-    same reviews whatever the partitioning or the executor that runs it.
+    same reviews whatever the partitioning or the executor that runs it, and
+    copies of a review are drawn together: the draw is made before the
+    de-duplicating shuffle, which then moves only the sampled rows.
     """
-    df = accepted_reviews(spark, data_dir)
-    return df.where(unit_hash(seed, "review_id") < fraction).select("review_id", "clothing_id", "rating")
+    df = accepted_reviews(spark, data_dir, unit_hash(seed, "review_id") < fraction)
+    return df.select("review_id", "clothing_id", "rating")
 
 
 def review_top_items(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:

@@ -15,6 +15,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Settings for large inputs (tens of terabytes on hundreds of executors): many
+# shuffle partitions that adaptive execution coalesces down to ~256 MB each,
+# 256 MB input splits, skew splitting for joins and rebalanced writes.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.rebalancePartitionsSmallPartitionFactor": "0.2",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tessella",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -22,7 +34,8 @@ def build_session(master: str | None = None, app_name: str = "tessella",
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and its skew handling splits oversized join partitions; timestamps are
-    interpreted in UTC; the web UI is off.
+    interpreted in UTC; the web UI is off.  Pass ``extra=LARGE_INPUT_SETTINGS``
+    (plus ``spark.checkpoint.dir`` on shared storage) for large inputs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
