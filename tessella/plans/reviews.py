@@ -120,61 +120,62 @@ def review_first_page(spark: SparkSession, data_dir: str, size: int = 10) -> Dat
     return rows.orderBy("review_id").select(*TYPED_COLUMNS, F.lit(1.0).alias("score"))
 
 
-def review_facet_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+# Facets over a typed review frame: one row per review with the typed columns,
+# such as ``accepted_reviews(...)`` or the index table written by
+# ``review_index_load`` (which needs no further typing or de-duplication).
+
+def facet_cardinality(reviews: DataFrame) -> DataFrame:
     """Distinct division, department and class keywords (exact)."""
-    df = _kw(accepted_reviews(spark, data_dir), "division_name", "department_name", "class_name")
+    df = _kw(reviews, "division_name", "department_name", "class_name")
     return df.agg(F.count_distinct("division_name").alias("divisions"),
                   F.count_distinct("department_name").alias("departments"),
                   F.count_distinct("class_name").alias("classes"))
 
 
-def review_item_cardinality_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def item_cardinality_approx(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct clothing items (HyperLogLog++, relative deviation ``rsd``)."""
-    return accepted_reviews(spark, data_dir).agg(
-        F.approx_count_distinct("clothing_id", rsd).cast("bigint").alias("items"))
+    return reviews.agg(F.approx_count_distinct("clothing_id", rsd).cast("bigint").alias("items"))
 
 
-def review_rating_value_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted reviews that carry a rating."""
-    return accepted_reviews(spark, data_dir).agg(F.count("rating").alias("rating_values"))
+def rating_value_count(reviews: DataFrame) -> DataFrame:
+    """Reviews that carry a rating."""
+    return reviews.agg(F.count("rating").alias("rating_values"))
 
 
-def review_missing_keyword_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_keyword_text(reviews: DataFrame) -> DataFrame:
     """Reviews whose text has no keyword: null, or longer than 256 code points."""
-    return accepted_reviews(spark, data_dir).agg(
-        F.count_if(keyword("review_text").isNull()).alias("missing"))
+    return reviews.agg(F.count_if(keyword("review_text").isNull()).alias("missing"))
 
 
-def review_departments_by_division(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def departments_by_division(reviews: DataFrame, size: int = 10) -> DataFrame:
     """Top divisions, and inside each its top departments, with the rest counted."""
-    df = _kw(accepted_reviews(spark, data_dir), "division_name", "department_name")
+    df = _kw(reviews, "division_name", "department_name")
     return facets.drilldown(df, [("division_name", size), ("department_name", size)],
                             count_names=["division_count", "department_count"],
                             other_names=[None, "other_department_count"])
 
 
-def review_classes_by_department(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def classes_by_department(reviews: DataFrame, size: int = 10) -> DataFrame:
     """Top departments, and inside each its top classes, with the rest counted."""
-    df = _kw(accepted_reviews(spark, data_dir), "department_name", "class_name")
+    df = _kw(reviews, "department_name", "class_name")
     return facets.drilldown(df, [("department_name", size), ("class_name", size)],
                             count_names=["department_count", "class_count"],
                             other_names=[None, "other_class_count"])
 
 
-def review_age_histogram(spark: SparkSession, data_dir: str, interval: int = 20) -> DataFrame:
+def age_histogram(reviews: DataFrame, interval: int = 20) -> DataFrame:
     """Reviewer ages in fixed-width buckets, empty inner buckets included."""
-    return facets.histogram_counts(accepted_reviews(spark, data_dir), "age", interval,
-                                   "age_bucket", "review_count")
+    return facets.histogram_counts(reviews, "age", interval, "age_bucket", "review_count")
 
 
-def review_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_stats(reviews: DataFrame) -> DataFrame:
     """Extended statistics and exact median of ratings."""
-    return facets.extended_stats(accepted_reviews(spark, data_dir), "rating")
+    return facets.extended_stats(reviews, "rating")
 
 
-def review_class_rating_metrics(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def class_rating_metrics(reviews: DataFrame, size: int = 10) -> DataFrame:
     """Top classes by review count, with mean and exact median rating of each."""
-    df = accepted_reviews(spark, data_dir).select(keyword("class_name").alias("class_name"), "rating")
+    df = reviews.select(keyword("class_name").alias("class_name"), "rating")
     per_class = materialize(
         df.where(F.col("class_name").isNotNull()).groupBy("class_name")
         .agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("rating_avg"),
@@ -186,54 +187,139 @@ def review_class_rating_metrics(spark: SparkSession, data_dir: str, size: int =
             .orderBy(F.col("review_count").desc(), F.col("class_name")))
 
 
-def review_top_classes_by_age(spark: SparkSession, data_dir: str, interval: int = 20,
-                              size: int = 5) -> DataFrame:
+def top_classes_by_age(reviews: DataFrame, interval: int = 20, size: int = 5) -> DataFrame:
     """Age histogram with the most frequent classes inside each bucket."""
-    df = accepted_reviews(spark, data_dir).select("age", keyword("class_name").alias("class_name"))
+    df = reviews.select("age", keyword("class_name").alias("class_name"))
     return facets.histogram_terms(df, "age", interval, "class_name", size,
                                   key_name="age_bucket", bucket_count="bucket_count",
                                   term_count="class_count")
 
 
-def _top_titles(spark: SparkSession, data_dir: str, cond: F.Column, size: int) -> DataFrame:
-    df = accepted_reviews(spark, data_dir, cond).select(keyword("title").alias("title"))
+def top_titles(reviews: DataFrame, cond: F.Column, size: int = 20) -> DataFrame:
+    """Most frequent title keywords among reviews matching ``cond``."""
+    df = reviews.where(cond).select(keyword("title").alias("title"))
     return (facets.terms(df, "title", size, "review_count", "other_review_count", "matching_reviews")
             .select("title", "review_count", "matching_reviews", "other_review_count"))
 
 
+def drilldown_by_class(reviews: DataFrame, cond: F.Column, size: int = 5) -> DataFrame:
+    """Class, then department, then division buckets among reviews matching ``cond``."""
+    df = _kw(reviews.where(cond), "class_name", "department_name", "division_name")
+    return facets.drilldown(df, [("class_name", size), ("department_name", size),
+                                 ("division_name", size)],
+                            count_names=["class_count", "department_count", "division_count"])
+
+
+def rating_recommend_crosstab(reviews: DataFrame) -> DataFrame:
+    """Ratings against the recommended flag, zero-filled."""
+    df = reviews.where(F.col("rating").isNotNull() & F.col("recommended_ind").isNotNull())
+    return (df.groupBy("rating").agg(
+        F.count_if(F.col("recommended_ind") == 0).alias("recommended_0"),
+        F.count_if(F.col("recommended_ind") == 1).alias("recommended_1")).orderBy("rating"))
+
+
+def top_items(reviews: DataFrame, size: int = 10) -> DataFrame:
+    """Most reviewed items with their mean rating and recommendation rate."""
+    return (reviews.groupBy("clothing_id").agg(
+        F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("rating_avg"),
+        F.try_divide(F.count_if(F.col("recommended_ind") == 1), F.count("recommended_ind")).alias("recommend_rate"))
+        .orderBy(F.col("review_count").desc(), F.col("clothing_id").asc()).limit(size))
+
+
+def age_quantiles_approx(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles and 95th percentile of age (rank error 1/accuracy)."""
+    q = F.percentile_approx("age", [0.25, 0.5, 0.75, 0.95], accuracy)
+    return (reviews.agg(q.alias("q"))
+            .select(*[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])]))
+
+
+# The registered jobs: each reads the raw records, types and de-duplicates them
+# (filters that the facet applies go before the de-duplicating shuffle), then
+# runs the facet.
+
+def _high() -> F.Column:
+    return F.col("rating") >= 5
+
+
+def _low() -> F.Column:
+    return F.col("rating") <= 1
+
+
+def review_facet_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct division, department and class keywords (exact)."""
+    return facet_cardinality(accepted_reviews(spark, data_dir))
+
+
+def review_item_cardinality_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct clothing items."""
+    return item_cardinality_approx(accepted_reviews(spark, data_dir), rsd)
+
+
+def review_rating_value_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted reviews that carry a rating."""
+    return rating_value_count(accepted_reviews(spark, data_dir))
+
+
+def review_missing_keyword_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose text has no keyword: null, or longer than 256 code points."""
+    return missing_keyword_text(accepted_reviews(spark, data_dir))
+
+
+def review_departments_by_division(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Top divisions, and inside each its top departments, with the rest counted."""
+    return departments_by_division(accepted_reviews(spark, data_dir), size)
+
+
+def review_classes_by_department(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Top departments, and inside each its top classes, with the rest counted."""
+    return classes_by_department(accepted_reviews(spark, data_dir), size)
+
+
+def review_age_histogram(spark: SparkSession, data_dir: str, interval: int = 20) -> DataFrame:
+    """Reviewer ages in fixed-width buckets, empty inner buckets included."""
+    return age_histogram(accepted_reviews(spark, data_dir), interval)
+
+
+def review_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extended statistics and exact median of ratings."""
+    return rating_stats(accepted_reviews(spark, data_dir))
+
+
+def review_class_rating_metrics(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Top classes by review count, with mean and exact median rating of each."""
+    return class_rating_metrics(accepted_reviews(spark, data_dir), size)
+
+
+def review_top_classes_by_age(spark: SparkSession, data_dir: str, interval: int = 20,
+                              size: int = 5) -> DataFrame:
+    """Age histogram with the most frequent classes inside each bucket."""
+    return top_classes_by_age(accepted_reviews(spark, data_dir), interval, size)
+
+
 def review_top_titles_high(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """Most frequent titles among reviews rated 5 or more."""
-    return _top_titles(spark, data_dir, F.col("rating") >= 5, size)
+    return top_titles(accepted_reviews(spark, data_dir, _high()), _high(), size)
 
 
 def review_top_titles_low(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """Most frequent titles among reviews rated 1 or less."""
-    return _top_titles(spark, data_dir, F.col("rating") <= 1, size)
-
-
-def _drill(spark: SparkSession, data_dir: str, cond: F.Column, size: int) -> DataFrame:
-    df = _kw(accepted_reviews(spark, data_dir, cond), "class_name", "department_name", "division_name")
-    return facets.drilldown(df, [("class_name", size), ("department_name", size),
-                                 ("division_name", size)],
-                            count_names=["class_count", "department_count", "division_count"])
+    return top_titles(accepted_reviews(spark, data_dir, _low()), _low(), size)
 
 
 def review_drilldown_high(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Class, then department, then division buckets among reviews rated 5 or more."""
-    return _drill(spark, data_dir, F.col("rating") >= 5, size)
+    return drilldown_by_class(accepted_reviews(spark, data_dir, _high()), _high(), size)
 
 
 def review_drilldown_low(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Class, then department, then division buckets among reviews rated 1 or less."""
-    return _drill(spark, data_dir, F.col("rating") <= 1, size)
+    return drilldown_by_class(accepted_reviews(spark, data_dir, _low()), _low(), size)
 
 
 def review_rating_recommend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings against the recommended flag, zero-filled."""
-    df = accepted_reviews(spark, data_dir, F.col("rating").isNotNull() & F.col("recommended_ind").isNotNull())
-    return (df.groupBy("rating").agg(
-        F.count_if(F.col("recommended_ind") == 0).alias("recommended_0"),
-        F.count_if(F.col("recommended_ind") == 1).alias("recommended_1")).orderBy("rating"))
+    both = F.col("rating").isNotNull() & F.col("recommended_ind").isNotNull()
+    return rating_recommend_crosstab(accepted_reviews(spark, data_dir, both))
 
 
 def review_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
@@ -250,18 +336,12 @@ def review_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, see
 
 def review_top_items(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Most reviewed items with their mean rating and recommendation rate."""
-    df = accepted_reviews(spark, data_dir)
-    return (df.groupBy("clothing_id").agg(
-        F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("rating_avg"),
-        F.try_divide(F.count_if(F.col("recommended_ind") == 1), F.count("recommended_ind")).alias("recommend_rate"))
-        .orderBy(F.col("review_count").desc(), F.col("clothing_id").asc()).limit(size))
+    return top_items(accepted_reviews(spark, data_dir), size)
 
 
 def review_age_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles and 95th percentile of age (rank error 1/accuracy)."""
-    q = F.percentile_approx("age", [0.25, 0.5, 0.75, 0.95], accuracy)
-    return (accepted_reviews(spark, data_dir).agg(q.alias("q"))
-            .select(*[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])]))
+    """Approximate quartiles and 95th percentile of age."""
+    return age_quantiles_approx(accepted_reviews(spark, data_dir), accuracy)
 
 
 # DuckDB statements computing the same results, used as test oracles.  The first

@@ -89,3 +89,13 @@ def test_top_items_rate_without_flags_is_null(spark, tmp_path):
     spark.createDataFrame(rows, cols).write.parquet(str(tmp_path / "product_reviews.parquet"))
     out = {r.clothing_id: r for r in R.review_top_items(spark, str(tmp_path)).collect()}
     assert out[7].recommend_rate is None and out[7].review_count == 2 and out[8].recommend_rate == 1.0
+
+
+def test_facets_over_loaded_index_equal_raw_jobs(spark, odd):
+    index = R.review_index_load(spark, odd)
+    pairs = [(R.departments_by_division(index), R.review_departments_by_division(spark, odd)),
+             (R.drilldown_by_class(index, F.col("rating") >= 5), R.review_drilldown_high(spark, odd)),
+             (R.top_classes_by_age(index), R.review_top_classes_by_age(spark, odd)),
+             (R.rating_stats(index), R.review_rating_stats(spark, odd))]
+    for a, b in pairs:
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
