@@ -95,7 +95,11 @@ def test_facets_over_loaded_index_equal_raw_jobs(spark, odd):
     index = R.review_index_load(spark, odd)
     pairs = [(R.departments_by_division(index), R.review_departments_by_division(spark, odd)),
              (R.drilldown_by_class(index, F.col("rating") >= 5), R.review_drilldown_high(spark, odd)),
-             (R.top_classes_by_age(index), R.review_top_classes_by_age(spark, odd)),
-             (R.rating_stats(index), R.review_rating_stats(spark, odd))]
+             (R.top_classes_by_age(index), R.review_top_classes_by_age(spark, odd))]
     for a, b in pairs:
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # Sums run in a different order over the two inputs, so compare statistics approximately.
+    a, b = R.rating_stats(index).first().asDict(), R.review_rating_stats(spark, odd).first().asDict()
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k] is None and b[k] is None) or math.isclose(a[k], b[k], rel_tol=1e-12, abs_tol=1e-12)
