@@ -18,11 +18,13 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create a namespace (if missing) and make it current."""
+def create_database(spark: SparkSession, name: str, location: str | None = None,
+                    use: bool = False) -> None:
+    """Create a namespace (if missing); with ``use``, also make it the current one."""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}{loc}")
-    spark.catalog.setCurrentDatabase(name)
+    if use:
+        spark.catalog.setCurrentDatabase(name)
 
 
 def all_string_schema(schema: T.StructType) -> T.StructType:
