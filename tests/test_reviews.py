@@ -40,14 +40,11 @@ def test_matches_sql(spark, sf001, odd, query, sql):
 
 
 def test_rejects_carry_field_names(spark, odd):
-    out = R.review_index_load(spark, odd)
-    db = out.inputFiles()[0]  # the table exists and was read back
-    assert db
-    rejects = [t for t in spark.catalog.listTables() if t.name == "review_rejects"]
-    assert rejects, "rejects table written"
-    staging = [t for t in spark.catalog.listTables() if t.name == "review_staging"]
-    assert not staging, "staging table dropped"
-    rej = spark.table(f"{rejects[0].database}.review_rejects")
+    R.review_index_load(spark, odd, database="reviews_rejects_check")
+    tables = {t.name for t in spark.catalog.listTables("reviews_rejects_check")}
+    assert "review_rejects" in tables, "rejects table written"
+    assert "review_staging" not in tables, "staging table dropped"
+    rej = spark.table("reviews_rejects_check.review_rejects")
     fields = {f for r in rej.select(F.explode("rejected_fields")).collect() for f in r}
     assert fields <= set(R.NUMERIC_FIELDS)
     assert rej.count() > 0
