@@ -64,3 +64,17 @@ def test_published_messages_round_trip(spark, sf001, tmp_path):
     assert parsed.exceptAll(want).count() == 0 and want.exceptAll(parsed).count() == 0
     keys = msgs.select(F.json_object_keys(F.decode("value", "UTF-8")).alias("k")).distinct().collect()
     assert [r.k for r in keys] == [["temperature", "city", "city_id", "pression", "date"]]
+
+
+def test_word_counts_over_several_batches(spark, sf001, tmp_path):
+    staged = tmp_path / "in" / "topic_messages.parquet"
+    files = _split_files(spark, f"{sf001}/topic_messages.parquet", str(staged), 4)
+    assert len(files) == 4
+    out = T.topic_batch_word_count(spark, str(tmp_path / "in"), str(tmp_path / "wc"), files_per_batch=1)
+    assert out.select("batch_id").distinct().count() == 4
+    totals = {r.word: r.n for r in out.groupBy("word").agg(F.sum("count").alias("n")).collect()}
+    decoded = T.decode_messages(spark.read.parquet(f"{sf001}/topic_messages.parquet"))
+    want = {r.word: r["count"] for r in T.message_words(decoded).groupBy("word").count().collect()}
+    assert totals == want
+    windows = T.topic_window_word_counts(spark, str(tmp_path / "in"), str(tmp_path / "win"), files_per_batch=1)
+    assert_matches(windows, sf001, T.TOPIC_WINDOW_WORD_COUNTS_SQL)
