@@ -100,3 +100,37 @@ def test_facets_over_loaded_index_equal_raw_jobs(spark, odd):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or math.isclose(a[k], b[k], rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_extended_stats_reproduce_recorded_rating_figures(spark):
+    from tessella.operators.facets import extended_stats
+
+    # Whole ratings with these counts have the recorded totals of the original review index.
+    counts = {1: 842, 2: 1565, 3: 2871, 4: 5077, 5: 13131}
+    rows = [(float(r),) for r, n in counts.items() for _ in range(n)]
+    s = extended_stats(spark.createDataFrame(rows, "rating double"), "rating").first()
+    assert (s.n, s.sum, s.sum_of_squares, s.median) == (23486, 98548.0, 442448.0, 5.0)
+    assert s.avg == pytest.approx(4.196031678446734, rel=1e-13)
+    assert s.variance_population == pytest.approx(1.2321157350094194, rel=1e-12)
+    assert s.variance_sample == pytest.approx(1.2321681989538524, rel=1e-12)
+    assert s.upper_bound == pytest.approx(6.416045854085636, rel=1e-12)
+    assert s.lower_bound == pytest.approx(1.976017502807831, rel=1e-12)
+
+
+def test_two_level_facet_reproduces_recorded_buckets(spark):
+    # Division and department counts recorded for the original review index; the
+    # empty string is a key of its own.
+    leaves = {("General", "Tops"): 6837, ("General", "Dresses"): 3730, ("General", "Bottoms"): 2542,
+              ("General", "Jackets"): 645, ("General", "Trend"): 96,
+              ("General Petite", "Tops"): 3631, ("General Petite", "Dresses"): 2589,
+              ("General Petite", "Bottoms"): 1257, ("General Petite", "Jackets"): 387,
+              ("General Petite", "Intimate"): 233, ("General Petite", "Trend"): 23,
+              ("Initmates", "Intimate"): 1502, ("", ""): 14}
+    rows = [(div, dept) for (div, dept), n in leaves.items() for _ in range(n)]
+    reviews = spark.createDataFrame(rows, "division_name string, department_name string")
+    got = [tuple(r) for r in R.departments_by_division(reviews).collect()]
+    division_totals = {"General": 13850, "General Petite": 8120, "Initmates": 1502, "": 14}
+    want = [(div, division_totals[div], dept, n, 0)
+            for div in ["General", "General Petite", "Initmates", ""]
+            for (d, dept), n in sorted(leaves.items(), key=lambda kv: (-kv[1], kv[0][1])) if d == div]
+    assert got == want

@@ -78,3 +78,32 @@ def test_word_counts_over_several_batches(spark, sf001, tmp_path):
     assert totals == want
     windows = T.topic_window_word_counts(spark, str(tmp_path / "in"), str(tmp_path / "win"), files_per_batch=1)
     assert_matches(windows, sf001, T.TOPIC_WINDOW_WORD_COUNTS_SQL)
+
+
+def test_decode_restart_resumes_without_loss_or_duplicates(spark, sf001, tmp_path):
+    staged = str(tmp_path / "staged")
+    files = _split_files(spark, f"{sf001}/topic_messages.parquet", staged, 4)
+    incoming = tmp_path / "incoming" / "topic_messages.parquet"
+    incoming.mkdir(parents=True)
+    out = str(tmp_path / "decoded")
+    for batch in (files[:1], files[1:]):
+        for f in batch:
+            os.link(os.path.join(staged, f), incoming / f)
+        got = T.topic_decode(spark, str(tmp_path / "incoming"), out)
+    want = T.decode_messages(spark.read.parquet(f"{sf001}/topic_messages.parquet"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from tessella.streaming.batches import CommittedBatches
+
+    table = CommittedBatches(str(tmp_path / "t"))
+    first = spark.createDataFrame([("a", 1)], "word string, count bigint")
+    replay = spark.createDataFrame([("a", 1)], "word string, count bigint")
+    assert table.write(first, 0) is True
+    assert table.write(replay, 0) is False
+    assert table.write(spark.createDataFrame([("b", 2)], "word string, count bigint"), 1) is True
+    rows = sorted(tuple(r) for r in table.read(spark, "word string, count bigint").collect())
+    assert rows == [("a", 1, 0), ("b", 2, 1)]
+    assert [tuple(r) for r in table.latest(spark, "word string, count bigint").collect()] == [("b", 2)]
