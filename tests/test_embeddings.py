@@ -37,3 +37,13 @@ def test_prediction_laws_on_table(spark, sf001):
     assert rows and all(0 <= r.prediction < 10 and 0 < r.confidence <= 1 for r in rows)
     assert sum(r.rows for r in confusion.collect()) == len(rows) == metrics.first().rows
     assert pred.where(F.col("confidence").isNull()).count() == 0
+
+
+def test_index_first_seen(spark):
+    from tessella.operators.models import index_first_seen
+
+    # Made-up image paths with their folder labels, in listing order.
+    rows = [(3, "dogs"), (1, "cats"), (2, "dogs"), (5, "birds"), (4, "cats")]
+    df = spark.createDataFrame(rows, "pos int, label string")
+    got = {r["label"]: r["index"] for r in index_first_seen(df, "label", "pos").collect()}
+    assert got == {"cats": 0, "dogs": 1, "birds": 2}
