@@ -30,13 +30,15 @@ TYPED_COLUMNS = ["review_id", "clothing_id", "age", "title", "review_text", "rat
                  "department_name", "class_name"]
 
 
-def type_reviews(raw: DataFrame) -> DataFrame:
+def type_reviews(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Typed review columns plus ``rejected_fields`` (empty when the record is good).
 
     Each numeric field is stripped once; a field fails when it is non-blank and
-    its strict parse is null.
+    its strict parse is null.  With ``keep_raw`` the raw numeric text is kept
+    beside the typed value as ``raw_<field>``.
     """
-    stripped = raw.select("review_id", *TEXT_FIELDS,
+    raw_cols = [F.col(n).alias(f"raw_{n}") for n in NUMERIC_FIELDS] if keep_raw else []
+    stripped = raw.select("review_id", *TEXT_FIELDS, *raw_cols,
                           *[blank_to_null(n).alias(f"_s_{n}") for n in NUMERIC_FIELDS])
     values, failures = {}, []
     for name, type_ in NUMERIC_FIELDS.items():
@@ -47,7 +49,9 @@ def type_reviews(raw: DataFrame) -> DataFrame:
     typed = [F.col("review_id").cast("bigint").alias("review_id")]
     for name in TYPED_COLUMNS[1:]:
         typed.append(values[name].alias(name) if name in NUMERIC_FIELDS else F.col(name))
-    return stripped.select(*typed, F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("rejected_fields"))
+    kept = [f"raw_{n}" for n in NUMERIC_FIELDS] if keep_raw else []
+    return stripped.select(*typed, *kept,
+                           F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("rejected_fields"))
 
 
 def accepted_reviews(spark: SparkSession, data_dir: str, where: F.Column | None = None) -> DataFrame:
@@ -78,15 +82,19 @@ def review_index_load(spark: SparkSession, data_dir: str, database: str | None =
     warehouse.create_table(spark, staging, warehouse.all_string_schema(raw.schema))
     warehouse.insert_by_name(raw, staging)
 
-    typed = type_reviews(spark.table(staging))
+    # The typed index and the rejects are two narrow passes over the staged rows
+    # (no join between them); only the index write shuffles, to de-duplicate and
+    # bucket by review_id.
+    checked = type_reviews(spark.table(staging), keep_raw=True)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    accepted = typed.where(F.size("rejected_fields") == 0).drop("rejected_fields")
+    accepted = checked.where(F.size("rejected_fields") == 0).select(*TYPED_COLUMNS)
     (accepted.dropDuplicates(["review_id"])
      .write.format("parquet").bucketBy(n, "review_id").sortBy("review_id")
      .saveAsTable(f"{db}.reviews"))
-    rejects = (spark.table(staging).join(
-        typed.where(F.size("rejected_fields") > 0).select("review_id", "rejected_fields")
-        .dropDuplicates(["review_id"]), "review_id", "inner"))
+    raw_layout = ["review_id", *[f"raw_{c}" if c in NUMERIC_FIELDS else c for c in TYPED_COLUMNS[1:]]]
+    rejects = (checked.where(F.size("rejected_fields") > 0)
+               .select(*[F.col(c).alias(c.removeprefix("raw_")) for c in raw_layout], "rejected_fields")
+               .dropDuplicates(["review_id"]))
     rejects.write.format("parquet").saveAsTable(f"{db}.review_rejects")
     warehouse.drop_table(spark, staging)
     return spark.table(f"{db}.reviews").select(*TYPED_COLUMNS)
