@@ -41,24 +41,6 @@ def parse_int(c: str | Column, type_: str = "int") -> Column:
     return blank_to_null(c).try_cast(type_)
 
 
-def parse_decimal(c: str | Column, type_: str = "double") -> Column:
-    """Strictly parse stripped text as a plain decimal number (``'4.0'`` is 4.0)."""
-    s = blank_to_null(c)
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(type_))
-
-
-def int_parse_failed(c: str | Column, type_: str = "int") -> Column:
-    """True when the text is non-blank yet not wholly a base-10 integer of ``type_``."""
-    s = blank_to_null(c)
-    return s.isNotNull() & s.try_cast(type_).isNull()
-
-
-def decimal_parse_failed(c: str | Column) -> Column:
-    """True when the text is non-blank yet not wholly a decimal number."""
-    s = blank_to_null(c)
-    return s.isNotNull() & ~s.rlike(DECIMAL_TEXT)
-
-
 def lenient_number(c: str | Column, type_: str) -> Column:
     """Read a number from text; text that is not a number becomes null.
 

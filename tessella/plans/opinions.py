@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessella.functions.columns import threshold
 from tessella.functions.text import clean_text, clean_tokens, drop_stopwords
 from tessella.operators import models
 from tessella.operators.sampling import hash_split
@@ -140,7 +141,7 @@ def train_sentiment(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
     scored = model.transform(data.where(F.col("split") == "test"))
     p1 = vector_to_array("probability")[1]
     pred = scored.select("review_id", F.col("label").cast("int").alias("label"),
-                         (p1 >= 0.5).cast("int").alias("prediction"), p1.alias("probability"))
+                         threshold(p1, 0.5).alias("prediction"), p1.alias("probability"))
     clipped = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
     loss = -(F.col("label") * F.log(clipped) + (1 - F.col("label")) * F.log(1 - clipped))
     metrics = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),

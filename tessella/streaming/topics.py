@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessella.functions.columns import split_spaces
 from tessella.session import new_workspace, stream_path
 from tessella.streaming.batches import CommittedBatches
 
@@ -49,7 +50,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def message_words(decoded: DataFrame, *keep: str) -> DataFrame:
     """Lower-cased value text split on every single space (empty words kept)."""
     return decoded.where(F.col("value_text").isNotNull()).select(
-        *keep, F.explode(F.split(F.lower("value_text"), " ")).alias("word"))
+        *keep, F.explode(split_spaces(F.lower("value_text"))).alias("word"))
 
 
 def _run(query_writer, checkpoint: str) -> None:
