@@ -54,7 +54,7 @@ def housing_parse(spark: SparkSession, data_dir: str, rejects_path: str | None =
     return parse_housing(lines)
 
 
-def housing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_housing(read_table(spark, data_dir, "housing_lines"))
 
 
@@ -63,7 +63,7 @@ def housing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All figures come from one aggregation pass with conditional aggregates.
     """
-    h = housing_rows(spark, data_dir)
+    h = parsed_housing(spark, data_dir)
     return h.agg(
         F.count_if(F.col("CHAS") == 1).alias("river_towns"),
         F.count_if(~(F.col("CHAS") == 1) | F.col("CHAS").isNull()).alias("other_towns"),
@@ -76,7 +76,7 @@ def housing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def housing_rad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per highway-access index, overall and among towns with AGE >= 50."""
-    h = housing_rows(spark, data_dir)
+    h = parsed_housing(spark, data_dir)
     return (h.groupBy("RAD").agg(F.count(F.lit(1)).alias("towns"),
                                  F.count_if(F.col("AGE") >= 50).alias("old_towns"))
             .orderBy(F.col("towns").desc(), "RAD"))
@@ -105,7 +105,7 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def housing_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of every housing column."""
-    return describe_columns(housing_rows(spark, data_dir), HOUSING_COLUMNS)
+    return describe_columns(parsed_housing(spark, data_dir), HOUSING_COLUMNS)
 
 
 def housing_price_model(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 4,
@@ -116,7 +116,7 @@ def housing_price_model(spark: SparkSession, data_dir: str, seed: int = 42, fold
     rows (unseen values get their own index).  Features are scaled to unit
     sample deviation without centring.  Returns ``(grid, test_metrics, model)``.
     """
-    rows = housing_rows(spark, data_dir)
+    rows = parsed_housing(spark, data_dir)
     train, test = rows.randomSplit([0.8, 0.2], seed)
     features = [c for c in HOUSING_COLUMNS if c not in ("MEDV", "CHAS", "RAD")] + ["CHAS_idx", "RAD_idx"]
     indexer = StringIndexer(inputCols=["CHAS", "RAD"], outputCols=["CHAS_idx", "RAD_idx"],
