@@ -144,11 +144,11 @@ def topic_publish_readings(spark: SparkSession, data_dir: str, out_dir: str | No
 
 TOPIC_DECODE_SQL = """
 SELECT topic, partition, "offset", decode(key) AS key_text, decode(value) AS value_text,
-       timestamp FROM topic_messages
+       timezone('UTC', timestamp) AS timestamp FROM topic_messages
 """
 
 TOPIC_WINDOW_WORD_COUNTS_SQL = """
-WITH w AS (SELECT time_bucket(INTERVAL 30 SECOND, timestamp) AS window_start,
+WITH w AS (SELECT time_bucket(INTERVAL 30 SECOND, timezone('UTC', timestamp)) AS window_start,
                   unnest(string_split(lower(decode(value)), ' ')) AS word
            FROM topic_messages WHERE value IS NOT NULL)
 SELECT window_start, word, count(*) AS count FROM w GROUP BY 1, 2
