@@ -88,7 +88,10 @@ def review_index_load(spark: SparkSession, data_dir: str, database: str | None =
     checked = type_reviews(spark.table(staging), keep_raw=True)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     accepted = checked.where(F.size("rejected_fields") == 0).select(*TYPED_COLUMNS)
-    (accepted.dropDuplicates(["review_id"])
+    # After de-duplication (copies collapse map-side), hash-partition into the
+    # bucket count so that each write task holds exactly one bucket and writes
+    # one file, instead of every task writing a file per bucket.
+    (accepted.dropDuplicates(["review_id"]).repartition(n, "review_id")
      .write.format("parquet").bucketBy(n, "review_id").sortBy("review_id")
      .saveAsTable(f"{db}.reviews"))
     raw_layout = ["review_id", *[f"raw_{c}" if c in NUMERIC_FIELDS else c for c in TYPED_COLUMNS[1:]]]

@@ -134,3 +134,13 @@ def test_two_level_facet_reproduces_recorded_buckets(spark):
             for div in ["General", "General Petite", "Initmates", ""]
             for (d, dept), n in sorted(leaves.items(), key=lambda kv: (-kv[1], kv[0][1])) if d == div]
     assert got == want
+
+
+def test_index_writes_one_file_per_bucket(spark, sf001):
+    import glob
+
+    R.review_index_load(spark, sf001, database="reviews_files_check", buckets=6)
+    location = spark.sql("DESCRIBE TABLE EXTENDED reviews_files_check.reviews") \
+        .where("col_name = 'Location'").first().data_type
+    files = glob.glob(location.replace("file:", "") + "/*.parquet")
+    assert 0 < len(files) <= 6
