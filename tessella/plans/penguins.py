@@ -22,7 +22,7 @@ from tessella.session import new_workspace, read_table
 MEASUREMENTS = ["culmen_length_mm", "culmen_depth_mm", "flipper_length_mm", "body_mass_g"]
 TEXT_COLUMNS = ["species", "island", "sex"]
 RAW_COLUMNS = ["species", "island", *MEASUREMENTS, "sex"]
-# Values that fill missing measurements (the overall means of the reference data set).
+# Fixed values that fill missing measurements, one per measurement.
 FILL_VALUES = {"culmen_length_mm": 43.922, "culmen_depth_mm": 17.151,
                "flipper_length_mm": 200.915, "body_mass_g": 4201.754}
 # Sex values that mean "unknown", and the value they are recoded to.

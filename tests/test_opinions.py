@@ -1,4 +1,4 @@
-"""Opinion text preparation and the sentiment model, against plain-Python references."""
+"""Opinion text preparation and the sentiment model, against plain-Python implementations."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from tessella.functions.text import ENGLISH_STOP_WORDS, clean_text
 from tessella.plans import opinions as O
 
 
-def reference_clean(text: str) -> str:
+def python_clean(text: str) -> str:
     s = text.lower().strip()
     s = "".join(c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c) != "Mn")
     s = re.sub(r"([?.!,¿])", r" \1 ", s)
@@ -24,7 +24,7 @@ def reference_clean(text: str) -> str:
     return " ".join(s.split())
 
 
-def reference_rows(data_dir):
+def python_rows(data_dir):
     t = pq.read_table(f"{data_dir}/opinions.parquet").to_pydict()
     return list(zip(t["review_id"], t["review"], t["sentiment"]))
 
@@ -33,29 +33,29 @@ def test_stop_word_list_size():
     assert len(ENGLISH_STOP_WORDS) == 179 == len(set(ENGLISH_STOP_WORDS))
 
 
-def test_clean_matches_reference(spark, sf001, odd):
+def test_clean_matches_python(spark, sf001, odd):
     # Invented strings exercising accents, marks, punctuation, markup and short words.
     made_up = ["  Café DÉJÀ vu!! <br /><br />It's   a ¿qué? x", "Ångström \U0001D167oḱay.", "", "ab cd",
                "Straße ﬁne ǅemal İstanbul"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(made_up)], "review_id long, review string")
     got = {r.review_id: r.clean for r in O.cleaned(df).collect()}
-    assert got == {i: reference_clean(s) for i, s in enumerate(made_up)}
+    assert got == {i: python_clean(s) for i, s in enumerate(made_up)}
     for d in (sf001, odd):
-        rows = reference_rows(d)
+        rows = python_rows(d)
         got = {r.review_id: r.clean for r in O.opinion_text_clean(spark, d).collect()}
-        assert got == {rid: reference_clean(txt) for rid, txt, _ in rows}
+        assert got == {rid: python_clean(txt) for rid, txt, _ in rows}
         assert all(re.fullmatch(r"[a-z?.!]*( [a-z?.!]+)*", c) for c in got.values())
 
 
-def _reference_texts(d):
+def _python_texts(d):
     stop = set(ENGLISH_STOP_WORDS)
-    return {rid: " ".join(w for w in reference_clean(txt).split(" ") if w and w not in stop)
-            for rid, txt, _ in reference_rows(d)}
+    return {rid: " ".join(w for w in python_clean(txt).split(" ") if w and w not in stop)
+            for rid, txt, _ in python_rows(d)}
 
 
 def test_stopwords_vocabulary_and_sequences(spark, sf001, odd):
     for d in (sf001, odd):
-        texts = _reference_texts(d)
+        texts = _python_texts(d)
         got = {r.review_id: r.text for r in O.opinion_stopword_removal(spark, d).collect()}
         assert got == texts
         counts, first = Counter(), {}
