@@ -32,13 +32,13 @@ class CommittedBatches:
         except AnalysisException:
             return False
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
+    def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet", **options: str) -> bool:
         """Write one batch's rows once; returns False when the batch was already committed."""
         spark = df.sparkSession
         if self.is_committed(spark, batch_id):
             return False
         attempt = f"{self.root}/data/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.parquet(attempt)
+        df.write.format(fmt).options(**options).save(attempt)
         (spark.createDataFrame([(attempt,)], "path string")
          .write.mode("errorifexists").parquet(self._marker(batch_id)))
         return True
@@ -63,9 +63,12 @@ class CommittedBatches:
         cols = [c.strip().split(" ")[0] for c in schema.split(",")]
         return rows.select(*cols, F.col("batch_id").cast("bigint").alias("batch_id"))
 
+    def latest_path(self, spark: SparkSession, before: int | None = None) -> str | None:
+        """Folder of the newest committed batch (below ``before`` when given), or None."""
+        done = [(b, p) for b, p in self.committed(spark) if before is None or b < before]
+        return done[-1][1] if done else None
+
     def latest(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame | None:
         """Rows of the newest committed batch (below ``before`` when given), or None."""
-        done = [(b, p) for b, p in self.committed(spark) if before is None or b < before]
-        if not done:
-            return None
-        return spark.read.schema(schema).parquet(done[-1][1])
+        path = self.latest_path(spark, before)
+        return None if path is None else spark.read.schema(schema).parquet(path)
