@@ -1,0 +1 @@
+"""Column expressions: parsing, keyword values, white space, text cleaning."""

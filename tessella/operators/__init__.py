@@ -1,0 +1 @@
+"""DataFrame operators: facets, ordered sequences, seeded sampling, model tuning and metrics."""

@@ -1,0 +1 @@
+"""Batch jobs over the input tables, one module per subject."""

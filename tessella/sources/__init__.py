@@ -1,0 +1 @@
+"""Readers for raw formats and catalog table helpers."""
