@@ -65,6 +65,12 @@ def question_catalog_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_values(read_table(spark, data_dir, "questions"))
 
 
+def question_counts_by_use_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per (use, subject), exact text; null values form their own groups."""
+    return (read_table(spark, data_dir, "questions").groupBy("use", "subject")
+            .agg(F.count(F.lit(1)).alias("questions")))
+
+
 def validate_request(bank: DataFrame, nb: int, use: str, subjects: Sequence[str]) -> DataFrame:
     """One (field, value) row per violation of a draw request; none when it is valid.
 
@@ -125,6 +131,10 @@ UNION
 SELECT DISTINCT 'subject' AS field, subject AS value FROM questions WHERE subject IS NOT NULL
 """
 
+QUESTION_COUNTS_BY_USE_SUBJECT_SQL = """
+SELECT use, subject, count(*) AS questions FROM questions GROUP BY use, subject
+"""
+
 QUESTION_BANK_APPEND_SQL = """
 SELECT question_id, question, subject, use, correct, responseA, responseB, responseC, responseD, remark
 FROM questions

@@ -20,6 +20,7 @@ CASES = [
     (M.film_people_born_after, M.FILM_PEOPLE_BORN_AFTER_SQL),
     (M.film_genre_ratings, M.FILM_GENRE_RATINGS_SQL),
     (Q.question_catalog_values, Q.QUESTION_CATALOG_VALUES_SQL),
+    (Q.question_counts_by_use_subject, Q.QUESTION_COUNTS_BY_USE_SUBJECT_SQL),
     (Q.question_bank_append, Q.QUESTION_BANK_APPEND_SQL),
     (Q.question_request_validation, Q.QUESTION_REQUEST_VALIDATION_SQL),
     (C.customer_lookup, C.CUSTOMER_LOOKUP_SQL),
