@@ -136,8 +136,13 @@ def review_first_page(spark: SparkSession, data_dir: str, size: int = 10) -> Dat
 # ``review_index_load`` (which needs no further typing or de-duplication).
 
 def facet_cardinality(reviews: DataFrame) -> DataFrame:
-    """Distinct division, department and class keywords (exact)."""
-    df = _kw(reviews, "division_name", "department_name", "class_name")
+    """Distinct division, department and class keywords (exact).
+
+    The distinct keyword combinations are found first (partially aggregated,
+    and few); the three distinct counts then run over that small table instead
+    of expanding every review row once per counted column.
+    """
+    df = _kw(reviews, "division_name", "department_name", "class_name").distinct()
     return df.agg(F.count_distinct("division_name").alias("divisions"),
                   F.count_distinct("department_name").alias("departments"),
                   F.count_distinct("class_name").alias("classes"))
