@@ -27,16 +27,24 @@ def hash_split(df: DataFrame, train_fraction: float, seed: int, keys: Sequence[s
                          .otherwise(F.lit("test")))
 
 
+# Rows per hash bucket aimed for when the bucket count follows the data size.
+ROWS_PER_BUCKET = 1_000_000
+
+
 def shuffled_ordinal(df: DataFrame, seed: int, keys: Sequence[str], name: str = "place",
-                     buckets: int = 1024) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Give every row a distinct place 0..N-1 in a seeded random order.
 
     The order is by a seeded hash of the keys.  Hash values are cut into
     ``buckets`` equal ranges; bucket sizes are counted and summed into offsets on
     a table of at most ``buckets`` rows, and each row's place is its bucket's
     offset plus its rank inside the bucket.  Hashes are uniform, so buckets are
-    even and no task holds more than about N / buckets rows.
+    even and no task holds more than about N / buckets rows.  By default the
+    bucket count follows the row count (about ``ROWS_PER_BUCKET`` rows each, at
+    least 1,024 buckets).
     """
+    if buckets is None:
+        buckets = max(1024, -(-df.count() // ROWS_PER_BUCKET))
     u = unit_hash(seed, *keys)
     with_u = df.withColumn("_u", u).withColumn("_b", (F.col("_u") * F.lit(buckets)).cast("int"))
     sizes = with_u.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
