@@ -69,10 +69,10 @@ def weather_latest_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if versions.is_committed(batch.sparkSession, batch_id):
             return
-        readings = (batch.dropDuplicates(["file_name", "city_id"])
-                    .select(F.col("main.temp").alias("temperature"), F.col("name").alias("city"), "city_id",
-                            F.col("main.pressure").alias("pression"),
-                            snapshot_date(F.col("file_name")).alias("date")))
+        readings = (batch.select(F.col("main.temp").alias("temperature"), F.col("name").alias("city"),
+                                 "city_id", F.col("main.pressure").alias("pression"),
+                                 snapshot_date(F.col("file_name")).alias("date"), "file_name")
+                    .dropDuplicates(["file_name", "city_id"]).drop("file_name"))
         previous = versions.latest(batch.sparkSession, FLAT_SCHEMA, before=batch_id)
         merged = readings if previous is None else previous.unionByName(readings)
         merged = merged.dropDuplicates(["city_id", "date"])
