@@ -145,6 +145,20 @@ def film_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_ratings(titles, ratings)
 
 
+def film_top_rated_titles(spark: SparkSession, data_dir: str, min_votes: int = 10, k: int = 10) -> DataFrame:
+    """The ``k`` best-rated titles with at least ``min_votes`` votes.
+
+    Ties break by more votes, then title id.  The vote filter runs on the
+    rating table before the join, and the ranking is a distributed top-k.
+    """
+    titles = type_fields(read_table(spark, data_dir, "title_basics"), TITLE_SCHEMA)
+    ratings = type_fields(read_table(spark, data_dir, "title_ratings"), RATING_SCHEMA)
+    rated = ratings.where(F.col("numVotes") >= F.lit(min_votes)).join(
+        titles.select("tconst", "primaryTitle", "titleType", "startYear"), "tconst", "inner")
+    return (rated.orderBy(F.col("averageRating").desc(), F.col("numVotes").desc(), F.col("tconst")).limit(k)
+            .select("tconst", "primaryTitle", "titleType", "startYear", "averageRating", "numVotes"))
+
+
 FILM_TITLES_LOAD_SQL = r"""
 SELECT tconst, nullif(titleType, '\N') AS titleType, nullif(primaryTitle, '\N') AS primaryTitle,
   nullif(originalTitle, '\N') AS originalTitle,
@@ -186,3 +200,13 @@ x AS (SELECT unnest(g) AS genre, a, v FROM t JOIN r USING (tconst))
 SELECT genre, count(*) AS titles, avg(CAST(a AS DOUBLE)) AS rating_avg, CAST(sum(v) AS BIGINT) AS votes
 FROM x GROUP BY genre
 """
+
+FILM_TOP_RATED_TITLES_SQL = r"""
+WITH r AS (SELECT tconst, TRY_CAST(nullif(averageRating, '\N') AS FLOAT) AS averageRating,
+                  TRY_CAST(nullif(numVotes, '\N') AS INTEGER) AS numVotes FROM title_ratings),
+t AS (SELECT tconst, nullif(primaryTitle, '\N') AS primaryTitle, nullif(titleType, '\N') AS titleType,
+             nullif(startYear, '\N') AS startYear FROM title_basics)
+SELECT tconst, primaryTitle, titleType, startYear, averageRating, numVotes
+FROM r JOIN t USING (tconst) WHERE numVotes >= 10
+ORDER BY averageRating DESC, numVotes DESC, tconst LIMIT 10
+"""

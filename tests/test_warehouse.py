@@ -19,6 +19,7 @@ CASES = [
     (M.film_titles_per_type, M.FILM_TITLES_PER_TYPE_SQL),
     (M.film_people_born_after, M.FILM_PEOPLE_BORN_AFTER_SQL),
     (M.film_genre_ratings, M.FILM_GENRE_RATINGS_SQL),
+    (M.film_top_rated_titles, M.FILM_TOP_RATED_TITLES_SQL),
     (Q.question_catalog_values, Q.QUESTION_CATALOG_VALUES_SQL),
     (Q.question_counts_by_use_subject, Q.QUESTION_COUNTS_BY_USE_SUBJECT_SQL),
     (Q.question_bank_append, Q.QUESTION_BANK_APPEND_SQL),
