@@ -68,3 +68,35 @@ def test_char_encoding_round_trip(spark, texts):
     for r in chars.encode(docs, vocab).collect():
         assert "".join(table[i] for i in r.ids) == texts[int(r.paper_id[1:])]
     assert vocab.agg(F.max("id")).first()[0] in (None, len(table) - 1)
+
+
+@FEW
+@given(st.lists(st.tuples(KEYS, KEYS, KEYS), max_size=50), st.integers(1, 2))
+def test_three_level_drilldown_against_brute_force(spark, rows, size):
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    got = [tuple(r) for r in facets.drilldown(df, [("a", size), ("b", size), ("c", size)]).collect()]
+    want = []
+    for a, an in ranked(Counter(r[0] for r in rows if r[0] is not None), size):
+        bs = ranked(Counter(r[1] for r in rows if r[0] == a and r[1] is not None), size)
+        if not bs:
+            want.append((a, an, None, None, None, None))
+        for b, bn in bs:
+            cs = ranked(Counter(r[2] for r in rows if r[0] == a and r[1] == b and r[2] is not None), size)
+            want += [(a, an, b, bn, c, cn) for c, cn in cs] or [(a, an, b, bn, None, None)]
+    assert got == want
+
+
+@FEW
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-30, 130)), KEYS), max_size=60), st.integers(1, 3))
+def test_histogram_terms_against_brute_force(spark, rows, size):
+    df = spark.createDataFrame(rows, "v int, t string")
+    got = [tuple(r) for r in facets.histogram_terms(df, "v", 20, "t", size).collect()]
+    valued = [(v, t) for v, t in rows if v is not None]
+    want = []
+    if valued:
+        keys = [(v // 20) * 20 for v, _ in valued]
+        for b in range(min(keys), max(keys) + 1, 20):
+            in_b = [t for (v, t), k in zip(valued, keys) if k == b]
+            terms = ranked(Counter(t for t in in_b if t is not None), size)
+            want += [(b, len(in_b), t, n) for t, n in terms] or [(b, len(in_b), None, None)]
+    assert got == want
