@@ -5,10 +5,12 @@ numeric fields strictly (a field that is non-empty but does not parse rejects th
 whole record), keeps one record per ``review_id`` (repeats are identical copies)
 and writes rejects apart with the failing field names.
 
-Every facet query reads the raw table and applies the same typing, so each one
-is a single lazy plan: Catalyst prunes the columns the facet does not use before
-the de-duplicating shuffle.  Text facets use keyword semantics: the exact value
-when at most 256 code points long, else no value; empty strings are values.
+Every registered facet job reads the raw table once and applies the same typing:
+Catalyst prunes the columns the facet does not use before the de-duplicating
+shuffle, and filters are applied before it.  The facet functions themselves
+take any typed review frame, such as the index table.  Text facets use keyword
+semantics: the exact value when at most 256 code points long, else no value;
+empty strings are values.
 """
 
 from __future__ import annotations
