@@ -114,3 +114,15 @@ def test_sql_view_and_sum_counts(spark):
     assert sorted(tuple(r) for r in sum_counts(lines).collect()) == [("a", 5), ("b", 1)]
     out = warehouse.sql_view(lines, "lines_view", "SELECT count(*) AS n FROM lines_view")
     assert out.first().n == 6
+
+
+def test_stream_lines_from_new_files(spark, tmp_path):
+    d = tmp_path / "incoming"
+    d.mkdir()
+    (d / "a.txt").write_text("first line\nsecond line\n")
+    (d / "b.txt").write_text("third line\n")
+    q = (files.stream_lines(spark, path=str(d)).writeStream.format("memory").queryName("lines_from_files")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = sorted(r.value for r in spark.sql("SELECT value FROM lines_from_files").collect())
+    assert rows == ["first line", "second line", "third line"]
