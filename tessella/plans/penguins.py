@@ -7,7 +7,7 @@ fixed values and recodes unknown sex.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
@@ -78,32 +78,37 @@ def penguin_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
 
 
 def penguin_species_model(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 4,
-                          parallelism: int = 1):
+                          parallelism: int = 3):
     """Tune a multinomial species classifier by cross-validated weighted F1.
 
-    Returns ``(candidates, test_metrics, model)``; the best candidate is refit
-    on all training rows and scored by weighted precision on the test rows.
+    The label and sex indexers, the assembler and the scaler are fitted once on
+    the training rows; the grid then refits only the regression on the
+    prepared, cached training frame.  Returns ``(candidates, test_metrics,
+    model)``; the best candidate is refit on all training rows and scored by
+    weighted precision on the test rows.
     """
     rows = clean_penguins(read_table(spark, data_dir, "penguins"))
     train, test = rows.randomSplit([0.8, 0.2], seed)
-    train = models.persist(train)
-    label = StringIndexer(inputCol="species", outputCol="label", stringOrderType="frequencyDesc")
+    label = StringIndexer(inputCol="species", outputCol="label", stringOrderType="frequencyDesc",
+                          handleInvalid="keep")
     sex = StringIndexer(inputCol="sex", outputCol="sex_idx", handleInvalid="keep")
     measures = VectorAssembler(inputCols=MEASUREMENTS, outputCol="measures")
     scaler = StandardScaler(inputCol="measures", outputCol="scaled", withStd=True, withMean=False)
     features = VectorAssembler(inputCols=["scaled", "sex_idx"], outputCol="features")
+    prepare = Pipeline(stages=[label, sex, measures, scaler, features]).fit(train)
+    prepared = models.persist(prepare.transform(train).select("features", "label"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial")
-    pipeline = Pipeline(stages=[label, sex, measures, scaler, features, lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, [1.0, 0.1, 0.01]).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="f1")
-    cv = models.grid_search(pipeline, grid, evaluator, train, folds, seed, parallelism)
+    cv = models.grid_search(Pipeline(stages=[lr]), grid, evaluator, prepared, folds, seed, parallelism)
     frame = models.grid_frame(spark, cv, [("reg_param", lr.regParam, "double")], "cv_f1",
                               larger_is_better=True, tie_key="reg_param")
-    pred = cv.bestModel.transform(test)
+    best = PipelineModel(stages=[*prepare.stages, *cv.bestModel.stages])
+    pred = best.transform(test)
     precision = MulticlassClassificationEvaluator(
         labelCol="label", metricName="weightedPrecision").evaluate(pred)
     metrics = spark.createDataFrame([(float(precision),)], "weighted_precision double")
-    return frame, metrics, cv.bestModel
+    return frame, metrics, best
 
 
 def penguin_species_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
