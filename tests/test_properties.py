@@ -100,3 +100,59 @@ def test_histogram_terms_against_brute_force(spark, rows, size):
             terms = ranked(Counter(t for t in in_b if t is not None), size)
             want += [(b, len(in_b), t, n) for t, n in terms] or [(b, len(in_b), None, None)]
     assert got == want
+
+
+LOG_LINE = st.one_of(
+    st.builds(lambda d, h, m: f"Mon Jun {d:>2} {h:02d}:{m:02d}:00 UTC 2025",
+              st.integers(1, 30), st.integers(0, 23), st.integers(0, 59)),
+    st.builds(lambda item, q: f"{item}:{q}", st.sampled_from(["widget", "gizmo-x", "bolt"]),
+              st.one_of(st.integers(0, 99).map(str), st.just(""), st.just("x"))),
+    st.just(""))
+
+
+@FEW
+@given(st.lists(st.lists(LOG_LINE, max_size=12), min_size=1, max_size=3), st.sampled_from([1, 2, 5, 1000]))
+def test_stock_carry_against_line_by_line(spark, files, chunk):
+    import datetime as dt
+    import re
+
+    from tessella.plans import stock
+
+    rows = [(f"f{i}.log", n + 1, line) for i, lines in enumerate(files) for n, line in enumerate(lines)]
+    if not rows:
+        return
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = {(r.file_name, r.line_no): (r.ts.replace(tzinfo=None) if r.ts else None, r.item, r.quantity)
+           for r in stock.parse_stock_log(lines, chunk_lines=chunk).collect()}
+    want, current = {}, {}
+    for f, n, line in rows:
+        m = re.fullmatch(r"Mon Jun +(\d+) (\d\d):(\d\d):00 UTC 2025", line)
+        if m:
+            current[f] = dt.datetime(2025, 6, int(m[1]), int(m[2]), int(m[3]))
+        elif ":" in line:
+            item, _, q = line.partition(":")
+            want[(f, n)] = (current.get(f), item, int(q) if q.isdigit() else None)
+    assert {k: (v[0].timestamp() if v[0] else None, v[1], v[2]) for k, v in got.items()} == \
+        {k: (v[0].replace(tzinfo=dt.timezone.utc).timestamp() if v[0] else None, v[1], v[2])
+         for k, v in want.items()}
+
+
+@FEW
+@given(st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.floats(-5, 5))), max_size=80),
+       st.sampled_from([1, 7, 50]), st.sampled_from([10, 16, 64]))
+def test_shifted_against_plain_window(spark, rows, chunk_width, block):
+    from pyspark.sql import Window
+
+    from tessella.operators.sequences import positions, shifted
+
+    data = [(k, t, v) for t, (k, v) in enumerate(rows)]
+    if not data:
+        return
+    df = spark.createDataFrame(data, "k long, t long, v double")
+    offsets, names = [-9, -1, 1, 9], ["b9", "b1", "a1", "a9"]
+    pos = positions(df, "k", "t", (F.col("t") / chunk_width).cast("long"))
+    got = {(r.k, r.t): tuple(r[n] for n in names) for r in shifted(pos, "k", "pos", "v", offsets, names, block).collect()}
+    w = Window.partitionBy("k").orderBy("t")
+    plain = df.select("k", "t", *[(F.lead("v", o) if o > 0 else F.lag("v", -o)).over(w).alias(n)
+                                  for o, n in zip(offsets, names)])
+    assert got == {(r.k, r.t): tuple(r[n] for n in names) for r in plain.collect()}
