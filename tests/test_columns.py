@@ -47,3 +47,18 @@ def test_unit_hash_is_uniform_and_stable(spark):
 def test_remove_stopwords_keeps_order_and_repeats(spark):
     df = spark.createDataFrame([("the cat and the cat sat",), ("",), ("the",)], "t string")
     assert [r[0] for r in df.select(remove_stopwords(F.col("t"))).collect()] == ["cat cat sat", "", ""]
+
+
+def test_grid_rejects_parameters_of_other_estimators():
+    import pytest
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    from tessella.operators.models import check_grid
+
+    in_pipeline, elsewhere = LogisticRegression(), LogisticRegression()
+    pipeline = Pipeline(stages=[in_pipeline])
+    check_grid(pipeline, ParamGridBuilder().addGrid(in_pipeline.regParam, [0.1, 1.0]).build())
+    with pytest.raises(ValueError):
+        check_grid(pipeline, ParamGridBuilder().addGrid(elsewhere.regParam, [0.1, 1.0]).build())
