@@ -49,7 +49,7 @@ def test_remove_stopwords_keeps_order_and_repeats(spark):
     assert [r[0] for r in df.select(remove_stopwords(F.col("t"))).collect()] == ["cat cat sat", "", ""]
 
 
-def test_grid_rejects_parameters_of_other_estimators():
+def test_grid_rejects_parameters_of_other_estimators(spark):
     import pytest
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
