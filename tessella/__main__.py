@@ -2,6 +2,7 @@
 
     python -m tessella list
     python -m tessella run review_drilldown_high /data/tables /data/out/drilldown [--master local[8]]
+    python -m tessella run paper_count_updated_in_year /data/tables /data/out/y2015 --arg year=2015
 
 A run writes the job's result as Parquet to the output path, which must not
 exist yet; jobs that keep their own outputs (tables, models, stream sinks) put
@@ -27,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output", help="where to write the result (must not exist)")
     run.add_argument("--master", default=None)
     run.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
+    run.add_argument("--arg", action="append", default=[], help="name=value job parameter")
     args = parser.parse_args(argv)
 
     jobs = catalogue()
@@ -39,10 +41,21 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see 'python -m tessella list'", file=sys.stderr)
         return 2
     extra = dict(kv.split("=", 1) for kv in args.conf)
+    params = {k: _value(v) for k, v in (kv.split("=", 1) for kv in args.arg)}
     spark = build_session(args.master, app_name=f"tessella {args.job}", extra=extra)
-    jobs[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
+    jobs[args.job](spark, args.data_dir, **params).write.mode("errorifexists").parquet(args.output)
     return 0
 
 
+def _value(text: str):
+    """A parameter value: an integer, a number, or the text itself."""
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -19,3 +19,9 @@ def test_run_writes_result(spark, sf001, tmp_path, capsys):
     assert main(["run", "paper_top_submitters", sf001, str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == 10
     assert main(["run", "no_such_job", sf001, str(tmp_path / "x")]) == 2
+
+
+def test_run_passes_job_parameters(spark, sf001, tmp_path):
+    out = tmp_path / "y"
+    assert main(["run", "paper_count_updated_in_year", sf001, str(out), "--arg", "year=1999"]) == 0
+    assert spark.read.parquet(str(out)).first().papers == 0
