@@ -126,3 +126,15 @@ def test_stream_lines_from_new_files(spark, tmp_path):
     q.awaitTermination()
     rows = sorted(r.value for r in spark.sql("SELECT value FROM lines_from_files").collect())
     assert rows == ["first line", "second line", "third line"]
+
+
+def test_tsv_reads_gzipped_files(spark, tmp_path):
+    import gzip
+
+    p = tmp_path / "ratings.tsv.gz"
+    with gzip.open(p, "wt") as f:
+        f.write("tconst\taverageRating\tnumVotes\ntt1\t7.5\t12\ntt2\t\\N\tx\n")
+    schema = T.StructType([T.StructField("tconst", T.StringType()), T.StructField("averageRating", T.FloatType()),
+                           T.StructField("numVotes", T.IntegerType())])
+    rows = files.read_tsv(spark, str(p), schema).orderBy("tconst").collect()
+    assert [tuple(r) for r in rows] == [("tt1", 7.5, 12), ("tt2", None, None)]
