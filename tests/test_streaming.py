@@ -107,3 +107,20 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     rows = sorted(tuple(r) for r in table.read(spark, "word string, count bigint").collect())
     assert rows == [("a", 1, 0), ("b", 2, 1)]
     assert [tuple(r) for r in table.latest(spark, "word string, count bigint").collect()] == [("b", 2)]
+
+
+def test_tumbling_counts_emit_closed_windows(spark, sf001, tmp_path):
+    stream = T.message_words(T.decode_messages(T.read_stored_topic(
+        spark, f"{sf001}/topic_messages.parque[t]")), "timestamp")
+    q = (T.tumbling_counts(stream, "timestamp", "word", delay="0 seconds").writeStream
+         .outputMode("append").format("memory").queryName("closed_windows")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM closed_windows")
+    batch = T.message_words(T.decode_messages(spark.read.parquet(f"{sf001}/topic_messages.parquet")), "timestamp")
+    last = batch.agg(F.max("timestamp")).first()[0]
+    want = (batch.groupBy(F.window("timestamp", "30 seconds").alias("w"), "word").count()
+            .where(F.col("w.end") <= F.lit(last))
+            .select(F.col("w.start").alias("window_start"), "word", "count"))
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
