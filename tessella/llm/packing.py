@@ -9,11 +9,13 @@ tightest open sequence in logarithmic time, and then applied to all items in par
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tessella.llm.batches import column_function, schema_with, stored, utf8
@@ -21,21 +23,38 @@ from tessella.session import read_table
 
 # Unicode white space.  A byte-level tokenizer of this family never joins a token across the start of a
 # white-space run, so such pieces can be encoded one by one and remembered.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# How byte-level BPE splits text before merging: contractions, letters, digits, other characters, white space.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_alphabet() -> dict[str, int]:
+    """Characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
 
 
 class EncodedPieces(dict):
-    """Token ids (little-endian, 32 bits) of text pieces, encoded when first asked for."""
+    """Token ids (little-endian, 32 bits) of text pieces, encoded when first asked for.
+
+    Ordinary pieces take a faster encoder with the tokenizer's own vocabulary; those that hold a special token, the tokenizer itself.
+    """
 
     def __init__(self, tokenizer_file: str, most: int = 400_000):
         self._tokenizer, self._most = Tokenizer.from_file(tokenizer_file), most
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        letters = _byte_alphabet()
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items() if token not in added}
+        self._ordinary = Encoding("pieces", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self._most:  # bounds memory; pieces are encoded again when they return
             self.clear()
-        ids = self[piece] = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids if self._special.search(piece) else self._ordinary(piece)
+        encoded = self[piece] = array("I", ids).tobytes()
+        return encoded
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, _PIECE.findall(text)))
