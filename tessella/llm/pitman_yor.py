@@ -290,7 +290,8 @@ class _Totals:
 
 def _totals(state: DataFrame, width: int) -> _Totals:
     sums = state.select(F.posexplode("totals").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
-    return _Totals(np.array([r["value"] for r in sorted(sums.collect())]), width)
+    values = [r["value"] for r in sorted(sums.collect())]
+    return _Totals(np.array(values or [0.0] * (5 + 2 * width)), width)
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
