@@ -260,7 +260,7 @@ def _state(bucket: int, word: np.ndarray, context: np.ndarray, count: np.ndarray
     distinct, number = np.unique(word, return_inverse=True)
     own, sent = count[context != _PARENT], np.bincount(number, weights=tables[-1])
     totals = np.concatenate([[len(distinct), (own == 1).sum(), (own == 2).sum(), (sent == 1).sum(), (sent == 2).sum()],
-                             np.bincount(context, weights=count, minlength=width), *(np.bincount(context, weights=t, minlength=width) for t in tables)])
+                             np.bincount(context, weights=count, minlength=width), *(np.bincount(context, weights=t, minlength=width) for t in tables)]).astype(np.float64)
     return pa.RecordBatch.from_pydict({"bucket": [bucket], "words": [_packed(word)], "contexts": [_packed(context.astype("i4"))], "counts": [_packed(count.astype("i8"))],
                                        "tables": [_packed(tables.astype("i8"))], "totals": [totals]})
 
