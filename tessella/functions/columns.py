@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 # Outer white space: ASCII blanks, tabs, line breaks, vertical tab and form feed.
 _WS_CHARS = " \t\n\r\f\x0b"
-# A whole decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Whole texts that are numbers: digits with an optional sign, and those with a fraction.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,11 +35,21 @@ def parse_int(c: str | Column, type_: str = "int") -> Column:
     """Strictly parse stripped text as a base-10 integer of ``type_``.
 
     Null for null or blank text and for anything that is not wholly an integer
-    (``'4.0'``, ``'n/a'``) or that overflows the target type: an ANSI
-    ``try_cast`` to an integer type accepts exactly an optionally signed run of
-    decimal digits.
+    (``'4.0'``, ``'n/a'``) or that overflows the target type.  The digits are
+    matched first, as a cast alone ignores control characters around them.
     """
-    return blank_to_null(c).try_cast(type_)
+    s = strip_ws(c)
+    return F.when(s.rlike(INTEGER_TEXT), s.try_cast(type_))
+
+
+def parse_decimal(c: str | Column, type_: str = "double") -> Column:
+    """Strictly parse stripped text as a number of ``type_``.
+
+    Only digits with an optional sign and fraction count; forms that a cast
+    would also take, such as ``'NaN'``, ``'Infinity'``, ``'7.5f'`` or ``'1e3'``, give null.
+    """
+    s = strip_ws(c)
+    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(type_))
 
 
 def lenient_number(c: str | Column, type_: str) -> Column:
@@ -47,10 +58,9 @@ def lenient_number(c: str | Column, type_: str) -> Column:
     Integer targets accept a fractional form and truncate it (``'39.1'`` gives
     39), the way non-ANSI casts did; other targets use ``try_cast``.
     """
-    s = strip_ws(c)
     if type_ in ("int", "bigint", "long", "smallint", "tinyint"):
-        return F.coalesce(s.try_cast(type_), s.try_cast("double").try_cast(type_))
-    return s.try_cast(type_)
+        return F.coalesce(parse_int(c, type_), parse_decimal(c).try_cast(type_))
+    return parse_decimal(c, type_)
 
 
 def null_if_marker(c: str | Column, markers: tuple[str, ...] = ("\\N",)) -> Column:

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from tessella.functions.columns import unit_hash
 
 
+def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """Add a key for rows read from files that have none: file name and row number in the file."""
+    return df.select("*", F.concat_ws(":", "_metadata.file_name", "_metadata.row_index").alias(name))
+
+
 def bernoulli(df: DataFrame, fraction: float, seed: int, keys: Sequence[str]) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (rows need a unique key)."""
     return df.where(unit_hash(seed, *keys) < F.lit(fraction))

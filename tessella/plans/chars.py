@@ -83,7 +83,8 @@ def char_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def char_training_batches(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Chunks in a seeded shuffled order, in batches of 64; the last partial batch is dropped."""
-    pairs = char_training_pairs(spark, data_dir).select("paper_id", "chunk")
+    chunks = (F.length("text") / F.lit(CHUNK)).cast("int")
+    pairs = corpus(spark, data_dir).where(chunks > 0).select("paper_id", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"))
     return fixed_batches(pairs, BATCH, seed, ["paper_id", "chunk"])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessella.functions.columns import null_if_marker
+from tessella.functions.columns import null_if_marker, parse_decimal, parse_int
 from tessella.session import new_name, new_workspace, read_table
 from tessella.sources import warehouse
 
@@ -54,7 +54,7 @@ def type_fields(raw: DataFrame, schema: T.StructType) -> DataFrame:
         elif isinstance(t, T.BooleanType):
             v = F.when(v == "1", F.lit(True)).when(v == "0", F.lit(False))
         elif not isinstance(t, T.StringType):
-            v = v.try_cast(t)
+            v = parse_int(v, t.simpleString()) if isinstance(t, T.IntegralType) else parse_decimal(v, t.simpleString())
         cols.append(v.alias(f.name))
     return raw.select(*cols)
 
@@ -90,7 +90,7 @@ def film_ratings_load(spark: SparkSession, data_dir: str, database: str | None =
     staging = _stage(spark, data_dir, "title_ratings", db)
     table = f"{db}.title_ratings"
     warehouse.create_table(spark, table, RATING_SCHEMA, bucket_by=["averageRating"], buckets=5)
-    warehouse.insert_by_name(type_fields(spark.table(staging), RATING_SCHEMA), table)
+    warehouse.insert_by_name(type_fields(spark.table(staging), RATING_SCHEMA).hint("rebalance", "averageRating"), table)
     return spark.table(table).select(*RATING_SCHEMA.fieldNames())
 
 
@@ -100,7 +100,7 @@ def film_names_load(spark: SparkSession, data_dir: str, database: str | None = N
     staging = _stage(spark, data_dir, "name_basics", db)
     table = f"{db}.name_basics"
     warehouse.create_table(spark, table, NAME_SCHEMA, bucket_by=["birthYear"], buckets=10)
-    warehouse.insert_by_name(type_fields(spark.table(staging), NAME_SCHEMA), table)
+    warehouse.insert_by_name(type_fields(spark.table(staging), NAME_SCHEMA).hint("rebalance", "birthYear"), table)
     return spark.table(table).select(*NAME_SCHEMA.fieldNames())
 
 
@@ -112,7 +112,7 @@ def film_titles_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_born_after(names: DataFrame, year: int) -> DataFrame:
     """People whose text birth year, read as a number, is greater than ``year``."""
-    return (names.where(F.col("birthYear").try_cast("double") > F.lit(year))
+    return (names.where(parse_decimal("birthYear") > F.lit(year))
             .select("nconst", "primaryName", "birthYear"))
 
 

@@ -15,7 +15,9 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.functions.columns import parse_decimal
 from tessella.operators import models
+from tessella.operators.sampling import bernoulli, hash_split, with_row_key
 from tessella.plans.housing import describe_columns
 from tessella.session import new_workspace, read_table
 
@@ -34,7 +36,7 @@ def clean_penguins(raw: DataFrame) -> DataFrame:
     """Typed measurements (``NA`` to null, then filled) and recoded sex."""
     cols = [F.col("species"), F.col("island")]
     for m in MEASUREMENTS:
-        v = F.when(F.col(m) != "NA", F.col(m)).try_cast("double")
+        v = parse_decimal(m)
         cols.append(F.coalesce(v, F.lit(FILL_VALUES[m])).alias(m))
     cols.append(F.when(F.col("sex").isin(*UNKNOWN_SEX), F.lit(UNKNOWN_SEX_AS))
                 .otherwise(F.col("sex")).alias("sex"))
@@ -52,7 +54,7 @@ def penguin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     present = {c: F.when(F.col(c) != "NA", F.col(c)) for c in RAW_COLUMNS}
     counts = raw.agg(*[F.count_if(present[c].isNull()).alias(f"{c}__missing") for c in RAW_COLUMNS],
                      *[F.count_distinct(present[c]).alias(f"{c}__distinct") for c in RAW_COLUMNS])
-    stats = describe_columns(raw.select(*[present[m].try_cast("double").alias(m) for m in MEASUREMENTS]),
+    stats = describe_columns(raw.select(*[parse_decimal(m).alias(m) for m in MEASUREMENTS]),
                              MEASUREMENTS)
     base = counts.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"{c}__missing").alias("missing"),
@@ -71,10 +73,11 @@ def penguin_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                    seed: int = 12345) -> DataFrame:
     """Bernoulli sample of raw rows (repeated rows are drawn independently).
 
-    Rows have no key, so the draw is Spark's seeded per-partition sampler: the
-    same input files and seed give the same rows.
+    The draw hashes each row's place in its file, so that the same files and
+    seed give the same rows however Spark splits the files.
     """
-    return read_table(spark, data_dir, "penguins").sample(False, fraction, seed)
+    rows = with_row_key(read_table(spark, data_dir, "penguins"))
+    return bernoulli(rows, fraction, seed, ["row_key"]).drop("row_key")
 
 
 def penguin_species_model(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 4,
@@ -87,8 +90,8 @@ def penguin_species_model(spark: SparkSession, data_dir: str, seed: int = 42, fo
     model)``; the best candidate is refit on all training rows and scored by
     weighted precision on the test rows.
     """
-    rows = clean_penguins(read_table(spark, data_dir, "penguins"))
-    train, test = rows.randomSplit([0.8, 0.2], seed)
+    rows = hash_split(with_row_key(read_table(spark, data_dir, "penguins")), 0.8, seed, ["row_key"])
+    train, test = (clean_penguins(rows.where(F.col("split") == part)) for part in ("train", "test"))
     label = StringIndexer(inputCol="species", outputCol="label", stringOrderType="frequencyDesc",
                           handleInvalid="keep")
     sex = StringIndexer(inputCol="sex", outputCol="sex_idx", handleInvalid="keep")
@@ -98,15 +101,16 @@ def penguin_species_model(spark: SparkSession, data_dir: str, seed: int = 42, fo
     prepare = Pipeline(stages=[label, sex, measures, scaler, features]).fit(train)
     prepared = models.persist(prepare.transform(train).select("features", "label"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial")
-    grid = ParamGridBuilder().addGrid(lr.regParam, [1.0, 0.1, 0.01]).build()
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0]).build()  # of equals, the first is refitted
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="f1")
     cv = models.grid_search(Pipeline(stages=[lr]), grid, evaluator, prepared, folds, seed, parallelism)
     frame = models.grid_frame(spark, cv, [("reg_param", lr.regParam, "double")], "cv_f1",
-                              larger_is_better=True, tie_key="reg_param")
+                              larger_is_better=True)
     best = PipelineModel(stages=[*prepare.stages, *cv.bestModel.stages])
     pred = best.transform(test)
     precision = MulticlassClassificationEvaluator(
         labelCol="label", metricName="weightedPrecision").evaluate(pred)
+    prepared.unpersist()
     metrics = spark.createDataFrame([(float(precision),)], "weighted_precision double")
     return frame, metrics, best
 

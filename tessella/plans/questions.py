@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.columns import unit_hash
-from tessella.session import new_name, new_workspace, read_table
+from tessella.session import materialize, new_name, new_workspace, read_table
 from tessella.sources import warehouse
 
 REQUIRED_FIELDS = ["question", "subject", "use", "correct", "responseA", "responseB",
@@ -29,14 +29,21 @@ def append_validated(submissions: DataFrame, bank: str, rejects: str,
                      required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Append complete submissions to ``bank``; write the others to ``rejects``.
 
+    Submissions whose id is in the bank already are not appended again, so a
+    repeated call adds nothing.
+
     Returns the appended rows, read back from the bank so that the result is
     what the next reader sees.
     """
     spark = submissions.sparkSession
     checked = submissions.withColumn("missing_fields", missing_fields(submissions, required))
     valid = checked.where(F.size("missing_fields") == 0).drop("missing_fields")
-    warehouse.insert_by_name(valid.select(*BANK_COLUMNS), bank)
-    checked.where(F.size("missing_fields") > 0).write.format("parquet").mode("append").saveAsTable(rejects)
+    new = materialize(valid.join(spark.table(bank).select("question_id"), "question_id", "left_anti").select(*BANK_COLUMNS))
+    warehouse.insert_by_name(new, bank)
+    refused = checked.where(F.size("missing_fields") > 0)
+    if spark.catalog.tableExists(rejects):
+        refused = materialize(refused.join(spark.table(rejects).select("question_id"), "question_id", "left_anti"))
+    refused.write.format("parquet").mode("append").saveAsTable(rejects)
     spark.catalog.refreshTable(bank)
     return spark.table(bank).join(valid.select("question_id"), "question_id", "left_semi")
 

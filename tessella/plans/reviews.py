@@ -15,10 +15,12 @@ empty strings are values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessella.functions.columns import DECIMAL_TEXT, blank_to_null, keyword, unit_hash
+from tessella.functions.columns import DECIMAL_TEXT, INTEGER_TEXT, blank_to_null, keyword, unit_hash
 from tessella.operators import facets
 from tessella.session import materialize, new_name, new_workspace, read_table
 from tessella.sources import warehouse
@@ -45,7 +47,7 @@ def type_reviews(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     values, failures = {}, []
     for name, type_ in NUMERIC_FIELDS.items():
         s = F.col(f"_s_{name}")
-        v = F.when(s.rlike(DECIMAL_TEXT), s.try_cast(type_)) if type_ == "double" else s.try_cast(type_)
+        v = F.when(s.rlike(DECIMAL_TEXT if type_ == "double" else INTEGER_TEXT), s.try_cast(type_))
         values[name] = v
         failures.append(F.when(s.isNotNull() & v.isNull(), F.lit(name)))
     typed = [F.col("review_id").cast("bigint").alias("review_id")]
@@ -251,6 +253,39 @@ def age_quantiles_approx(reviews: DataFrame, accuracy: int = 10000) -> DataFrame
             .select(*[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])]))
 
 
+def all_facets(index: DataFrame) -> DataFrame:
+    """Every facet of a typed review frame in one long table: facet, keys, measure and value."""
+    high, low = F.col("rating") >= 5, F.col("rating") <= 1
+    levels = ["class_name", "department_name", "division_name"]
+    found = {
+        "review_facet_cardinality": (facet_cardinality(index), []),
+        "review_rating_value_count": (rating_value_count(index), []),
+        "review_missing_keyword_text": (missing_keyword_text(index), []),
+        "review_departments_by_division": (departments_by_division(index), ["division_name", "department_name"]),
+        "review_classes_by_department": (classes_by_department(index), ["department_name", "class_name"]),
+        "review_age_histogram": (age_histogram(index), ["age_bucket"]),
+        "review_rating_stats": (rating_stats(index), []),
+        "review_class_rating_metrics": (class_rating_metrics(index), ["class_name"]),
+        "review_top_classes_by_age": (top_classes_by_age(index), ["age_bucket", "class_name"]),
+        "review_top_titles_high": (top_titles(index, high), ["title"]),
+        "review_top_titles_low": (top_titles(index, low), ["title"]),
+        "review_drilldown_high": (drilldown_by_class(index, high), levels),
+        "review_drilldown_low": (drilldown_by_class(index, low), levels),
+    }
+    parts = []
+    for facet, (rows, keys) in found.items():
+        texts = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")] * (3 - len(keys))
+        measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                             for m in rows.columns if m not in keys])
+        parts.append(rows.select(F.lit(facet).alias("facet"), *[t.alias(f"key_{n}") for n, t in enumerate(texts, 1)], F.inline(measures)))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def review_facets_over_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All facets, answered from the typed review table that is loaded once."""
+    return all_facets(review_index_load(spark, data_dir))
+
+
 # The registered jobs: each reads the raw records, types and de-duplicates them
 # (filters that the facet applies go before the de-duplicating shuffle), then
 # runs the facet.

@@ -2,7 +2,7 @@
 
 A log is a sequence of blocks: a date line (``Mon Jun  2 05:10:25 UTC 2025``)
 followed by ``item:count`` lines.  Every item line takes the time of the latest
-date line above it in the same file.
+date line above it in the same file; lines with an impossible date are skipped.
 
 Carrying that time forward is a per-file running "last value".  A window over a
 whole file would put a large file in one task, so the carry runs in two levels:
@@ -31,15 +31,15 @@ def _date_line_ts(line: F.Column) -> F.Column:
         return F.regexp_extract(line, DATE_LINE, i)
 
     month = F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])[part(1)]
-    return F.make_timestamp(part(6).cast("int"), month, part(2).cast("int"), part(3).cast("int"),
-                            part(4).cast("int"), part(5).cast("decimal(16,6)"), F.lit("UTC"))
+    return F.try_make_timestamp(part(6).cast("int"), month, part(2).cast("int"), part(3).cast("int"),
+                                part(4).cast("int"), part(5).cast("decimal(16,6)"), F.lit("UTC"))
 
 
 def parse_stock_log(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     """One row per ``item:count`` line: file, line number, time, item and quantity."""
     is_date = F.col("line").rlike(DATE_LINE)
     marked = lines.select(
-        "file_name", "line_no", "line",
+        "file_name", "line_no", "line", is_date.alias("is_date"),
         F.when(is_date, _date_line_ts(F.col("line"))).alias("date_ts"),
         ((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("bigint").alias("chunk"))
 
@@ -54,7 +54,7 @@ def parse_stock_log(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
         Window.unboundedPreceding, 0)
     items = (marked
              .withColumn("local_ts", F.last("date_ts", ignorenulls=True).over(within))
-             .where(F.col("date_ts").isNull() & F.col("line").contains(":"))
+             .where(~F.col("is_date") & F.col("line").contains(":"))
              .join(carry, ["file_name", "chunk"], "left"))
     after_colon = F.regexp_extract("line", r"^[^:]*:(.*)$", 1)
     return items.select("file_name", "line_no", F.coalesce("local_ts", "carry_ts").alias("ts"),

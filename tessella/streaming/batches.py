@@ -2,9 +2,10 @@
 
 ``foreachBatch`` may run a micro-batch again after a failure.  A
 :class:`CommittedBatches` table makes that harmless without deleting anything:
-each run of a batch writes into a fresh attempt folder, then records a commit
-marker naming it.  A batch whose marker exists is skipped, and readers only
-read committed attempts, so a half-written attempt is never seen.
+each run of a batch writes into a fresh attempt folder, then adds a commit
+marker naming it to the batch's own commit folder.  A batch with a marker is
+skipped, and readers only read committed attempts, so whatever a job that died
+left half-written, data or marker, is never seen and never in the way.
 """
 
 from __future__ import annotations
@@ -15,60 +16,68 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_MARKER = "attempt string, path string"
+
 
 class CommittedBatches:
-    """A folder of per-batch outputs with a commit log."""
+    """A folder of per-batch outputs with a commit marker for each batch."""
 
     def __init__(self, root: str) -> None:
         self.root = root.rstrip("/")
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/batch_id={batch_id}"
-
-    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+    def path_of(self, spark: SparkSession, batch_id: int) -> str | None:
+        """Folder of a committed batch, or None; reads that batch's marker alone."""
         try:
-            spark.read.parquet(self._marker(batch_id)).limit(1).collect()
-            return True
+            marker = (spark.read.schema(_MARKER).parquet(f"{self.root}/_commits/batch_id={batch_id}")
+                      .agg(F.min("path")).first())
         except AnalysisException:
-            return False
+            return None
+        return marker[0]
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.path_of(spark, batch_id) is not None
 
-    def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet", **options: str) -> bool:
+    def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet", partition_by: list[str] | None = None,
+              **options: str) -> bool:
         """Write one batch's rows once; returns False when the batch was already committed."""
         spark = df.sparkSession
         if self.is_committed(spark, batch_id):
             return False
-        attempt = f"{self.root}/data/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.format(fmt).options(**options).save(attempt)
-        (spark.createDataFrame([(attempt,)], "path string")
-         .write.mode("errorifexists").parquet(self._marker(batch_id)))
+        attempt = uuid.uuid4().hex
+        path = f"{self.root}/data/batch_id={batch_id}/attempt={attempt}"
+        df.write.format(fmt).partitionBy(*partition_by or []).options(**options).save(path)
+        (spark.createDataFrame([(attempt, path)], _MARKER).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_commits/batch_id={batch_id}"))
         return True
 
-    def committed(self, spark: SparkSession) -> list[tuple[int, str]]:
-        """(batch id, attempt path) of every committed batch, in batch order.
-
-        This is the commit log, one small row per micro-batch.
-        """
+    def _log(self, spark: SparkSession) -> DataFrame | None:
+        """One row per committed batch: the batch id with its attempt and path."""
         try:
-            log = spark.read.parquet(f"{self.root}/_commits")
+            log = spark.read.schema(f"{_MARKER}, batch_id bigint").parquet(f"{self.root}/_commits")
         except AnalysisException:
-            return []
-        return [(r.batch_id, r.path) for r in log.orderBy("batch_id").collect()]
+            return None
+        return log.groupBy("batch_id").agg(F.min_by("attempt", "path").alias("attempt"), F.min("path").alias("path"))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All committed rows, with their ``batch_id``, in one scan of the committed attempts."""
-        paths = [p for _, p in self.committed(spark)]
-        if not paths:
+        """All committed rows, with their ``batch_id``: the stored rows joined with the commit markers."""
+        log = self._log(spark)
+        if log is None:
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-        rows = spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
-        cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-        return rows.select(*cols, F.col("batch_id").cast("bigint").alias("batch_id"))
-
-    def latest_path(self, spark: SparkSession, before: int | None = None) -> str | None:
-        """Folder of the newest committed batch (below ``before`` when given), or None."""
-        done = [(b, p) for b, p in self.committed(spark) if before is None or b < before]
-        return done[-1][1] if done else None
-
-    def latest(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame | None:
-        """Rows of the newest committed batch (below ``before`` when given), or None."""
-        path = self.latest_path(spark, before)
+        rows = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(f"{self.root}/data")
+        columns = [c for c in rows.columns if c != "attempt"]
+        return rows.join(log.drop("path"), ["batch_id", "attempt"], "left_semi").select(*columns)
+
+    def latest_path(self, spark: SparkSession) -> str | None:
+        """Folder of the newest committed batch, or None."""
+        log = self._log(spark)
+        return None if log is None else log.agg(F.max_by("path", "batch_id")).first()[0]
+
+    def version(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame | None:
+        """Rows of one committed batch, or None."""
+        path = self.path_of(spark, batch_id)
+        return None if path is None else spark.read.schema(schema).parquet(path)
+
+    def latest(self, spark: SparkSession, schema: str) -> DataFrame | None:
+        """Rows of the newest committed batch, or None."""
+        path = self.latest_path(spark)
         return None if path is None else spark.read.schema(schema).parquet(path)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.plans.weather import FLAT_COLUMNS, SNAPSHOT_SCHEMA, latest_snapshots, snapshot_date
-from tessella.session import new_workspace, stream_path
+from tessella.plans.weather import FLAT_COLUMNS, SNAPSHOT_SCHEMA, flat_readings, latest_snapshots
+from tessella.session import materialize, new_workspace, stream_path
 from tessella.streaming.batches import CommittedBatches
 
 FLAT_SCHEMA = "temperature double, city string, city_id bigint, pression int, date string"
@@ -25,33 +25,32 @@ def read_snapshot_stream(spark: SparkSession, path: str, files_per_batch: int |
     return reader.parquet(path)
 
 
-def flat_stream(snapshots: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Flat readings, each (file, city) once.
+def weather_snapshot_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                   files_per_batch: int | None = None) -> DataFrame:
+    """Stream snapshot files into the flat reading table; returns the table's contents.
 
-    Repeats of a reading carry the same snapshot time, so de-duplication state
-    keyed by it can be dropped once the watermark (snapshot time minus
-    ``lateness``) has passed: state stays bounded by the readings of that span.
+    However late a snapshot arrives, each (file, city) is stored once: a batch
+    leaves out readings that earlier batches stored, which it looks up only in
+    the days that it holds itself.
     """
-    date = snapshot_date(F.col("file_name"))
-    timed = snapshots.select(
-        F.col("main.temp").alias("temperature"), F.col("name").alias("city"), "city_id",
-        F.col("main.pressure").alias("pression"), date.alias("date"), "file_name",
-        F.to_timestamp(date, "yyyy-MM-dd HH:mm").alias("snapshot_time"))
-    return (timed.withWatermark("snapshot_time", lateness)
-            .dropDuplicates(["city_id", "file_name", "snapshot_time"])
-            .select(*FLAT_COLUMNS))
+    out = out_dir or new_workspace(spark, "weather_ingest")
+    table = CommittedBatches(f"{out}/readings")
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if table.is_committed(session, batch_id):
+            return
+        readings = materialize(flat_readings(batch).withColumn("day", F.concat(F.lit("d"), F.substring("date", 1, 10))))
+        days = [r.day for r in readings.select("day").distinct().collect()]
+        stored = table.read(session, f"{FLAT_SCHEMA}, day string").where(F.col("day").isin(days))
+        table.write(readings.join(stored.select("city_id", "date"), ["city_id", "date"], "left_anti")
+                    .select(*FLAT_COLUMNS, "day"), batch_id, partition_by=["day"])
 
-def weather_snapshot_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                   files_per_batch: int | None = None) -> DataFrame:
-    """Stream snapshot files into the flat reading table; returns the table's contents."""
-    out = out_dir or new_workspace(spark, "weather_ingest")
-    stream = flat_stream(read_snapshot_stream(spark, stream_path(data_dir, "weather_snapshots"), files_per_batch))
-    q = (stream.writeStream.format("parquet").option("path", f"{out}/readings")
-         .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
+    stream = read_snapshot_stream(spark, stream_path(data_dir, "weather_snapshots"), files_per_batch)
+    q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.schema(FLAT_SCHEMA).parquet(f"{out}/readings")
+    return table.read(spark, f"{FLAT_SCHEMA}, day string").select(*FLAT_COLUMNS)
 
 
 def weather_latest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -69,11 +68,8 @@ def weather_latest_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if versions.is_committed(batch.sparkSession, batch_id):
             return
-        readings = (batch.dropDuplicates(["file_name", "city_id"])
-                    .select(F.col("main.temp").alias("temperature"), F.col("name").alias("city"), "city_id",
-                            F.col("main.pressure").alias("pression"),
-                            snapshot_date(F.col("file_name")).alias("date")))
-        previous = versions.latest(batch.sparkSession, FLAT_SCHEMA, before=batch_id)
+        readings = flat_readings(batch)
+        previous = versions.version(batch.sparkSession, FLAT_SCHEMA, batch_id - 1)
         merged = readings if previous is None else previous.unionByName(readings)
         merged = merged.dropDuplicates(["city_id", "date"])
         versions.write(latest_snapshots(merged, n), batch_id)

@@ -111,21 +111,6 @@ def topic_window_word_counts(spark: SparkSession, data_dir: str, out_dir: str |
     return partials.groupBy("window_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def tumbling_counts(stream: DataFrame, ts: str, key: str, width: str = WINDOW,
-                    delay: str = "10 minutes") -> DataFrame:
-    """Rows per (event-time window, key) with closed windows and bounded state.
-
-    Windows close once the watermark (the latest event time seen minus
-    ``delay``) passes their end; in append mode each window is emitted once,
-    final, and its state is dropped.  Rows arriving behind the watermark are
-    ignored, unlike :func:`topic_window_word_counts`, which keeps no state and
-    counts every late row.
-    """
-    return (stream.withWatermark(ts, delay)
-            .groupBy(F.window(ts, width).alias("w"), key).agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("w.start").alias("window_start"), key, "count"))
-
-
 def reading_messages(flat: DataFrame) -> DataFrame:
     """Keyless messages whose value is the reading as a UTF-8 JSON object.
 

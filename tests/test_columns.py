@@ -20,12 +20,12 @@ def test_text_helpers(spark):
 
 
 def test_number_readers(spark):
-    df = spark.createDataFrame([(" 39.1",), ("7",), ("x",), (None,), ("1e3",)], "s string")
+    df = spark.createDataFrame([(" 39.1",), ("7",), ("x",), (None,), ("1e3",), ("NaN",), ("7.5f",), ("5\x01",)], "s string")
     rows = df.select(C.lenient_number("s", "int").alias("i"), C.lenient_number("s", "double").alias("d"),
                      C.parse_int("s").alias("p")).collect()
-    assert [r.i for r in rows] == [39, 7, None, None, 1000]
-    assert [r.d for r in rows] == [39.1, 7.0, None, None, 1000.0]
-    assert [r.p for r in rows] == [None, 7, None, None, None]
+    assert [r.i for r in rows] == [39, 7, None, None, None, None, None, None]
+    assert [r.d for r in rows] == [39.1, 7.0, None, None, None, None, None, None]
+    assert [r.p for r in rows] == [None, 7, None, None, None, None, None, None]
 
 
 def test_markers_paths_argmax_threshold(spark):

@@ -109,18 +109,25 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     assert [tuple(r) for r in table.latest(spark, "word string, count bigint").collect()] == [("b", 2)]
 
 
-def test_tumbling_counts_emit_closed_windows(spark, sf001, tmp_path):
-    stream = T.message_words(T.decode_messages(T.read_stored_topic(
-        spark, f"{sf001}/topic_messages.parque[t]")), "timestamp")
-    q = (T.tumbling_counts(stream, "timestamp", "word", delay="0 seconds").writeStream
-         .outputMode("append").format("memory").queryName("closed_windows")
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.sql("SELECT * FROM closed_windows")
-    batch = T.message_words(T.decode_messages(spark.read.parquet(f"{sf001}/topic_messages.parquet")), "timestamp")
-    last = batch.agg(F.max("timestamp")).first()[0]
-    want = (batch.groupBy(F.window("timestamp", "30 seconds").alias("w"), "word").count()
-            .where(F.col("w.end") <= F.lit(last))
-            .select(F.col("w.start").alias("window_start"), "word", "count"))
-    assert got.count() > 0
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+def test_readings_days_late_are_kept_once(spark, tmp_path):
+    # Made-up readings: three files, newest first, one of them with a name that is no time.
+    incoming, out = tmp_path / "in" / "weather_snapshots.parquet", str(tmp_path / "out")
+    names = ["2025-06-10 08:00.json", "2025-06-09 08:00.json", "2025-06-05 08:00.json", "notes.json"]
+    for k, chosen in enumerate(([0], [1, 0], [2, 3, 1])):
+        rows = [(names[i], c, f"city {c}", None, (280.0 + c, None, None, 1000, None), None) for i in chosen for c in (1, 2)]
+        spark.createDataFrame(rows, W.SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(str(incoming))
+        if k:
+            got = S.weather_snapshot_stream_ingest(spark, str(tmp_path / "in"), out, files_per_batch=1)
+    want = W.flat_readings(W.read_snapshots(spark, str(tmp_path / "in")))
+    assert got.count() == want.count() == 8
+    assert got.exceptAll(want).count() == 0
+
+
+def test_half_written_marker_does_not_block_a_replay(spark, tmp_path):
+    from tessella.streaming.batches import CommittedBatches
+
+    table = CommittedBatches(str(tmp_path / "t"))
+    (tmp_path / "t" / "_commits" / "batch_id=0" / "_temporary").mkdir(parents=True)
+    rows = spark.createDataFrame([("a", 1)], "word string, count bigint")
+    assert table.write(rows, 0) is True and table.write(rows, 0) is False
+    assert [tuple(r) for r in table.read(spark, "word string, count bigint").collect()] == [("a", 1, 0)]
