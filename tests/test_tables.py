@@ -48,12 +48,12 @@ def test_sample_titles_are_distinct_papers(spark, sf001):
 def test_housing_line_edge_cases(spark):
     # Invented lines: a wide first value with no leading space, a short line, a blank line,
     # a trailing tab and a non-number.
-    good = "18.4982   0.00  18.100  0  0.6680  4.1380 100.00  1.1370  24  666.0  20.20 396.90  37.97  13.80"
+    good = "12.3456   0.00  17.500  0  0.6123  5.4321  88.80  2.2345   8  555.0  19.10 333.33  15.55  21.10"
     lines = spark.createDataFrame(
         [(" " + good,), (good,), (good + "\t",), (" 1 2 3",), ("",), (None,),
-         (good.replace("13.80", "x"),)], "line string")
+         (good.replace("21.10", "x"),)], "line string")
     parsed = H.parse_housing(lines).collect()
-    assert len(parsed) == 3 and all(r.CRIM == 18.4982 and r.MEDV == 13.8 for r in parsed)
+    assert len(parsed) == 3 and all(r.CRIM == 12.3456 and r.MEDV == 21.1 for r in parsed)
     assert H.rejected_lines(lines).count() == 4
 
 
@@ -72,7 +72,7 @@ def test_penguin_classifier_quality(spark, sf001):
     assert len(rows) == 3 and sum(r.best for r in rows) == 1
     best = [r for r in rows if r.best][0]
     assert best.cv_f1 == max(r.cv_f1 for r in rows) and best.cv_f1 >= 0.8
-    assert 0 <= metrics.first().weighted_precision <= 1
+    assert metrics.first().weighted_precision >= 0.8
 
 
 def test_housing_regression_quality(spark, sf001):
@@ -84,3 +84,36 @@ def test_housing_regression_quality(spark, sf001):
     assert best.cv_rmse == min(r.cv_rmse for r in rows) and best.cv_rmse < sd[0][0]
     m = metrics.first()
     assert m.rmse == pytest.approx(math.sqrt(m.mse))
+
+
+def test_tied_grid_points_flag_the_refitted_one(spark):
+    # Made-up labels that every regularisation separates perfectly, so that all scores are equal.
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.linalg import Vectors
+
+    from tessella.operators import models
+
+    rows = spark.createDataFrame([(Vectors.dense([10.0 * (i % 2) - 5]), float(i % 2)) for i in range(40)], ["features", "label"])
+    lr = LogisticRegression()
+    grid = [{lr.regParam: v} for v in (0.01, 0.1)]
+    cv = models.grid_search(Pipeline(stages=[lr]), grid, MulticlassClassificationEvaluator(), rows, 2)
+    best = [r.reg for r in models.grid_frame(spark, cv, [("reg", lr.regParam, "double")], "f1", True).collect() if r.best]
+    assert best == [0.01] == [cv.bestModel.stages[0].getRegParam()]
+
+
+def test_repeated_appends_add_nothing(spark, sf001, tmp_path):
+    from tessella.plans import questions
+
+    first = questions.question_bank_append(spark, sf001, "repeated_bank").count()
+    assert questions.question_bank_append(spark, sf001, "repeated_bank").count() == first
+    assert spark.table("repeated_bank.question_bank").count() == first
+
+
+def test_impossible_dates_are_skipped(spark):
+    from tessella.plans.stock import parse_stock_log
+
+    lines = ["Mon Jun  2 05:10:25 UTC 2025", "nut:4", "Mon Jun 31 05:10:25 UTC 2025", "bolt:5\x01"]
+    rows = parse_stock_log(spark.createDataFrame([("f", i, t) for i, t in enumerate(lines, 1)], "file_name string, line_no int, line string"))
+    assert [(r["item"], r.quantity, str(r.ts)[:10]) for r in rows.orderBy("line_no").collect()] == [("nut", 4, "2025-06-02"), ("bolt", None, "2025-06-02")]
