@@ -39,6 +39,11 @@ NAME_SCHEMA = T.StructType([
     T.StructField("knownForTitles", T.ArrayType(T.StringType()))])
 
 
+EPISODE_SCHEMA = T.StructType([
+    T.StructField("tconst", T.StringType()), T.StructField("parentTconst", T.StringType()),
+    T.StructField("seasonNumber", T.IntegerType()), T.StructField("episodeNumber", T.IntegerType())])
+
+
 def type_fields(raw: DataFrame, schema: T.StructType) -> DataFrame:
     """Apply a declared schema to text fields.
 
@@ -104,6 +109,45 @@ def film_names_load(spark: SparkSession, data_dir: str, database: str | None = N
     return spark.table(table).select(*NAME_SCHEMA.fieldNames())
 
 
+def film_lines_of(spark: SparkSession, data_dir: str, file_name: str, fields: list[str]) -> DataFrame:
+    """Tab-separated lines of one catalogue file as text fields; missing fields are null, further ones ignored."""
+    parts = F.split("line", "\t", -1)
+    return (read_table(spark, data_dir, "film_lines").where(F.col("file_name") == file_name)
+            .select(*[F.get(parts, i).alias(name) for i, name in enumerate(fields)]))
+
+
+def film_episodes_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load series episodes into a table partitioned by season; a null season is its own partition.
+
+    The number of episodes per season goes to the table ``season_counts`` beside it.
+    """
+    db = _database(spark, database)
+    staging, table = f"{db}.title_episode_staging", f"{db}.title_episode"
+    raw = film_lines_of(spark, data_dir, "title.episode.tsv", EPISODE_SCHEMA.fieldNames())
+    warehouse.create_table(spark, staging, warehouse.all_string_schema(raw.schema))
+    warehouse.insert_by_name(raw, staging)
+    warehouse.create_table(spark, table, EPISODE_SCHEMA, partition_by=["seasonNumber"])
+    plain = {c: F.when(F.col(c).rlike(r"^[0-9]+\z"), F.col(c)) for c in ("seasonNumber", "episodeNumber")}
+    typed = type_fields(spark.table(staging).withColumns(plain), EPISODE_SCHEMA)
+    warehouse.insert_by_name(typed.hint("rebalance", "seasonNumber"), table)
+    episodes = spark.table(table).select(*EPISODE_SCHEMA.fieldNames())
+    episodes.groupBy("seasonNumber").agg(F.count(F.lit(1)).alias("episodes")).write.format("parquet").saveAsTable(f"{db}.season_counts")
+    return episodes
+
+
+def film_series_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes, rated episodes, mean rating and votes of every season of every series."""
+    titles = type_fields(read_table(spark, data_dir, "title_basics"), TITLE_SCHEMA).select(
+        F.col("tconst").alias("parentTconst"), F.col("primaryTitle").alias("series_title"))
+    ratings = type_fields(read_table(spark, data_dir, "title_ratings"), RATING_SCHEMA)
+    seasons = (film_episodes_load(spark, data_dir).join(ratings, "tconst", "left").groupBy("parentTconst", "seasonNumber")
+               .agg(F.count(F.lit(1)).alias("episodes"), F.count("averageRating").alias("rated_episodes"),
+                    F.avg("averageRating").alias("rating_avg"),
+                    F.coalesce(F.sum(F.col("numVotes").cast("bigint")), F.lit(0)).alias("votes")))
+    return seasons.join(titles, "parentTconst", "left").select(
+        "parentTconst", "seasonNumber", "series_title", "episodes", "rated_episodes", "rating_avg", "votes")
+
+
 def film_titles_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per type, read back from the partitioned title table."""
     titles = film_titles_load(spark, data_dir)
@@ -210,3 +254,19 @@ SELECT tconst, primaryTitle, titleType, startYear, averageRating, numVotes
 FROM r JOIN t USING (tconst) WHERE numVotes >= 10
 ORDER BY averageRating DESC, numVotes DESC, tconst LIMIT 10
 """
+
+FILM_EPISODES_LOAD_SQL = r"""
+WITH f AS (SELECT string_split(line, chr(9)) AS p FROM film_lines WHERE file_name = 'title.episode.tsv')
+SELECT nullif(p[1], '\N') AS tconst, nullif(p[2], '\N') AS parentTconst,
+  CASE WHEN regexp_full_match(p[3], '[0-9]+') THEN TRY_CAST(p[3] AS INTEGER) END AS seasonNumber,
+  CASE WHEN regexp_full_match(p[4], '[0-9]+') THEN TRY_CAST(p[4] AS INTEGER) END AS episodeNumber FROM f
+"""
+
+FILM_SERIES_SEASONS_SQL = "WITH e AS (" + FILM_EPISODES_LOAD_SQL + r"""),
+r AS (SELECT tconst, CAST(TRY_CAST(nullif(averageRating, '\N') AS FLOAT) AS DOUBLE) AS rating,
+             TRY_CAST(nullif(numVotes, '\N') AS INTEGER) AS votes FROM title_ratings),
+s AS (SELECT parentTconst, seasonNumber, count(*) AS episodes, count(rating) AS rated_episodes, avg(rating) AS rating_avg,
+             CAST(coalesce(sum(votes), 0) AS BIGINT) AS votes FROM e LEFT JOIN r USING (tconst) GROUP BY 1, 2)
+SELECT s.parentTconst, seasonNumber, nullif(t.primaryTitle, '\N') AS series_title, episodes, rated_episodes, rating_avg, votes
+FROM s LEFT JOIN title_basics t ON t.tconst = s.parentTconst
+"""
