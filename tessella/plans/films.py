@@ -109,7 +109,7 @@ def film_names_load(spark: SparkSession, data_dir: str, database: str | None = N
     return spark.table(table).select(*NAME_SCHEMA.fieldNames())
 
 
-def film_lines_of(spark: SparkSession, data_dir: str, file_name: str, fields: list[str]) -> DataFrame:
+def catalogue_lines(spark: SparkSession, data_dir: str, file_name: str, fields: list[str]) -> DataFrame:
     """Tab-separated lines of one catalogue file as text fields; missing fields are null, further ones ignored."""
     parts = F.split("line", "\t", -1)
     return (read_table(spark, data_dir, "film_lines").where(F.col("file_name") == file_name)
@@ -123,7 +123,7 @@ def film_episodes_load(spark: SparkSession, data_dir: str, database: str | None
     """
     db = _database(spark, database)
     staging, table = f"{db}.title_episode_staging", f"{db}.title_episode"
-    raw = film_lines_of(spark, data_dir, "title.episode.tsv", EPISODE_SCHEMA.fieldNames())
+    raw = catalogue_lines(spark, data_dir, "title.episode.tsv", EPISODE_SCHEMA.fieldNames())
     warehouse.create_table(spark, staging, warehouse.all_string_schema(raw.schema))
     warehouse.insert_by_name(raw, staging)
     warehouse.create_table(spark, table, EPISODE_SCHEMA, partition_by=["seasonNumber"])
