@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tessella.llm.batches import column_function, stored
 from tessella.session import read_table
 
-_MEMBERS = 20_000  # vectors compared in one group at most, about
+_MEMBERS = 20_000  # vectors, and queries, compared in one group at most, about
 
 
 def centroids(points: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -131,10 +131,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
         return pa.array(rows, pa.list_(pa.struct([("first", pa.int32()), ("part", pa.int32()), ("seconds", pa.list_(pa.int32()))])))
 
     walk = column_function(lambda: visits, "array<struct<first:int,part:int,seconds:array<int>>>")
-    asked = usable(queries).where(F.size("vector") == width).select(F.col("id").alias("query_id"), "vector", F.inline(walk("vector")))
+    usable_queries = usable(queries).where(F.size("vector") == width)
+    blocks = usable_queries.count() // _MEMBERS + 1  # each block of queries meets its own copy of the members
+    asked = usable_queries.select(F.col("id").alias("query_id"), "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.inline(walk("vector")))
     parts = F.element_at(F.array(*map(F.lit, groups)), F.col("first") + 1)
-    members = index.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-    found = asked.groupBy("first", "part").cogroup(members.groupBy("first", "part")).applyInArrow(lambda q, m: _best(q, m, k), result)
+    members = index.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    found = asked.groupBy("first", "part", "block").cogroup(members.groupBy("first", "part", "block")).applyInArrow(lambda q, m: _best(q, m, k), result)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
