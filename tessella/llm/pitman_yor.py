@@ -8,8 +8,8 @@ one by one, given all other tables.  Scores average the predictive probabilities
 
 The corpus is handled in blocks of documents.  A block sends each distinct pair of
 context and word once, with its count, to the word's bucket; buckets sample the seating and answer with probabilities.
-So a pair that makes up a third of the corpus costs as much as any other, and only
-totals per restaurant, of which there are at most ``1 / share`` and two, pass through the driver.
+So a pair that makes up a third of the corpus costs as much as any other.  The number of contexts
+grows with the square root of the corpus; only totals per context pass through the driver.
 """
 
 from collections.abc import Iterator
@@ -45,8 +45,8 @@ class _Numbers(dict):
         return number
 
 
-def _token_blocks(docs: DataFrame, share: float) -> DataFrame:
-    """Blocks of numbered tokens, with the words' hashes in ascending order and the counts of locally frequent words."""
+def _token_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of numbered tokens, with the words' hashes in ascending order and the number of training tokens."""
     id_kind = docs.schema["doc_id"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,14 +61,10 @@ def _token_blocks(docs: DataFrame, share: float) -> DataFrame:
             place[order] = np.arange(len(order))
             lengths = np.array([len(t) for t in tokens], np.int64)
             flat, hashes = place[np.concatenate(tokens)], hashes[order]
-            counts = np.bincount(flat[np.repeat(training, lengths)], minlength=len(hashes))
-            often = np.flatnonzero(counts > counts.sum() * share / 4)
-            frequent = [{"word": int(w), "count": int(n)} for w, n in zip(hashes[often].view(np.int64), counts[often])]
             return pa.RecordBatch.from_arrays(
                 [pa.array([first + made]), pa.ListArray.from_arrays([0, len(ids)], pa.concat_arrays(ids)), pa.array([training]), pa.array([_packed(lengths)]),
-                 pa.array([_packed(flat)]), pa.array([_packed(hashes)]), pa.array([int(counts.sum())]),
-                 pa.array([frequent], pa.list_(pa.struct([("word", pa.int64()), ("count", pa.int64())])))],
-                ["block", "doc_ids", "training", "lengths", "tokens", "words", "n", "frequent"])
+                 pa.array([_packed(flat)]), pa.array([_packed(hashes)]), pa.array([int(lengths[training].sum())])],
+                ["block", "doc_ids", "training", "lengths", "tokens", "words", "n"])
 
         for batch in batches:
             texts = batch.column(2)
@@ -87,7 +83,26 @@ def _token_blocks(docs: DataFrame, share: float) -> DataFrame:
             yield finish()
 
     return docs.mapInArrow(blocks, f"block bigint, doc_ids array<{id_kind}>, training array<boolean>, lengths binary, tokens binary, "
-                                   "words binary, n bigint, frequent array<struct<word:bigint,count:bigint>>")
+                                   "words binary, n bigint")
+
+
+def _frequent_words(blocks: DataFrame, least: float, tokens: int) -> np.ndarray:
+    """Sorted hashes of the words with more than ``least`` of all training tokens; fewer than ``tokens / least``.
+
+    A block leaves out words that are four times rarer in it than that.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                lengths = _unpacked(row["lengths"], "i8")
+                counts = np.bincount(_unpacked(row["tokens"], "i4")[np.repeat(row["training"], lengths)])
+                often = np.flatnonzero(counts * 4.0 > counts.sum() * (least / tokens))
+                yield pa.RecordBatch.from_arrays([pa.array(_unpacked(row["words"], "i8")[often]), pa.array(counts[often])], ["word", "n"])
+
+    counts = blocks.select("training", "lengths", "tokens", "words").mapInArrow(count, "word bigint, n bigint")
+    often = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > least).select("word").toArrow()
+    return np.sort(often["word"].to_numpy().view(np.uint64))
 
 
 def _pairs(tokens: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,20 +145,20 @@ def _discount(once: float, twice: float) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", share: float = 0.001,
+def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", rarity: float = 2.0,
                 sweeps: int = 4, samples: int = 3, strength: float = 1.0, parent_strength: float = 1.0) -> DataFrame:
     """Per document: ``doc_id``, ``training``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Tokens are the lower-cased words of a text and its end.  The model learns from rows where
-    ``training`` holds (null: not).  Words that make up about ``share`` of its tokens have a context restaurant.
+    ``training`` holds (null: not).  Words that occur there more often than ``rarity`` times the square root
+    of its number of tokens, or a thousandth of it if that is less, have a context restaurant.
     ``n_known`` tokens occur in training; all others are one event, the unknown word.  ``base_score`` is the log10 probability by
     word counts plus one, ``score`` that of this model.  Null and empty texts have their end only.  Without training rows each token is unknown, with probability one.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), utf8(text).alias("text"))
-    blocks = stored(_token_blocks(rows, share), "pitman-yor-tokens")
+    blocks = stored(_token_blocks(rows), "pitman-yor-tokens")
     tokens = blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    often = blocks.select(F.inline("frequent")).groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") > share * tokens)
-    frequent = np.sort(np.array([r.word for r in often.collect()], np.int64).view(np.uint64))  # at most 1 / share
+    frequent = _frequent_words(blocks, min(rarity * tokens ** 0.5, tokens / 1000), tokens)
     width = len(frequent) + _FIRST
     buckets = max(128, tokens // _BLOCK_TOKENS)
 
@@ -207,8 +222,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     state = stored(asked.groupBy("bucket").applyInArrow(merge, _STATE), "pitman-yor-seating")
     for rounds, kept in ((sweeps, 1), (samples, samples)):
-        state = stored(state.mapInArrow(reseat(rounds, kept, _totals(state, width)), _STATE), "pitman-yor-seating")
-    totals = _totals(state, width)
+        state = stored(state.mapInArrow(reseat(rounds, kept, _totals(state, 1, width)), _STATE), "pitman-yor-seating")
+    totals = _totals(state, samples, width)
 
     def answer(questions: pa.Table, seating: pa.Table) -> pa.Table:
         """Log probabilities of a bucket's pairs and training counts of its words, for each block."""
@@ -252,7 +267,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         add_up, f"doc_id {kind}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
-_STATE = "bucket bigint, words binary, contexts binary, counts binary, tables binary, totals array<double>"
+_STATE = "bucket bigint, words binary, contexts binary, counts binary, tables binary, totals array<struct<at:bigint,value:double>>"
 
 
 def _state(bucket: int, word: np.ndarray, context: np.ndarray, count: np.ndarray, tables: np.ndarray, width: int) -> pa.RecordBatch:
@@ -261,8 +276,10 @@ def _state(bucket: int, word: np.ndarray, context: np.ndarray, count: np.ndarray
     own, sent = count[context != _PARENT], np.bincount(number, weights=tables[-1])
     totals = np.concatenate([[len(distinct), (own == 1).sum(), (own == 2).sum(), (sent == 1).sum(), (sent == 2).sum()],
                              np.bincount(context, weights=count, minlength=width), *(np.bincount(context, weights=t, minlength=width) for t in tables)]).astype(np.float64)
+    at = np.flatnonzero(totals)
+    entries = pa.StructArray.from_arrays([pa.array(at), pa.array(totals[at])], ["at", "value"])
     return pa.RecordBatch.from_pydict({"bucket": [bucket], "words": [_packed(word)], "contexts": [_packed(context.astype("i4"))], "counts": [_packed(count.astype("i8"))],
-                                       "tables": [_packed(tables.astype("i8"))], "totals": [totals]})
+                                       "tables": [_packed(tables.astype("i8"))], "totals": pa.ListArray.from_arrays([0, len(at)], entries)})
 
 
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -288,10 +305,11 @@ class _Totals:
         return np.where(contexts == _PARENT, parent, here)
 
 
-def _totals(state: DataFrame, width: int) -> _Totals:
-    sums = state.select(F.posexplode("totals").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
-    values = [r["value"] for r in sorted(sums.collect())]
-    return _Totals(np.array(values or [0.0] * (5 + 2 * width)), width)
+def _totals(state: DataFrame, samples: int, width: int) -> _Totals:
+    sums = state.select(F.inline("totals")).groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    values = np.zeros(5 + (1 + samples) * width)
+    values[sums["at"].to_numpy()] = sums["value"].to_numpy()
+    return _Totals(values, width)
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
