@@ -8,7 +8,9 @@ then inserts typed rows *by column name* into the laid-out table:
 * titles are partitioned by ``titleType``; a ``REBALANCE`` hint lets adaptive
   execution split the dominant type across tasks instead of writing it from one;
 * ratings are hashed into 5 buckets on ``averageRating``;
-* people are hashed into 10 buckets on ``birthYear``.
+* people are hashed into 10 buckets on ``birthYear``;
+* episodes are partitioned by season, alternative titles by whether they are the
+  original one, and credits by job; crews are hashed into 10 buckets on their writers.
 """
 
 from __future__ import annotations
@@ -42,6 +44,18 @@ NAME_SCHEMA = T.StructType([
 EPISODE_SCHEMA = T.StructType([
     T.StructField("tconst", T.StringType()), T.StructField("parentTconst", T.StringType()),
     T.StructField("seasonNumber", T.IntegerType()), T.StructField("episodeNumber", T.IntegerType())])
+AKA_SCHEMA = T.StructType([
+    T.StructField("titleId", T.StringType()), T.StructField("ordering", T.IntegerType()),
+    T.StructField("title", T.StringType()), T.StructField("region", T.StringType()),
+    T.StructField("language", T.StringType()), T.StructField("types", T.ArrayType(T.StringType())),
+    T.StructField("attributes", T.ArrayType(T.StringType())), T.StructField("isOriginalTitle", T.BooleanType())])
+CREW_SCHEMA = T.StructType([
+    T.StructField("tconst", T.StringType()), T.StructField("directors", T.ArrayType(T.StringType())),
+    T.StructField("writers", T.ArrayType(T.StringType()))])
+CREDIT_SCHEMA = T.StructType([
+    T.StructField("tconst", T.StringType()), T.StructField("ordering", T.IntegerType()),
+    T.StructField("nconst", T.StringType()), T.StructField("category", T.StringType()),
+    T.StructField("job", T.StringType()), T.StructField("characters", T.StringType())])
 
 
 def type_fields(raw: DataFrame, schema: T.StructType) -> DataFrame:
@@ -116,25 +130,75 @@ def catalogue_lines(spark: SparkSession, data_dir: str, file_name: str, fields:
             .select(*[F.get(parts, i).alias(name) for i, name in enumerate(fields)]))
 
 
+def typed_lines(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Type the text fields of catalogue lines; whole numbers are read in plain digits only."""
+    plain = {f.name: F.when(F.col(f.name).rlike(r"^[0-9]+\z"), F.col(f.name))
+             for f in schema.fields if isinstance(f.dataType, T.IntegerType)}
+    return type_fields(raw.withColumns(plain), schema)
+
+
+def _load_lines(spark: SparkSession, data_dir: str, file_name: str, table: str, schema: T.StructType,
+                key: str, buckets: int | None = None) -> DataFrame:
+    """Load one catalogue file through a staging table into a table partitioned by ``key``, or hashed on it into ``buckets``."""
+    raw = catalogue_lines(spark, data_dir, file_name, schema.fieldNames())
+    warehouse.create_table(spark, f"{table}_staging", warehouse.all_string_schema(raw.schema))
+    warehouse.insert_by_name(raw, f"{table}_staging")
+    layout = {"bucket_by": [key], "buckets": buckets} if buckets else {"partition_by": [key]}
+    warehouse.create_table(spark, table, schema, **layout)
+    warehouse.insert_by_name(typed_lines(spark.table(f"{table}_staging"), schema).hint("rebalance", key), table)
+    return spark.table(table).select(*schema.fieldNames())
+
+
 def film_episodes_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load series episodes into a table partitioned by season; a null season is its own partition.
 
     The number of episodes per season goes to the table ``season_counts`` beside it.
     """
     db = _database(spark, database)
-    staging, table = f"{db}.title_episode_staging", f"{db}.title_episode"
-    raw = catalogue_lines(spark, data_dir, "title.episode.tsv", EPISODE_SCHEMA.fieldNames())
-    warehouse.create_table(spark, staging, warehouse.all_string_schema(raw.schema))
-    warehouse.insert_by_name(raw, staging)
-    warehouse.create_table(spark, table, EPISODE_SCHEMA, partition_by=["seasonNumber"])
-    plain = {c: F.when(F.col(c).rlike(r"^[0-9]+\z"), F.col(c)) for c in ("seasonNumber", "episodeNumber")}
-    typed = type_fields(spark.table(staging).withColumns(plain), EPISODE_SCHEMA)
-    warehouse.insert_by_name(typed.hint("rebalance", "seasonNumber"), table)
-    episodes = spark.table(table).select(*EPISODE_SCHEMA.fieldNames())
+    episodes = _load_lines(spark, data_dir, "title.episode.tsv", f"{db}.title_episode", EPISODE_SCHEMA, "seasonNumber")
     episodes.groupBy("seasonNumber").agg(F.count(F.lit(1)).alias("episodes")).write.format("parquet").saveAsTable(f"{db}.season_counts")
     return episodes
 
 
+def film_akas_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load alternative titles into a table partitioned by whether a title is the original one."""
+    return _load_lines(spark, data_dir, "title.akas.tsv", f"{_database(spark, database)}.title_akas", AKA_SCHEMA, "isOriginalTitle")
+
+
+def film_crew_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load directors and writers into a table hashed into ten buckets on the list of writers."""
+    return _load_lines(spark, data_dir, "title.crew.tsv", f"{_database(spark, database)}.title_crew", CREW_SCHEMA, "writers", buckets=10)
+
+
+def film_principals_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load credited people into a table partitioned by job; credits without a job are a partition of their own."""
+    return _load_lines(spark, data_dir, "title.principals.tsv", f"{_database(spark, database)}.title_principals", CREDIT_SCHEMA, "job")
+
+
+def filmography(credits: DataFrame, names: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Titles, active years, mean rating and votes of each person in each credit category.
+
+    A title counts once per person and category.  Credits meet titles and ratings on
+    the title id; the sums per person are partial before their shuffle.
+    """
+    years = titles.select("tconst", parse_int("startYear").alias("year"))
+    credited = credits.select("nconst", "category", "tconst").distinct()
+    careers = (credited.join(years, "tconst", "left").join(ratings, "tconst", "left").groupBy("nconst", "category")
+               .agg(F.count("tconst").alias("titles"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+                    F.count("averageRating").alias("rated_titles"), F.avg(F.col("averageRating").cast("double")).alias("rating_avg"),
+                    F.coalesce(F.sum(F.col("numVotes").cast("bigint")), F.lit(0).cast("bigint")).alias("votes")))
+    people = names.select("nconst", F.col("primaryName").alias("name"))
+    return careers.join(people, "nconst", "left").select(
+        "nconst", "category", "name", "titles", "first_year", "last_year", "rated_titles", "rating_avg", "votes")
+
+
+def film_person_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career summary per person and credit category, from the typed film records."""
+    credits = typed_lines(catalogue_lines(spark, data_dir, "title.principals.tsv", CREDIT_SCHEMA.fieldNames()), CREDIT_SCHEMA)
+    return filmography(credits, *(type_fields(read_table(spark, data_dir, name), schema) for name, schema in (
+        ("name_basics", NAME_SCHEMA), ("title_basics", TITLE_SCHEMA), ("title_ratings", RATING_SCHEMA))))
+
+
 def film_series_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes, rated episodes, mean rating and votes of every season of every series."""
     titles = type_fields(read_table(spark, data_dir, "title_basics"), TITLE_SCHEMA).select(
@@ -270,3 +334,34 @@ s AS (SELECT parentTconst, seasonNumber, count(*) AS episodes, count(rating) AS
 SELECT s.parentTconst, seasonNumber, nullif(t.primaryTitle, '\N') AS series_title, episodes, rated_episodes, rating_avg, votes
 FROM s LEFT JOIN title_basics t ON t.tconst = s.parentTconst
 """
+
+FILM_AKAS_LOAD_SQL = r"""
+WITH f AS (SELECT string_split(line, chr(9)) AS p FROM film_lines WHERE file_name = 'title.akas.tsv')
+SELECT nullif(p[1], '\N') AS titleId, CASE WHEN regexp_full_match(p[2], '[0-9]+') THEN TRY_CAST(p[2] AS INTEGER) END AS ordering,
+  nullif(p[3], '\N') AS title, nullif(p[4], '\N') AS region, nullif(p[5], '\N') AS language,
+  string_split(nullif(p[6], '\N'), ',') AS types, string_split(nullif(p[7], '\N'), ',') AS attributes,
+  CASE p[8] WHEN '1' THEN true WHEN '0' THEN false END AS isOriginalTitle FROM f
+"""
+
+FILM_CREW_LOAD_SQL = r"""
+WITH f AS (SELECT string_split(line, chr(9)) AS p FROM film_lines WHERE file_name = 'title.crew.tsv')
+SELECT nullif(p[1], '\N') AS tconst, string_split(nullif(p[2], '\N'), ',') AS directors,
+  string_split(nullif(p[3], '\N'), ',') AS writers FROM f
+"""
+
+FILM_PRINCIPALS_LOAD_SQL = r"""
+WITH f AS (SELECT string_split(line, chr(9)) AS p FROM film_lines WHERE file_name = 'title.principals.tsv')
+SELECT nullif(p[1], '\N') AS tconst, CASE WHEN regexp_full_match(p[2], '[0-9]+') THEN TRY_CAST(p[2] AS INTEGER) END AS ordering,
+  nullif(p[3], '\N') AS nconst, nullif(p[4], '\N') AS category, nullif(p[5], '\N') AS job, nullif(p[6], '\N') AS characters FROM f
+"""
+
+FILM_PERSON_FILMOGRAPHY_SQL = "WITH c AS (SELECT DISTINCT nconst, category, tconst FROM (" + FILM_PRINCIPALS_LOAD_SQL + r""")),
+t AS (SELECT tconst, TRY_CAST(nullif(startYear, '\N') AS INTEGER) AS year FROM title_basics),
+r AS (SELECT tconst, CAST(TRY_CAST(nullif(averageRating, '\N') AS FLOAT) AS DOUBLE) AS rating,
+             TRY_CAST(nullif(numVotes, '\N') AS INTEGER) AS votes FROM title_ratings),
+s AS (SELECT nconst, category, count(tconst) AS titles, min(year) AS first_year, max(year) AS last_year, count(rating) AS rated_titles,
+             avg(rating) AS rating_avg, CAST(coalesce(sum(votes), 0) AS BIGINT) AS votes
+      FROM c LEFT JOIN t USING (tconst) LEFT JOIN r USING (tconst) GROUP BY 1, 2)
+SELECT s.nconst, category, nullif(n.primaryName, '\N') AS name, titles, first_year, last_year, rated_titles, rating_avg, votes
+FROM s LEFT JOIN name_basics n ON n.nconst = s.nconst
+"""

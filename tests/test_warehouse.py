@@ -20,6 +20,10 @@ CASES = [
     (M.film_people_born_after, M.FILM_PEOPLE_BORN_AFTER_SQL),
     (M.film_genre_ratings, M.FILM_GENRE_RATINGS_SQL),
     (M.film_top_rated_titles, M.FILM_TOP_RATED_TITLES_SQL),
+    (M.film_akas_load, M.FILM_AKAS_LOAD_SQL),
+    (M.film_crew_load, M.FILM_CREW_LOAD_SQL),
+    (M.film_principals_load, M.FILM_PRINCIPALS_LOAD_SQL),
+    (M.film_person_filmography, M.FILM_PERSON_FILMOGRAPHY_SQL),
     (Q.question_catalog_values, Q.QUESTION_CATALOG_VALUES_SQL),
     (Q.question_counts_by_use_subject, Q.QUESTION_COUNTS_BY_USE_SUBJECT_SQL),
     (Q.question_bank_append, Q.QUESTION_BANK_APPEND_SQL),
@@ -88,3 +92,15 @@ def test_question_draw(spark, sf001):
     with pytest.raises(ValueError):
         Q.draw_questions(bank, 7, "placement", ["Statistics"], 1)
     assert Q.question_draw(spark, sf001, seed=3).count() == 5
+
+
+def test_jobs_of_any_wording_read_back_from_their_partitions(spark, tmp_path):
+    # Made-up credits.
+    jobs = ["screenplay", "Screenplay", "story: a/b=c", "novel 'X' \"Y\"", " 100% {x} ", "007", None]
+    lines = [(i, "title.principals.tsv", f"tt1\t{i}\tnm{i}\twriter\t{job or M.NULL_MARKER}\t[\"A\"]") for i, job in enumerate(jobs)]
+    spark.createDataFrame([*lines, (9, "title.principals.tsv", "tt2\t+1")], "line_id long, file_name string, line string").write.parquet(
+        str(tmp_path / "film_lines.parquet"))
+    credits = M.film_principals_load(spark, str(tmp_path), database="films_jobs_check").collect()
+    assert {r.ordering: r.job for r in credits if r.tconst == "tt1"} == dict(enumerate(jobs))
+    assert [tuple(r) for r in credits if r.tconst == "tt2"] == [("tt2", None, None, None, None, None)]
+    assert spark.sql("SHOW PARTITIONS films_jobs_check.title_principals").count() == len(jobs)
