@@ -7,17 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessella.plans import (chars, customers, embeddings, films, housing, images, opinions, papers, passengers,
+from tessella.plans import (chars, customers, embeddings, films, housing, images, menu, opinions, papers, passengers,
                             penguins, questions, reviews, stock, weather, weather_models)
 from tessella.streaming import snapshots, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [reviews, papers, housing, penguins, films, questions, customers, stock, weather,
+_MODULES = [reviews, papers, housing, penguins, films, menu, questions, customers, stock, weather,
             weather_models, opinions, chars, embeddings, topics, snapshots,
             passengers, images]
 _PREFIXES = ("review_", "paper_", "abstract_", "housing_", "penguin_", "film_", "question_",
-             "customer_", "stock_", "weather_", "opinion_", "char_", "embedding_", "topic_", "passenger_", "image_")
+             "customer_", "stock_", "weather_", "opinion_", "char_", "embedding_", "topic_", "passenger_", "image_", "menu_")
 
 
 def _is_job(fn) -> bool:

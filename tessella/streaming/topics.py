@@ -111,6 +111,46 @@ def topic_window_word_counts(spark: SparkSession, data_dir: str, out_dir: str |
     return partials.groupBy("window_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+def topic_window_word_counts_closed(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                    files_per_batch: int | None = None, lateness_seconds: int = 600) -> DataFrame:
+    """Final word counts of 30-second windows, each emitted once, when it closes.
+
+    A window closes when a message is ``lateness_seconds`` newer than its end.  Every micro-batch
+    writes one version of the open windows, which is all that the next batch reads, and the counts of the windows that it closed.
+    Messages for windows that earlier batches closed go to the folder ``late``.
+    """
+    out = out_dir or new_workspace(spark, "topic_closed_windows")
+    table, late = CommittedBatches(f"{out}/windows"), CommittedBatches(f"{out}/late")
+    schema = "window_start timestamp, word string, count bigint, newest bigint, state string"
+    start = F.window("timestamp", WINDOW).start
+    end = F.unix_micros(F.col("window_start") + F.expr(f"INTERVAL {WINDOW}"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if table.is_committed(session, batch_id):
+            return
+        before = table.version(session, schema, batch_id - 1)
+        before = session.createDataFrame([], schema) if before is None else before.where("state = 'open'")
+        # The newest timestamp so far is kept in a row of its own, without a window.
+        last = before.agg(F.max("newest")).first()[0]
+        seen = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        newest = max((t for t in (last, seen) if t is not None), default=None)
+        closed_before, closed_now = (F.lit(None if t is None else t - lateness_seconds * 1_000_000).cast("bigint") for t in (last, newest))
+        messages = batch.withColumn("window_start", start)
+        is_late = F.coalesce(end <= closed_before, F.lit(False))
+        late.write(messages.where(is_late), batch_id)
+        words = message_words(messages.where(~is_late), "window_start").withColumn("count", F.lit(1).cast("bigint"))
+        counts = (before.where("word is not null").select("window_start", "word", "count").unionByName(words)
+                  .groupBy("window_start", "word").agg(F.sum("count").alias("count")))
+        windows = counts.withColumns({"newest": F.lit(None).cast("bigint"), "state": F.when(end <= closed_now, "closed").otherwise("open")})
+        clock = session.createDataFrame([(None, None, None, newest, "open")], schema)
+        table.write(windows.unionByName(clock), batch_id, partition_by=["state"])
+
+    stream = decode_messages(read_stored_topic(spark, stream_path(data_dir, "topic_messages"), files_per_batch))
+    _run(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
+    return table.read(spark, schema).where("state = 'closed'").select("window_start", "word", "count")
+
+
 def reading_messages(flat: DataFrame) -> DataFrame:
     """Keyless messages whose value is the reading as a UTF-8 JSON object.
 
@@ -153,3 +193,8 @@ WITH w AS (SELECT time_bucket(INTERVAL 30 SECOND, timezone('UTC', timestamp)) AS
            FROM topic_messages WHERE value IS NOT NULL)
 SELECT window_start, word, count(*) AS count FROM w GROUP BY 1, 2
 """
+
+# All messages in one batch, so that none is late.
+TOPIC_WINDOW_WORD_COUNTS_CLOSED_SQL = "SELECT * FROM (" + TOPIC_WINDOW_WORD_COUNTS_SQL + """)
+WHERE window_start + INTERVAL 30 SECOND <= (SELECT max(timezone('UTC', timestamp)) FROM topic_messages) - INTERVAL 10 MINUTE
+"""

@@ -131,3 +131,21 @@ def test_half_written_marker_does_not_block_a_replay(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1)], "word string, count bigint")
     assert table.write(rows, 0) is True and table.write(rows, 0) is False
     assert [tuple(r) for r in table.read(spark, "word string, count bigint").collect()] == [("a", 1, 0)]
+
+
+def test_windows_close_once_and_late_messages_are_kept(spark, sf001, tmp_path):
+    assert_matches(T.topic_window_word_counts_closed(spark, sf001), sf001, T.TOPIC_WINDOW_WORD_COUNTS_CLOSED_SQL)
+    # Made-up messages: seconds of their timestamps and their texts, one file a batch, with a restart after the second.
+    incoming, out = tmp_path / "in" / "topic_messages.parquet", str(tmp_path / "out")
+    batches = [[(0, "a b"), (40, "a"), (620, None)], [(10, "a"), (631, "c")], [(5, "a a"), (45, "a"), (1300, "d")]]
+    for k, messages in enumerate(batches):
+        rows = [("chatter", 0, 10 * k + i, None, text and text.encode(), s) for i, (s, text) in enumerate(messages)]
+        (spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, s long")
+         .withColumn("timestamp", F.timestamp_seconds("s")).drop("s").coalesce(1).write.mode("append").parquet(str(incoming)))
+        if k:
+            got = T.topic_window_word_counts_closed(spark, str(tmp_path / "in"), out, files_per_batch=1)
+            found = {(r.s, r.word): r["count"] for r in got.select(F.unix_seconds("window_start").alias("s"), "word", "count").collect()}
+            assert got.count() == len(found)
+            assert found == {(0, "a"): 2, (0, "b"): 1} | ({(30, "a"): 2, (630, "c"): 1} if k == 2 else {})
+    late = spark.read.parquet(f"{out}/late/data")
+    assert [r.value_text for r in late.collect()] == ["a a"]
