@@ -97,7 +97,7 @@ def _frequent_words(blocks: DataFrame, least: float, tokens: int) -> np.ndarray:
             for row in batch.to_pylist():
                 lengths = _unpacked(row["lengths"], "i8")
                 counts = np.bincount(_unpacked(row["tokens"], "i4")[np.repeat(row["training"], lengths)])
-                often = np.flatnonzero(counts * 4.0 > counts.sum() * (least / tokens))
+                often = np.flatnonzero(counts * 4.0 * tokens > counts.sum() * least)
                 yield pa.RecordBatch.from_arrays([pa.array(_unpacked(row["words"], "i8")[often]), pa.array(counts[often])], ["word", "n"])
 
     counts = blocks.select("training", "lengths", "tokens", "words").mapInArrow(count, "word bigint, n bigint")
