@@ -71,7 +71,7 @@ def _finder(index: dict[bytes, list[tuple[int, tuple[bytes, ...], list[str]]]]):
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-                  window: int = 10, into: str = "passages", slice_bytes: int = 16 << 20) -> DataFrame:
+                  window: int = 10, into: str = "passages", slice_bytes: int = 4 << 20) -> DataFrame:
     """Add a column with the benchmark passages that each document contains.
 
     ``into`` (replacing a column of that name) holds the number of words, the
@@ -79,7 +79,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     with such windows as sorted strings.  Null or empty texts have no words.  Items without
     words or without an id are never reported; repeated items count once.  Items are
     looked up in slices of about ``slice_bytes`` of text, so a benchmark of any
-    size is handled in as many passes over the documents as it needs.
+    size is handled in as many passes over the documents as it needs.  A task holds one
+    slice's windows at a time, which take about 60 times its bytes.
     """
     items = benchmark.select(F.col(item).cast("string").alias("item"), utf8(item_text).alias("text")).where("item is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
