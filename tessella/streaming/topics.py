@@ -115,7 +115,8 @@ def topic_window_word_counts_closed(spark: SparkSession, data_dir: str, out_dir:
                                     files_per_batch: int | None = None, lateness_seconds: int = 600) -> DataFrame:
     """Final word counts of 30-second windows, each emitted once, when it closes.
 
-    A window closes when a message is ``lateness_seconds`` newer than its end.  Every micro-batch
+    A window closes when a message of any partition is ``lateness_seconds`` newer than its end,
+    so files should arrive about in the order of their messages.  Every micro-batch
     writes one version of the open windows, which is all that the next batch reads, and the counts of the windows that it closed.
     Messages for windows that earlier batches closed go to the folder ``late``.
     """
