@@ -206,11 +206,11 @@ def pack(items: DataFrame, length: str = "length", capacity: int = 2048) -> Data
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text", capacity: int = 2048) -> DataFrame:
-    """Every document's pieces with their checksums and places in the packed sequences."""
-    pieces = token_pieces(docs, doc_id, text, tokenizer_file, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "length", capacity)
+    """Every document's pieces with their token ids and places in the packed sequences."""
+    return pack(token_pieces(docs, doc_id, text, tokenizer_file, capacity), "length", capacity)
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens, with the vocabulary in ``TOKENIZER_DIR``."""
-    return packed_documents(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """All documents packed into sequences of 2048 tokens, with the vocabulary in ``TOKENIZER_DIR``; checksums stand for the ids."""
+    packed = packed_documents(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

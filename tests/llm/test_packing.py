@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from tessella.llm.packing import EncodedPieces, best_fit_plan, pack, packed_documents, token_pieces
+from tessella.llm.packing import EncodedPieces, best_fit_plan, document_packing, pack, packed_documents, token_pieces
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -80,7 +80,13 @@ def test_documents_are_packed_without_gaps(spark, tokenizer):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         parts = sorted(by_doc[i], key=lambda r: r.piece)
         assert [p.length for p in parts[1:]] == [16] * (len(parts) - 1) and sum(p.length for p in parts) == len(ids)
-        assert all(zlib.crc32(ids[p.start:p.start + p.length].tobytes()) == p.ids_crc32 for p in parts)
+        assert all(ids[p.start:p.start + p.length].tobytes() == p.ids for p in parts)
+
+
+def test_checksums_of_packed_ids(spark, tokenizer, tmp_path):
+    spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r.ids_crc32 for r in document_packing(spark, str(tmp_path)).collect()}
+    assert found == {i: zlib.crc32(np.array([*tokenizer.encode(text).ids, 0], "<u4").tobytes()) for i, text in ((1, "one two three"), (2, ""))}
 
 
 def test_empty_tables(spark):
