@@ -1,12 +1,11 @@
 """Find license notices in texts by conditional compression.
 
-A line that may hold a notice is compressed with each known notice as a raw zstandard
-dictionary.  The notice that saves the most bytes is the likeliest; its exact differences in
-wording from the line then confirm or reject it.
+The words around each word that notices have are compressed with each known notice as a raw
+zstandard dictionary.  Where confirmed notices overlap, the one that saves the most bytes is the
+likeliest.  Exact differences in wording confirm or reject each notice.
 """
 
 import re
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 import zstandard
@@ -28,65 +27,98 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-# Every notice has one of these words, so other lines need no compression.
-_NOTICE_WORD = re.compile(rb"licen[cs]e", re.IGNORECASE)
-_WORD = re.compile(r"\w+(?:[.\-]\w+)*")
+# Every notice has one of these words, so other places need no compression.
+_NOTICE_WORD = re.compile("licen[cs]e", re.IGNORECASE)
+_WORD = re.compile(r"\w+(?:-\w+|(?<=\d)\.\d+)*")
 _FOUND = "array<struct<line:int,license:string,saved_bytes:int,missing:array<string>,added:array<string>>>"
 
 
-def wording_differences(notice: str, line: str) -> tuple[list[str], list[str]]:
-    """Words of the notice that the line lacks, and the line's words in between that the notice lacks."""
-    known, words = _WORD.findall(notice.lower()), _WORD.findall(line.lower())
-    blocks = [b for b in SequenceMatcher(None, known, words, autojunk=False).get_matching_blocks() if b.size]
-    if not blocks:
-        return known, []
-    kept = {i for b in blocks for i in range(b.a, b.a + b.size)}
-    matched = {i for b in blocks for i in range(b.b, b.b + b.size)}
-    return ([w for i, w in enumerate(known) if i not in kept],
-            [words[i] for i in range(min(matched), max(matched)) if i not in matched])
+def _plain(word: str) -> str:
+    return word.lower().replace("licence", "license")
+
+
+def fixed_words(notice: str) -> set[str]:
+    """Words that tell licenses apart, which no change may concern: names, numbers and those that mark a notice."""
+    return {_plain(w) for i, w in enumerate(_WORD.findall(notice)) if i and w[0].isupper() or re.search(r"\d", w) or _NOTICE_WORD.search(w)}
+
+
+def wording_differences(notice: list[str], words: list[str], at: int, most: int, fixed: set[str]) -> tuple[int, int, list[str], list[str]] | None:
+    """The closest run of words that holds word ``at``: start, end, the notice's words it lacks and words it has besides.
+
+    None if there is no run with at most ``most`` such words, none of them fixed.
+    """
+    # By end of the run so far: changes, minus its start, words missing and added.
+    runs = {j: (0, -j, (), ()) for j in range(at + 1)}
+    for i, known in enumerate(notice):
+        longer = {}
+        for j, (n, start, missing, added) in runs.items():
+            if j < len(words) and words[j] == known:
+                longer[j + 1] = min(longer.get(j + 1, (most + 1,)), (n, start, missing, added))
+            if n < most and known not in fixed:
+                longer[j] = min(longer.get(j, (most + 1,)), (n + 1, start, (*missing, known), added))
+        if i + 1 < len(notice):
+            for j in range(min(longer, default=0), len(words)):
+                if j in longer and longer[j][0] < most and words[j] not in fixed:
+                    n, start, missing, added = longer[j]
+                    longer[j + 1] = min(longer.get(j + 1, (most + 1,)), (n + 1, start, missing, (*added, words[j])))
+        runs = longer
+    ends = [(n, end, -start, missing, added) for end, (n, start, missing, added) in runs.items() if -start <= at < end]
+    if not ends:
+        return None
+    _, end, start, missing, added = min(ends)
+    return start, end, list(missing), list(added)
 
 
 class NoticeFinder:
     """Compressors for each notice, made once per task."""
 
     def __init__(self, notices: dict[str, str], most_changes: float):
-        self.notices, self.most_changes = notices, most_changes
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.given = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in notices.items()}
-
-    def judge(self, line: bytes) -> dict | None:
-        size = len(self.plain.compress(line))
-        saved = {name: size - len(given.compress(line)) for name, given in self.given.items()}
-        text = line.decode("utf-8", "replace")
-        for name in sorted(saved, key=lambda n: (-saved[n], n)):
-            if saved[name] <= 0:
-                return None
-            missing, added = wording_differences(self.notices[name], text)
-            if len(missing) + len(added) <= self.most_changes * len(_WORD.findall(self.notices[name])):
-                return {"license": name, "saved_bytes": saved[name], "missing": missing, "added": added}
-        return None
+        self.notices = []
+        for name, text in notices.items():
+            known = [_plain(w) for w in _WORD.findall(text)]
+            given = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(" ".join(known).encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            self.notices.append((name, known, fixed_words(text), int(most_changes * len(known)), given))
+        self.fixed = set().union(*(fixed for _, _, fixed, _, _ in self.notices))
+        self.reach = max((len(known) + most for _, known, _, most, _ in self.notices), default=0)
+
+    def judge(self, words: list[str], at: int) -> list[tuple]:
+        """Notices that hold word ``at``: bytes saved, start, end, license, words missing and added."""
+        first = max(0, at - self.reach)
+        near, found = words[first:at + self.reach], []
+        block, present = " ".join(near).encode("utf-8", "replace"), set(near)
+        size = None
+        for name, known, fixed, most, given in self.notices:
+            if fixed <= present and (run := wording_differences(known, near, at - first, most, self.fixed)):
+                size = size or len(self.plain.compress(block))
+                start, end, missing, added = run
+                found.append((size - len(given.compress(block)), first + start, first + end, name, missing, added))
+        return found
 
     def find(self, data: bytes) -> list[dict]:
-        found, at, line_no = [], 0, 0
-        for match in _NOTICE_WORD.finditer(data):
-            if match.start() < at:
-                continue  # a line that has been judged
-            start = data.rfind(b"\n", 0, match.start()) + 1
-            end = data.find(b"\n", match.end())
-            end = len(data) if end < 0 else end
-            line_no += data.count(b"\n", at, start)
-            at = end
-            if judged := self.judge(data[start:end]):
-                found.append({"line": line_no, **judged})
+        text = data.decode("utf-8", "replace")
+        if not _NOTICE_WORD.search(text):
+            return []
+        places = [m.span() for m in _WORD.finditer(text)]
+        words = [_plain(text[a:b]) for a, b in places]
+        judged = [n for at, word in enumerate(words) if _NOTICE_WORD.search(word) for n in self.judge(words, at)]
+        taken, kept = set(), []
+        for saved, start, end, name, missing, added in sorted(judged, key=lambda n: (-n[0], n[1], n[3])):
+            if taken.isdisjoint(range(start, end)):
+                taken.update(range(start, end))
+                kept.append((start, name, saved, missing, added))
+        found, line, at = [], 0, 0
+        for start, name, saved, missing, added in sorted(kept):
+            line, at = line + text.count("\n", at, places[start][0]), places[start][0]
+            found.append({"line": line, "license": name, "saved_bytes": saved, "missing": missing, "added": added})
         return found
 
 
 def license_notices(text: str, notices: dict[str, str] | None = None, most_changes: float = 0.0) -> Column:
-    """Column with the notices in a text: line (from 0), license, bytes saved, and words missing and added.
+    """Column with the notices in a text: line of the first word (from 0), license, bytes saved, and words missing and added.
 
     A notice counts if at most ``most_changes`` times its number of words are missing or added; by default, none.
-    Letter case, punctuation and words around the notice don't matter.  Null and empty texts have no notices.
+    Letter case, punctuation, line breaks and words around the notice don't matter.  Null and empty texts have no notices.
     """
     known = NOTICES if notices is None else notices
     kind = pa.list_(pa.struct([("line", pa.int32()), ("license", pa.string()), ("saved_bytes", pa.int32()),

@@ -144,6 +144,15 @@ def test_license_notices(spark):
     assert found == {0: [(1, "MIT")], 1: [(0, "Apache-2.0")], 2: [(0, "CC-BY-NC-4.0"), (1, "CC-BY-SA-4.0")], 3: [(0, "GPL-2.0")], 4: [], 5: [], 6: []}
 
 
+def test_license_notices_in_long_lines_and_capitals():
+    finder = licenses.NoticeFinder(licenses.NOTICES, 0.0)
+    for name, notice in licenses.NOTICES.items():
+        for text in (f"{sentence(1, 3000)} {notice} {sentence(2, 3000)}", notice.upper(), notice.replace(" ", "\n# ")):
+            assert [(n["line"], n["license"]) for n in finder.find(text.encode())] == [(0, name)]
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    assert [n["license"] for n in finder.find(both.encode())] == ["MIT", "Apache-2.0"]
+
+
 def test_quality_separates_unseen_texts(spark):
     rows = [(i, sentence(i, 40).upper().replace(" ", "!! ") if i % 3 == 0 else sentence(i, 40), int(i % 3 != 0)) for i in range(400)]
     table = spark.createDataFrame([*rows, (None, None, 1), (1000, "", None)], "doc_id long, text string, quality int")
