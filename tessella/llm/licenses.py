@@ -14,21 +14,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tessella.llm.batches import column_function, utf8
 from tessella.session import read_table
 
-# Wording of common license notices, by SPDX identifier.
+_GNU = {"GPL": ("GNU General Public License", ("2.0", "3.0")), "AGPL": ("GNU Affero General Public License", ("3.0",)),
+        "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0"))}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _gnu_wordings(short: str, title: str, version: str) -> tuple[str, ...]:
+    number = version.removesuffix(".0")
+    return (f"This work is licensed under the {title}, version {number}.", f"{title} as published by the Free Software Foundation, either version {number} of the License",
+            *(f"{title} {v}" for v in dict.fromkeys((f"version {number}", f"version {version}", f"v{number}", f"v{version}", f"v. {number}"))),
+            *(f"SPDX-License-Identifier: {short}-{version}{end}" for end in ("-only", "-or-later", "+")))
+
+
+# Wordings of common license notices and of passages that only one license's text has, by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0"),
+    "BSD-2-Clause": ("other materials provided with the distribution. This software is provided by the copyright holders and contributors as is",),
+    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license.",
+                     "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
+    "MIT": ("Released under the MIT License.", "MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0"),
+    **{f"{short}-{version}": _gnu_wordings(short, title, version) for short, (title, versions) in _GNU.items() for version in versions},
+    **{f"CC-{short}-4.0": (f"This work is licensed under a Creative Commons {title} 4.0 International License.", f"Creative Commons {title} 4.0", f"Licensed under CC {short} 4.0.",
+                           f"CC {short} 4.0", f"creativecommons.org/licenses/{short.lower()}/4.0") for short, title in _CREATIVE_COMMONS.items()},
 }
+NOTICES = {name: (*wordings, f"SPDX-License-Identifier: {name}") for name, wordings in NOTICES.items()}
 # Every notice has one of these words, so other places need no compression.
-_NOTICE_WORD = re.compile("licen[cs]e", re.IGNORECASE)
+_NOTICE_WORD = re.compile(r"licen[cs]e|permission|distribution|creative|\bcc\b", re.IGNORECASE)
+_WORD = re.compile("licen[cs]e", re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:-\w+|(?<=\d)\.\d+)*")
 _FOUND = "array<struct<line:int,license:string,saved_bytes:int,missing:array<string>,added:array<string>>>"
 
@@ -72,10 +88,10 @@ def wording_differences(notice: list[str], words: list[str], at: int, most: int,
 class NoticeFinder:
     """Compressors for each notice, made once per task."""
 
-    def __init__(self, notices: dict[str, str], most_changes: float):
+    def __init__(self, notices: dict[str, tuple[str, ...]], most_changes: float):
         self.plain = zstandard.ZstdCompressor(level=3)
         self.notices = []
-        for name, text in notices.items():
+        for name, text in ((name, text) for name, wordings in notices.items() for text in wordings):
             known = [_plain(w) for w in _WORD.findall(text)]
             given = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(" ".join(known).encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
             self.notices.append((name, known, fixed_words(text), int(most_changes * len(known)), given))
@@ -114,10 +130,11 @@ class NoticeFinder:
         return found
 
 
-def license_notices(text: str, notices: dict[str, str] | None = None, most_changes: float = 0.0) -> Column:
+def license_notices(text: str, notices: dict[str, tuple[str, ...]] | None = None, most_changes: float = 0.1) -> Column:
     """Column with the notices in a text: line of the first word (from 0), license, bytes saved, and words missing and added.
 
-    A notice counts if at most ``most_changes`` times its number of words are missing or added; by default, none.
+    A notice counts if at most ``most_changes`` times its number of words are missing or added, by default a tenth, and none of these
+    is a name or number of a license.  ``notices`` has the wordings of each license.
     Letter case, punctuation, line breaks and words around the notice don't matter.  Null and empty texts have no notices.
     """
     known = NOTICES if notices is None else notices

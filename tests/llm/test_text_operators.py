@@ -146,13 +146,25 @@ def test_license_notices(spark):
 
 def test_license_notices_in_long_lines_and_capitals():
     finder = licenses.NoticeFinder(licenses.NOTICES, 0.0)
-    for name, notice in licenses.NOTICES.items():
+    for name, notice in ((name, notice) for name, wordings in licenses.NOTICES.items() for notice in wordings):
         for text in (f"{sentence(1, 3000)} {notice} {sentence(2, 3000)}", notice.upper(), notice.replace(" ", "\n# ")):
             assert [(n["line"], n["license"]) for n in finder.find(text.encode())] == [(0, name)]
     both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
     assert [n["license"] for n in finder.find(both.encode())] == ["MIT", "Apache-2.0"]
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This program is under the GNU General Public License v3", ["GPL-3.0"]),
+    ("under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of the License", ["LGPL-2.1"]),
+    ("This work is now licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 7.", []),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and its associated documentation files", ["MIT"]),
+    ("Apache License\n   Version 2.0, January 2004", ["Apache-2.0"]),
+    ("MIT License or CC BY-NC-SA 4.0 or SPDX-License-Identifier: GPL-3.0-or-later", ["MIT", "CC-BY-NC-SA-4.0", "GPL-3.0"])])
+def test_license_wordings(text, names):
+    assert [n["license"] for n in licenses.NoticeFinder(licenses.NOTICES, 0.1).find(text.encode())] == names
+
+
 def test_quality_separates_unseen_texts(spark):
     rows = [(i, sentence(i, 40).upper().replace(" ", "!! ") if i % 3 == 0 else sentence(i, 40), int(i % 3 != 0)) for i in range(400)]
     table = spark.createDataFrame([*rows, (None, None, 1), (1000, "", None)], "doc_id long, text string, quality int")
