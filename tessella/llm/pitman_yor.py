@@ -1,15 +1,15 @@
 """Score texts with a hierarchical Pitman-Yor language model of words and their contexts.
 
-Each frequent previous word, and the start of a text, has a Chinese restaurant whose
+Each previous word, and the start of a text, has a Chinese restaurant whose
 customers are the words that follow it.  Customers who open a table send one customer to the
-parent restaurant that all contexts share; words after rarer ones sit there directly.  The seating is
+parent restaurant that all contexts share.  The seating is
 sampled by Gibbs: the customers of one word in one restaurant leave together and are seated again
 one by one, given all other tables.  Scores average the predictive probabilities of several samples.
 
 The corpus is handled in blocks of documents.  A block sends each distinct pair of
-context and word once, with its count, to the word's bucket; buckets sample the seating and answer with probabilities.
-So a pair that makes up a third of the corpus costs as much as any other.  The number of contexts
-grows with the square root of the corpus; only totals per context pass through the driver.
+context and word once, with its count, to the word's bucket; buckets sample the seating.
+So a pair that makes up a third of the corpus costs as much as any other.  Totals of a context are added up
+in the bucket of the context's own word; only totals of the whole model pass through the driver.
 """
 
 from collections.abc import Iterator
@@ -24,9 +24,8 @@ from xxhash import xxh64_intdigest
 from tessella.llm.batches import stored, utf8, words
 from tessella.session import read_table
 
-_END = xxh64_intdigest(b"\n")  # the end of a text; no word holds white space
+_END = xxh64_intdigest(b"\n")  # the end of a text, and the context of its first word; no word holds white space
 _BLOCK_TOKENS = 2_000_000
-_PARENT, _START, _FIRST = 0, 1, 2  # contexts: none of its own, start of a text, and the frequent words from here on
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -86,37 +85,24 @@ def _token_blocks(docs: DataFrame) -> DataFrame:
                                    "words binary, n bigint")
 
 
-def _frequent_words(blocks: DataFrame, least: float, tokens: int) -> np.ndarray:
-    """Sorted hashes of the words with more than ``least`` of all training tokens; fewer than ``tokens / least``.
+def _pairs(tokens: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs as numbers of words and contexts, sorted, and each token's pair."""
+    contexts = np.empty(len(tokens), np.int64)
+    contexts[1:] = tokens[:-1]
+    contexts[np.cumsum(lengths) - lengths] = np.searchsorted(hashes, np.uint64(_END))
+    keys, inverse = np.unique(tokens * np.int64(len(hashes)) + contexts, return_inverse=True)
+    return *np.divmod(keys, len(hashes)), inverse
 
-    A block leaves out words that are four times rarer in it than that.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                lengths = _unpacked(row["lengths"], "i8")
-                counts = np.bincount(_unpacked(row["tokens"], "i4")[np.repeat(row["training"], lengths)])
-                often = np.flatnonzero(counts * 4.0 * tokens > counts.sum() * least)
-                yield pa.RecordBatch.from_arrays([pa.array(_unpacked(row["words"], "i8")[often]), pa.array(counts[often])], ["word", "n"])
-
-    counts = blocks.select("training", "lengths", "tokens", "words").mapInArrow(count, "word bigint, n bigint")
-    often = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > least).select("word").toArrow()
-    return np.sort(often["word"].to_numpy().view(np.uint64))
-
-
-def _pairs(tokens: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs as words and contexts, sorted, and each token's pair."""
-    codes = np.zeros(len(hashes), np.int64)
-    if len(frequent):
-        found = np.searchsorted(frequent, hashes)
-        known = frequent[np.minimum(found, len(frequent) - 1)] == hashes
-        codes[known] = _FIRST + found[known]
-    contexts = np.empty(len(tokens), np.int64)
-    contexts[1:] = codes[tokens[:-1]]
-    contexts[np.cumsum(lengths) - lengths] = _START
-    keys, inverse = np.unique(tokens * np.int64(len(frequent) + _FIRST) + contexts, return_inverse=True)
-    return *np.divmod(keys, len(frequent) + _FIRST), inverse
+def _buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets of hashes; they ascend with the hashes."""
+    return (hashes >> np.uint64(40)).astype(np.int64) * buckets >> 24
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the sums of each row of values by key, and each entry's key."""
+    distinct, number = np.unique(keys, return_inverse=True)
+    return distinct, np.array([np.bincount(number, weights=v, minlength=len(distinct)) for v in values]).reshape(len(values), -1), number
 
 
 def seat(customers: np.ndarray, others: np.ndarray, room: np.ndarray, total: float, discount: float, strength: float,
@@ -145,30 +131,27 @@ def _discount(once: float, twice: float) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", rarity: float = 2.0,
+def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
                 sweeps: int = 4, samples: int = 3, strength: float = 1.0, parent_strength: float = 1.0) -> DataFrame:
     """Per document: ``doc_id``, ``training``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Tokens are the lower-cased words of a text and its end.  The model learns from rows where
-    ``training`` holds (null: not).  Words that occur there more often than ``rarity`` times the square root
-    of its number of tokens, or a thousandth of it if that is less, have a context restaurant.
+    ``training`` holds (null: not).  Every word that precedes another there has a context restaurant.
     ``n_known`` tokens occur in training; all others are one event, the unknown word.  ``base_score`` is the log10 probability by
     word counts plus one, ``score`` that of this model.  Null and empty texts have their end only.  Without training rows each token is unknown, with probability one.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), utf8(text).alias("text"))
     blocks = stored(_token_blocks(rows), "pitman-yor-tokens")
     tokens = blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = _frequent_words(blocks, min(rarity * tokens ** 0.5, tokens / 1000), tokens)
-    width = len(frequent) + _FIRST
     buckets = max(128, tokens // _BLOCK_TOKENS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 hashes, lengths = _unpacked(row["words"], "u8"), _unpacked(row["lengths"], "i8")
-                word, context, pair = _pairs(_unpacked(row["tokens"], "i4"), lengths, hashes, frequent)
+                word, context, pair = _pairs(_unpacked(row["tokens"], "i4"), lengths, hashes)
                 count = np.bincount(pair[np.repeat(row["training"], lengths)], minlength=len(word))
-                bucket = (hashes >> np.uint64(40)).astype(np.int64) * buckets >> 24
+                bucket = _buckets_of(hashes, buckets)
                 used, runs = np.unique(word, return_counts=True)
                 ends = np.cumsum(runs)
                 cuts = np.flatnonzero(np.diff(bucket[used], prepend=-1, append=buckets))
@@ -176,7 +159,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 for a, b in zip(cuts, cuts[1:]):
                     entries = slice(ends[a] - runs[a], ends[b - 1])
                     out.append({"bucket": int(bucket[used[a]]), "block": row["block"], "words": _packed(hashes[used[a:b]]), "runs": _packed(runs[a:b].astype("i4")),
-                                "contexts": _packed(context[entries].astype("i4")), "counts": _packed(count[entries].astype("i8"))})
+                                "contexts": _packed(hashes[context[entries]]), "counts": _packed(count[entries].astype("i8"))})
                 yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("words", pa.binary()), ("runs", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary())]))
 
     asked = stored(blocks.select("block", "training", "lengths", "tokens", "words").mapInArrow(
@@ -184,7 +167,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bucket's training pairs with their summed counts and a first seating."""
-        word, context, count = (np.empty(0, k) for k in ("u8", "i8", "i8"))
+        word, context, count = (np.empty(0, k) for k in ("u8", "u8", "i8"))
         bucket = None
         for batch in batches:
             for row in batch.to_pylist():
@@ -192,74 +175,111 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 new = _unpacked(row["counts"], "i8")
                 seen = new > 0
                 word = np.concatenate([word, np.repeat(_unpacked(row["words"], "u8"), _unpacked(row["runs"], "i4"))[seen]])
-                context = np.concatenate([context, _unpacked(row["contexts"], "i4")[seen]])
+                context = np.concatenate([context, _unpacked(row["contexts"], "u8")[seen]])
                 count = np.concatenate([count, new[seen]])
                 order = np.lexsort((context, word))
                 word, context, count = word[order], context[order], count[order]
                 starts = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (context[1:] != context[:-1]))) if len(word) else np.empty(0, np.int64)
                 word, context, count = word[starts], context[starts], np.add.reduceat(count, starts) if len(starts) else count
-        yield _state(bucket, word, context, count, np.where(context == _PARENT, count, 1)[None], width)
+        yield _state(bucket, word, context, count, np.ones((1, len(count)), np.int64))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A bucket's customers and tables of each context, for the bucket of the context."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                _, context, count, tables = _opened(row)
+                contexts, sums, _ = _summed(context, np.vstack([count, tables]))
+                cuts = np.flatnonzero(np.diff(_buckets_of(contexts, buckets), prepend=-1, append=buckets))
+                out = [{"bucket": int(_buckets_of(contexts[a:a + 1], buckets)[0]), "sender": row["bucket"], "contexts": _packed(contexts[a:b]),
+                        "sums": _packed(sums[:, a:b].astype("i8"))} for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_pylist(out, schema=_SUMS)
+
+    def add(reply: bool):
+        """Totals of a bucket's contexts: in one row, or the part of each sender."""
+
+        def total(sent: pa.Table) -> pa.Table:
+            rows = sent.to_pylist()
+            parts = [_unpacked(r["contexts"], "u8") for r in rows]
+            contexts, sums, number = _summed(np.concatenate(parts), np.hstack([_unpacked(r["sums"], "i8").reshape(-1, len(p)) for r, p in zip(rows, parts)]))
+            sums = sums.astype("i8")
+            if not reply:
+                return pa.Table.from_pylist([{"bucket": rows[0]["bucket"], "sender": None, "contexts": _packed(contexts), "sums": _packed(sums)}], schema=_SUMS)
+            ends = np.cumsum([len(p) for p in parts])
+            return pa.Table.from_pylist([{"bucket": r["sender"], "sender": r["bucket"], "contexts": r["contexts"], "sums": _packed(sums[-1, number[end - len(p):end]])}
+                                         for r, p, end in zip(rows, parts, ends)], schema=_SUMS)
+
+        return total
+
+    def context_totals(state: DataFrame, reply: bool) -> DataFrame:
+        return state.mapInArrow(send, _SUMS_KIND).groupBy("bucket").applyInArrow(add(reply), _SUMS_KIND)
 
     def reseat(rounds: int, kept: int, totals: "_Totals"):
         """Rounds of sampling over each bucket's words, of which the last ones are kept; restaurants have the totals of the state before."""
 
-        def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables_of, everyone = totals.tables[-1], totals.tables[-1].sum()
-            for batch in batches:
-                for row in batch.to_pylist():
-                    word, context, count, tables = _opened(row)
-                    tables, own, drawn = tables[-1].copy(), context != _PARENT, []
-                    number = np.unique(word, return_inverse=True)[1]
-                    random = np.random.default_rng([rounds, row["bucket"]])
-                    for _ in range(rounds):
-                        elsewhere = np.bincount(number, weights=tables)[number] - tables
-                        tables[own] = seat(count[own], elsewhere[own], np.maximum(tables_of[context] - tables, 0)[own], everyone, totals.discount,
-                                           strength, totals.parent_discount, parent_strength, random)
-                        drawn.append(tables.copy())
-                    yield _state(row["bucket"], word, context, count, np.array(drawn[-kept:]), width)
+        def sweep(seating: pa.Table, replies: pa.Table) -> pa.Table:
+            row, replies = seating.to_pylist()[0], replies.sort_by("sender").to_pylist()
+            word, context, count, tables = _opened(row)
+            tables, drawn = tables[-1].copy(), []
+            if replies:
+                contexts, sums = (np.concatenate([_unpacked(r[name], kind) for r in replies]) for name, kind in (("contexts", "u8"), ("sums", "i8")))
+                tables_of = sums[np.searchsorted(contexts, context)]
+            else:
+                tables_of = tables
+            number = np.unique(word, return_inverse=True)[1]
+            random = np.random.default_rng([rounds, row["bucket"]])
+            for _ in range(rounds):
+                elsewhere = np.bincount(number, weights=tables)[number] - tables if len(tables) else tables
+                tables = seat(count, elsewhere, np.maximum(tables_of - tables, 0), totals.tables[-1], totals.discount,
+                              strength, totals.parent_discount, parent_strength, random)
+                drawn.append(tables)
+            return pa.Table.from_batches([_state(row["bucket"], word, context, count, np.array(drawn[-kept:]))])
 
         return sweep
 
     state = stored(asked.groupBy("bucket").applyInArrow(merge, _STATE), "pitman-yor-seating")
     for rounds, kept in ((sweeps, 1), (samples, samples)):
-        state = stored(state.mapInArrow(reseat(rounds, kept, _totals(state, 1, width)), _STATE), "pitman-yor-seating")
-    totals = _totals(state, samples, width)
+        replies = context_totals(state, True)
+        state = stored(state.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(reseat(rounds, kept, _totals(state)), _STATE), "pitman-yor-seating")
+    totals = _totals(state)
+    seated = state.drop("totals").join(context_totals(state, False).select("bucket", F.col("contexts").alias("own_contexts"), "sums"), "bucket", "left")
 
     def answer(questions: pa.Table, seating: pa.Table) -> pa.Table:
-        """Log probabilities of a bucket's pairs and training counts of its words, for each block."""
-        word, context, count, tables = _opened(seating.to_pylist()[0])
-        distinct, number = np.unique(word, return_inverse=True)
-        distinct, keys = np.append(distinct, np.uint64(0)), np.append(number * width + context, -1)
-        counts = np.append(np.bincount(number, weights=count, minlength=len(distinct) - 1), 0)
-        count, tables = np.append(count, 0), np.column_stack([tables, np.zeros(len(tables), np.int64)])
+        """For each block: what its pairs have at their tables, and its words' training counts, parent probabilities and totals as contexts."""
+        seating = seating.to_pylist()[0]
+        word, context, count, tables = _opened(seating)
+        distinct, sums, number = _summed(word, np.vstack([count, tables]))
+        contexts, place = np.unique(context, return_inverse=True)
+        keys, here = number * len(contexts) + place, count - totals.discount * tables.mean(axis=0)
+        own = _unpacked(seating["own_contexts"], "u8") if seating["own_contexts"] else np.empty(0, "u8")
+        own_sums = _unpacked(seating["sums"], "i8").reshape(1 + samples, -1) if len(own) else np.empty((1 + samples, 0), "i8")
         rows = []
         for row in questions.to_pylist():
-            asked_words, runs, contexts = _unpacked(row["words"], "u8"), _unpacked(row["runs"], "i4"), _unpacked(row["contexts"], "i4")
-            at = np.searchsorted(distinct[:-1], asked_words)
-            at[distinct[at] != asked_words] = len(distinct) - 1
-            place = np.repeat(at, runs)
-            entry = np.searchsorted(keys[:-1], place * width + contexts)
-            entry[keys[entry] != place * width + contexts] = len(keys) - 1
-            chance = np.zeros(len(contexts))
-            for sample, sampled in enumerate(tables):
-                customers = np.append(np.bincount(number, weights=sampled[:-1], minlength=len(distinct) - 1), 0)
-                chance += totals.chance(sample, contexts, count[entry], sampled[entry], customers[place], strength, parent_strength)
-            rows.append({"block": row["block"], "bucket": row["bucket"], "scores": _packed(np.log10(chance / len(tables)).astype("f4")), "counts": _packed(counts[at].astype("i8"))})
-        return pa.Table.from_pylist(rows, schema=pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("scores", pa.binary()), ("counts", pa.binary())]))
-
-    answers = asked.drop("counts").groupBy("bucket").cogroup(state.groupBy("bucket")).applyInArrow(
-        answer, "block bigint, bucket bigint, scores binary, counts binary")
+            words, runs = _unpacked(row["words"], "u8"), _unpacked(row["runs"], "i4")
+            at, known = _found(distinct, words)
+            of, seen = _found(contexts, _unpacked(row["contexts"], "u8"))
+            entry, met = _found(keys, np.where(seen & np.repeat(known, runs), np.repeat(at, runs) * len(contexts) + of, -1))
+            rows.append({"block": row["block"], "bucket": row["bucket"], "here": _packed(_taken(here[None], entry, met).astype("f4")),
+                         "words": _packed(np.vstack([_taken(sums[:1], at, known), totals.parent(_taken(sums[1:], at, known), parent_strength),
+                                                     _taken(own_sums, *_found(own, words))]).T.astype("f8"))})
+        return pa.Table.from_pylist(rows, schema=pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("here", pa.binary()), ("words", pa.binary())]))
+
+    answers = asked.drop("counts").groupBy("bucket").cogroup(seated.groupBy("bucket")).applyInArrow(
+        answer, "block bigint, bucket bigint, here binary, words binary")
 
     def add_up(block: pa.Table, answered: pa.Table) -> pa.Table:
         row, answered = block.drop(["doc_ids"]).to_pylist()[0], answered.sort_by("bucket")
         tokens, lengths = _unpacked(row["tokens"], "i4"), _unpacked(row["lengths"], "i8")
-        pair = _pairs(tokens, lengths, _unpacked(row["words"], "u8"), frequent)[2]
-        scores = np.concatenate([_unpacked(x, "f4") for x in answered["scores"].to_pylist()]).astype(np.float64)
-        counts = np.concatenate([_unpacked(x, "i8") for x in answered["counts"].to_pylist()])
-        base = np.log10((counts + 1) / (totals.customers.sum() + totals.distinct + 1))
+        word, context, pair = _pairs(tokens, lengths, _unpacked(row["words"], "u8"))
+        here = np.concatenate([_unpacked(x, "f4") for x in answered["here"].to_pylist()]).astype(np.float64)
+        columns = np.concatenate([_unpacked(x, "f8").reshape(-1, 2 + 2 * samples) for x in answered["words"].to_pylist()]).T
+        counts, parents, customers, tables = columns[0], columns[1:1 + samples], columns[1 + samples], columns[2 + samples:]
+        for p, t in zip(parents, tables):
+            here += (strength + totals.discount * t[context]) * p[word] / samples
+        scores = np.log10(here / (strength + customers[context]))
+        base = np.log10((counts + 1) / (totals.customers + totals.distinct + 1))
         starts = np.cumsum(lengths) - lengths
         return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "training": row["training"], "n_tokens": lengths,
-                         "n_known": np.add.reduceat((counts > 0)[tokens].astype(np.int64), starts), "train_tokens": np.full(len(lengths), int(totals.customers.sum())),
+                         "n_known": np.add.reduceat((counts > 0)[tokens].astype(np.int64), starts), "train_tokens": np.full(len(lengths), int(totals.customers)),
                          "base_score": np.add.reduceat(base[tokens], starts), "score": np.add.reduceat(scores[pair], starts)})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -267,49 +287,54 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         add_up, f"doc_id {kind}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
-_STATE = "bucket bigint, words binary, contexts binary, counts binary, tables binary, totals array<struct<at:bigint,value:double>>"
+_STATE = "bucket bigint, words binary, contexts binary, counts binary, tables binary, totals array<double>"
+_SUMS = pa.schema([("bucket", pa.int64()), ("sender", pa.int64()), ("contexts", pa.binary()), ("sums", pa.binary())])
+_SUMS_KIND = "bucket bigint, sender bigint, contexts binary, sums binary"
+
+
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of wanted values in sorted keys, and which of them are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _taken(values: np.ndarray, at: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Columns of values, zero where there is none."""
+    return np.where(there, values[:, at], 0) if values.shape[1] else np.zeros((len(values), len(at)))
 
 
-def _state(bucket: int, word: np.ndarray, context: np.ndarray, count: np.ndarray, tables: np.ndarray, width: int) -> pa.RecordBatch:
-    """A bucket's pairs with one or more sampled numbers of tables, and its share of the restaurants' totals."""
-    distinct, number = np.unique(word, return_inverse=True)
-    own, sent = count[context != _PARENT], np.bincount(number, weights=tables[-1])
-    totals = np.concatenate([[len(distinct), (own == 1).sum(), (own == 2).sum(), (sent == 1).sum(), (sent == 2).sum()],
-                             np.bincount(context, weights=count, minlength=width), *(np.bincount(context, weights=t, minlength=width) for t in tables)]).astype(np.float64)
-    at = np.flatnonzero(totals)
-    entries = pa.StructArray.from_arrays([pa.array(at), pa.array(totals[at])], ["at", "value"])
-    return pa.RecordBatch.from_pydict({"bucket": [bucket], "words": [_packed(word)], "contexts": [_packed(context.astype("i4"))], "counts": [_packed(count.astype("i8"))],
-                                       "tables": [_packed(tables.astype("i8"))], "totals": pa.ListArray.from_arrays([0, len(at)], entries)})
+def _state(bucket: int, word: np.ndarray, context: np.ndarray, count: np.ndarray, tables: np.ndarray) -> pa.RecordBatch:
+    """A bucket's pairs with one or more sampled numbers of tables, and its share of the model's totals."""
+    distinct, sent, _ = _summed(word, tables)
+    totals = [len(distinct), (count == 1).sum(), (count == 2).sum(), (sent[-1] == 1).sum(), (sent[-1] == 2).sum(), count.sum(), *tables.sum(axis=1)]
+    return pa.RecordBatch.from_pydict({"bucket": [bucket], "words": [_packed(word)], "contexts": [_packed(context)], "counts": [_packed(count.astype("i8"))],
+                                       "tables": [_packed(tables.astype("i8"))], "totals": [[float(t) for t in totals]]})
 
 
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     count = _unpacked(row["counts"], "i8")
     tables = _unpacked(row["tables"], "i8")
-    return _unpacked(row["words"], "u8"), _unpacked(row["contexts"], "i4").astype(np.int64), count, tables.reshape(-1, len(count)) if len(count) else np.empty((1, 0), np.int64)
+    return _unpacked(row["words"], "u8"), _unpacked(row["contexts"], "u8"), count, tables.reshape(-1, len(count)) if len(count) else np.empty((1, 0), np.int64)
 
 
 class _Totals:
-    """Customers and tables of each restaurant; in the parent's place, the words that sit there directly."""
+    """Words, customers and tables of all restaurants together, the tables by sample."""
 
-    def __init__(self, sums: np.ndarray, width: int):
-        self.distinct, once, twice, parent_once, parent_twice = sums[:5]
-        self.customers, self.tables = sums[5:5 + width], sums[5 + width:].reshape(-1, width)
+    def __init__(self, sums: list[float]):
+        self.distinct, once, twice, parent_once, parent_twice, self.customers, *self.tables = sums
         self.discount, self.parent_discount = _discount(once, twice), _discount(parent_once, parent_twice)
 
-    def chance(self, sample: int, contexts, count, tables, customers, strength: float, parent_strength: float) -> np.ndarray:
-        """Predictive probabilities of words; those without customers in the parent are the unknown word."""
-        everyone = self.tables[sample].sum() + parent_strength
-        new = (parent_strength + self.parent_discount * self.distinct) / everyone
-        parent = np.where(customers > 0, (customers - self.parent_discount) / everyone, new)
-        here = (count - self.discount * tables + (strength + self.discount * self.tables[sample][contexts]) * parent) / (strength + self.customers[contexts])
-        return np.where(contexts == _PARENT, parent, here)
+    def parent(self, customers: np.ndarray, strength: float) -> np.ndarray:
+        """The parent's probabilities of words by sample; those without customers there are the unknown word."""
+        everyone = np.array(self.tables)[:, None] + strength
+        return np.where(customers > 0, customers - self.parent_discount, strength + self.parent_discount * self.distinct) / everyone
 
 
-def _totals(state: DataFrame, samples: int, width: int) -> _Totals:
-    sums = state.select(F.inline("totals")).groupBy("at").agg(F.sum("value").alias("value")).toArrow()
-    values = np.zeros(5 + (1 + samples) * width)
-    values[sums["at"].to_numpy()] = sums["value"].to_numpy()
-    return _Totals(values, width)
+def _totals(state: DataFrame) -> _Totals:
+    sums = state.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("sum")).orderBy("pos").collect()
+    return _Totals([r["sum"] for r in sums] or [0.0] * 7)
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,3 +196,11 @@ def test_language_model_scores(spark, docs):
     assert sum(-r.score for r in held_out) < 0.4 * sum(-r.base_score for r in held_out)
     assert pitman_yor.score_texts(docs.limit(0), F.lit(True)).count() == 0
     assert all(r.score == 0 for r in pitman_yor.score_texts(docs, F.lit(False)).collect())
+
+
+def test_rare_words_predict_the_next_one(spark):
+    # Made-up pairs: each first word occurs a few times and always has the same successor.
+    texts = [" ".join(f"a{i} b{i}" for i in np.random.default_rng(seed).permutation(2000)) for seed in range(6)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = next(r for r in pitman_yor.score_texts(table, F.col("doc_id") > 0).collect() if not r.training)
+    assert held_out.score > 0.7 * held_out.base_score
