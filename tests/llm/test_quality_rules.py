@@ -45,9 +45,9 @@ def test_false_rejections_stay_below_the_risk(spark):
     """Over 40 strata of made-up measures, none may lose more than the allowed share of good rows."""
     random, rows = np.random.default_rng(8), []
     for stratum in range(40):
-        good = random.exponential(1 + stratum % 3, 2000)
+        good = random.exponential(1 + stratum % 3, 8000)
         rows += [(stratum, float(x), 0.5, True, i % 4 > 0) for i, x in enumerate(good)]
-        rows += [(stratum, float(x), 0.5, False, i % 4 > 0) for i, x in enumerate(good[:200] + 15)]
+        rows += [(stratum, float(x), 0.5, False, i % 4 > 0) for i, x in enumerate(good[:800] + 20)]
     rows += [(99, 1.0, 0.5, i > 3, True) for i in range(20)]  # too few labels for any promise
     labelled = spark.createDataFrame(rows, "stratum int, noise double, flat double, good boolean, tested boolean")
     found = {r.stratum: r.cutoffs for r in certified_cutoffs(labelled, "stratum", ["noise", "flat"]).collect()}
@@ -56,7 +56,7 @@ def test_false_rejections_stay_below_the_risk(spark):
         assert cutoffs.flat is None  # says nothing about quality
         scale = 1 + stratum % 3
         assert np.exp(-cutoffs.noise / scale) <= 0.02  # the true rate of false rejections
-        assert np.exp(-max(0, cutoffs.noise - 15) / scale) > 0.5  # the true share of bad rows caught
+        assert np.exp(-max(0, cutoffs.noise - 20) / scale) > 0.5  # the true share of bad rows caught
 
 
 def test_verdicts(spark):
