@@ -60,8 +60,10 @@ class _Scan:
     is fresh.  The marks may stand for other phrases too, which costs time but no accuracy: the caller checks.
     """
 
-    def __init__(self, frequent: np.ndarray, fresh: np.ndarray, longest: int, count_words: bool):
-        self.frequent, self.fresh, self.longest, self.count_words = frequent, fresh, longest, count_words
+    def __init__(self, places: np.ndarray, values: np.ndarray, longest: int, count_words: bool):
+        self.frequent, self.fresh = bitmaps = np.zeros((2, _BITS // 64), np.uint64)
+        bitmaps[:, places] = values
+        self.longest, self.count_words = longest, count_words
         self.hashes = _WordHashes()
 
     @staticmethod
@@ -95,14 +97,15 @@ def _phrase_slot() -> Column:
     return F.aggregate(F.split("phrase", " "), F.xxhash64("group"), mix).bitwiseAND(F.lit(_BITS - 1))
 
 
-def _bitmaps(frequent: DataFrame, oldest: int) -> np.ndarray:
-    """Bitmaps of all frequent phrases, and of those that got there in step ``oldest`` or later."""
+def _marks(frequent: DataFrame, oldest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps of all frequent phrases, and of those that got there in step ``oldest`` or later.
+
+    Only the 64-bit words with a mark are given: their places, and their values in both bitmaps.
+    """
     slots = frequent.select(_phrase_slot().alias("slot"), (F.col("reached") >= oldest).alias("fresh")).selectExpr(
         "shiftright(slot, 6) as at", "shiftleft(1L, cast(slot & 63 as int)) as bit", "fresh")
     found = slots.groupBy("at").agg(F.bit_or("bit").alias("frequent"), F.bit_or(F.when(F.col("fresh"), F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias("fresh")).toArrow()
-    bitmaps = np.zeros((2, _BITS // 64), np.int64)
-    bitmaps[:, found["at"].to_numpy()] = found["frequent"].to_numpy(), found["fresh"].to_numpy()
-    return bitmaps.view(np.uint64)
+    return found["at"].to_numpy(), np.stack([found["frequent"].to_numpy(), found["fresh"].to_numpy()]).view(np.uint64)
 
 
 def frequent_phrases(docs: DataFrame, group: str, text: str, least: int = 100, longest: int = 5, shards: int = 3) -> DataFrame:
@@ -120,10 +123,10 @@ def frequent_phrases(docs: DataFrame, group: str, text: str, least: int = 100, l
     for step in range(shards * longest):
         # Phrases that became frequent in the last cycle: whatever they start is being counted now.
         frequent = state.where(F.col("reached").isNotNull() & F.col("length").between(1, longest - 1))
-        bitmaps = _bitmaps(frequent, step - shards)
-        if step >= shards and not bitmaps[1].any():
+        places, values = _marks(frequent, step - shards)
+        if step >= shards and not values[1].any():
             break
-        marks = spark.sparkContext.broadcast(bitmaps)
+        marks = spark.sparkContext.broadcast((places, values))
 
         def count(batches: Iterator[pa.RecordBatch], marks=marks, step=step) -> Iterator[pa.RecordBatch]:
             scan = _Scan(*marks.value, longest, step < shards)
@@ -151,6 +154,7 @@ def frequent_phrases(docs: DataFrame, group: str, text: str, least: int = 100, l
         merged = merged.withColumn("reached", F.coalesce("reached", F.when(F.col("n") >= least, step)))
         # Phrases that stayed rare over a full cycle are done with.
         state = stored(merged.where((F.col("length") == 0) | F.col("reached").isNotNull() | (F.col("since") + shards - 1 > step)), "phrases")
+        marks.destroy()  # the step's result is stored
     return state.where((F.col("length") == 0) | F.col("reached").isNotNull()).select("group", "length", "phrase", "n")
 
 
