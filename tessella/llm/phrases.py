@@ -3,16 +3,21 @@
 The documents are dealt into shards that are scanned in turn, again and again.  Words are counted
 from the start.  A longer phrase joins in as soon as both phrases that are one word shorter have been
 seen often enough, while those may still be being counted, and leaves after one full cycle: it has then
-met every document once.  So all lengths are counted side by side, and each count is exact.
+met every document once.  So all lengths are counted side by side.
+
+The scans count phrases by number, in NumPy arrays.  Different phrases may share a number, so a last scan
+spells out the phrases found and counts them by their words.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessella.llm.batches import stored, utf8
 from tessella.session import new_workspace, read_table
@@ -20,13 +25,19 @@ from tessella.session import new_workspace, read_table
 # A-Z become a-z; the characters that end a piece of text become full stops.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 # Texts are read about this many bytes at a time.
-_CHUNK = 4 << 20
+_CHUNK = 1 << 20
 # Frequent phrases are marked in a bitmap of this many bits (8 MB), whatever the size of the corpus.
-_BITS = 1 << 26
+_MARK_BITS = 26
+_MARK_BYTES = 1 << _MARK_BITS - 3
+# Phrases a task gathers before it hands their counts on, and phrases it spells out before it does.
+_HELD, _SPELT = 1 << 22, 1 << 19
+# Text behind one range of phrase numbers, whose counts are added up in one task.
+_RANGE_BYTES = 32 << 20
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """Hashes of words, remembered up to a size; full stops have none."""
+class _WordNumbers(dict):
+    """32-bit numbers of words, remembered up to a size; full stops have number 0."""
 
     held = 0
 
@@ -37,75 +48,178 @@ class _WordHashes(dict):
             self.clear()
             self.held = 0
         self.held += len(word) + 100
-        self[word] = found = xxhash.xxh64_intdigest(word, 42)
+        self[word] = found = xxhash.xxh32_intdigest(word, 42) or 1
         return found
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint32, len(words))
 
-def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The words of some texts, with full stops between pieces; no piece is spread over two lists."""
-    data = b".".join(texts).translate(_PLAIN)
-    start = 0
-    while start < len(data):
-        end = data.find(b".", start + _CHUNK)
-        end = len(data) if end < 0 else end
-        yield data[start:end].replace(b".", b" . ").split()
-        start = end + 1
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Groups and words of some texts, with full stops between pieces; no piece is spread over two lists."""
+    for batch in batches:
+        texts = defaultdict(list)
+        for group, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            texts[group].append(text)
+        for group, some in texts.items():
+            data = b".".join(some).translate(_PLAIN)
+            start = 0
+            while start < len(data):
+                end = data.find(b".", start + _CHUNK)
+                end = len(data) if end < 0 else end
+                yield group, data[start:end].replace(b".", b" . ").split()
+                start = end + 1
 
-class _Scan:
-    """Counts the phrases that are due in one step.
 
-    ``frequent`` marks phrases seen often enough in earlier steps; ``fresh`` those that
-    got there within the last cycle.  A phrase is due if both phrases one word shorter are frequent and one of them
-    is fresh.  The marks may stand for other phrases too, which costs time but no accuracy: the caller checks.
-    """
+def _squeezed(bitmap: np.ndarray) -> bytes:
+    return pa.Codec("zstd").compress(bitmap.tobytes(), asbytes=True)
+
+
+def _expanded(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.Codec("zstd").decompress(data, size), np.uint8)
+
+
+class _Marks:
+    """Bitmaps of the phrases seen often enough (``frequent``), and of those that got there within the last cycle (``fresh``).
 
-    def __init__(self, places: np.ndarray, values: np.ndarray, longest: int, count_words: bool):
-        self.frequent, self.fresh = bitmaps = np.zeros((2, _BITS // 64), np.uint64)
-        bitmaps[:, places] = values
-        self.longest, self.count_words = longest, count_words
-        self.hashes = _WordHashes()
-
-    @staticmethod
-    def marked(bitmap: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-        slots = phrases & np.uint64(_BITS - 1)
-        return (bitmap[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-    def count(self, group: str, words: list[bytes]) -> Iterator[tuple[int, Counter]]:
-        if self.count_words:
-            found = Counter(words)
-            found.pop(b".", None)
-            yield 0, Counter({b"": found.total()})
-            yield 1, found
-        hashes = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        turned = lambda h: h << np.uint64(9) | h >> np.uint64(55)
-        phrases, possible = turned(np.uint64(xxhash.xxh64_intdigest(group.encode(), 42))) ^ hashes, hashes != 0
-        for length in range(2, self.longest + 1):
-            frequent = possible & self.marked(self.frequent, phrases)
-            fresh = frequent & self.marked(self.fresh, phrases)
-            possible = frequent[:-1] & frequent[1:]
-            if not possible.any():
-                return
-            due = np.flatnonzero(possible & (fresh[:-1] | fresh[1:])).tolist()
-            yield length, Counter(b" ".join(words[i:i + length]) for i in due)
-            phrases = turned(phrases[:-1]) ^ hashes[length - 1:]
-
-
-def _phrase_slot() -> Column:
-    """Where ``phrase`` of ``group`` stands in the bitmap: the same mixture of word hashes as in ``_Scan``."""
-    mix = lambda seen, word: F.shiftleft(seen, 9).bitwiseXOR(F.shiftrightunsigned(seen, 55)).bitwiseXOR(F.xxhash64(word))
-    return F.aggregate(F.split("phrase", " "), F.xxhash64("group"), mix).bitwiseAND(F.lit(_BITS - 1))
-
-
-def _marks(frequent: DataFrame, oldest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmaps of all frequent phrases, and of those that got there in step ``oldest`` or later.
-
-    Only the 64-bit words with a mark are given: their places, and their values in both bitmaps.
+    A mark may stand for several phrases.  It then counts from the first of them on, so that every phrase
+    built on it still gets one full cycle.
     """
-    slots = frequent.select(_phrase_slot().alias("slot"), (F.col("reached") >= oldest).alias("fresh")).selectExpr(
-        "shiftright(slot, 6) as at", "shiftleft(1L, cast(slot & 63 as int)) as bit", "fresh")
-    found = slots.groupBy("at").agg(F.bit_or("bit").alias("frequent"), F.bit_or(F.when(F.col("fresh"), F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias("fresh")).toArrow()
-    return found["at"].to_numpy(), np.stack([found["frequent"].to_numpy(), found["fresh"].to_numpy()]).view(np.uint64)
+
+    def __init__(self, frequent: np.ndarray, fresh: np.ndarray):
+        self.bitmaps = [_squeezed(frequent), _squeezed(fresh)]
+
+    def opened(self) -> list[np.ndarray]:
+        return [_expanded(b, _MARK_BYTES) for b in self.bitmaps]
+
+
+def _marked(bitmap: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    at = phrases >> np.uint64(64 - _MARK_BITS)
+    return (bitmap[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & np.uint8(128)).astype(bool)
+
+
+def _phrases(group: str, words: np.ndarray, longest: int, frequent: np.ndarray, fresh: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: the phrases from each word on, whether all shorter ones within are frequent, and whether one of these is fresh."""
+    numbers = words.astype(np.uint64)
+    mixed = lambda seen, word: ((seen ^ seen >> np.uint64(32)) + word) * _ODD
+    seen, possible, recent = mixed(np.full(1, xxhash.xxh64_intdigest(group.encode(), 42), np.uint64), numbers), words != 0, np.zeros(len(words), bool)
+    for length in range(1, longest + 1):
+        yield length, seen, possible, recent
+        possible, recent = possible & _marked(frequent, seen), recent | _marked(fresh, seen)
+        possible, recent = possible[:-1] & possible[1:], recent[:-1] | recent[1:]
+        if not possible.any():
+            return
+        seen = mixed(seen[:-1], numbers[length:])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers byte by byte: first all lowest bytes, and so on, which compresses well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct 32-bit keys in order, with the sums of their counts."""
+    if not len(keys):
+        return keys, counts
+    pairs = np.sort(keys.astype(np.uint64) << np.uint64(32) | counts)
+    keys = (pairs >> np.uint64(32)).astype(np.uint32)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(pairs & np.uint64(0xFFFFFFFF), first)
+
+
+_COUNTS = "range int, step int, keys binary, counts binary, marks binary"
+
+
+def _count_rows(at: int, step: int, keys: np.ndarray, counts: np.ndarray, marks: bytes | None) -> pa.RecordBatch:
+    columns = [pa.array([at], pa.int32()), pa.array([step], pa.int32()), *(pa.array([b], pa.binary()) for b in (_packed(np.diff(keys, prepend=np.uint32(0))), _packed(counts), marks))]
+    return pa.RecordBatch.from_arrays(columns, ["range", "step", "keys", "counts", "marks"])
+
+
+def _scan(marks, step: int, shards: int, longest: int, least: int, range_bits: int):
+    """Counts the phrases that are due in one step, by ranges of their numbers."""
+
+    def handed_on(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.unique(np.concatenate(found) >> np.uint64(32 - range_bits), return_counts=True)
+        ranges = (keys >> np.uint64(32)).astype(np.int64)
+        ends = np.flatnonzero(np.diff(ranges, append=-1)) + 1
+        for start, end in zip([0, *ends[:-1]], ends):
+            # Counts matter up to the threshold only.
+            yield _count_rows(int(ranges[start]), step, keys[start:end].astype(np.uint32), np.minimum(counts[start:end], least), None)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmaps, found, held = marks.value.opened(), [], 0
+        for batch in batches:
+            for group, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for length, phrases, possible, recent in _phrases(group, np.frombuffer(data.as_buffer(), "<u4"), longest, *bitmaps):
+                    due = phrases[possible & recent if length > 1 else possible] if length > 1 or step < shards else phrases[:0]
+                    found.append(due)
+                    held += len(due)
+                if held > _HELD:
+                    yield from handed_on(found)
+                    found, held = [], 0
+        if held:
+            yield from handed_on(found)
+
+    return count
+
+
+def _add_up(step: int, least: int, range_bits: int):
+    """Adds up one range: the counts of this step, and marks for phrases with ``least`` occurrences within the last cycle."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        at = rows["range"][0].as_py()
+        parts = [(s, np.cumsum(_unpacked(k), dtype=np.uint32), _unpacked(c)) for s, k, c in zip(*(rows[c].to_pylist() for c in ("step", "keys", "counts")))]
+        joined = lambda some: _added(*(np.concatenate([p[i] for p in some]) for i in (1, 2)))
+        now = [p for p in parts if p[0] == step]
+        keys, counts = joined(now) if now else (np.zeros(0, np.uint32),) * 2
+        cycle, totals = joined([(step, keys, np.minimum(counts, least)), *(p for p in parts if p[0] < step)])
+        bits = np.zeros(1 << _MARK_BITS - range_bits, bool)
+        bits[cycle[totals >= least] >> np.uint32(32 - _MARK_BITS + range_bits)] = True
+        marks = _squeezed(np.packbits(bits)) if bits.any() else None
+        return pa.Table.from_batches([_count_rows(at, step, keys, np.minimum(counts, least), marks)])
+
+    return add
+
+
+def _spell(marks, longest: int):
+    """Counts the marked phrases by their words; length 0 stands for all words."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (frequent, _), numbers, found = marks.value.opened(), _WordNumbers(), defaultdict(Counter)
+
+        def handed_on() -> Iterator[pa.RecordBatch]:
+            for (group, length), some in found.items():
+                yield pa.RecordBatch.from_arrays([pa.array([group] * len(some), pa.string()), pa.array([length] * len(some), pa.int32()),
+                                                  pa.array(list(some), pa.binary()), pa.array(list(some.values()), pa.int64())], ["group", "length", "phrase", "n"])
+            found.clear()
+
+        for group, words in _chunks(batches):
+            for length, phrases, possible, _ in _phrases(group, numbers.of(words), longest, frequent, frequent):
+                if length == 1:
+                    found[group, 0][b""] += int(possible.sum())
+                chosen = compress(zip(*(islice(words, i, None) for i in range(length))), (possible & _marked(frequent, phrases)).tolist())
+                found[group, length].update(map(b" ".join, chosen))
+            if sum(map(len, found.values())) > _SPELT:
+                yield from handed_on()
+        yield from handed_on()
+
+    return spell
+
+
+def _number_words(shards: int):
+    """The words of the texts as numbers, dealt into shards."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, first = _WordNumbers(), TaskContext.get().partitionId()
+        for i, (group, words) in enumerate(_chunks(batches), first):
+            yield pa.RecordBatch.from_arrays([pa.array([group], pa.string()), pa.array([numbers.of(words).astype("<u4").tobytes()], pa.binary()),
+                                              pa.array([i % shards], pa.int32())], ["group", "words", "shard"])
+
+    return number
 
 
 def frequent_phrases(docs: DataFrame, group: str, text: str, least: int = 100, longest: int = 5, shards: int = 3) -> DataFrame:
@@ -116,46 +230,32 @@ def frequent_phrases(docs: DataFrame, group: str, text: str, least: int = 100, l
     texts are empty, null groups are ``und``.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "phrase-shards")
-    docs.select(F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("und")).alias("group"), utf8(F.col(f"`{text}`")).alias("text"),
-                (F.monotonically_increasing_id() % shards).cast("int").alias("shard")).write.partitionBy("shard").parquet(folder)
-    rows = spark.read.schema("group string, text binary, shard int").parquet(folder)
-    state = spark.createDataFrame([], "group string, length int, phrase string, n bigint, since int, reached int")
+    texts = docs.select(F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("und")).alias("group"), utf8(F.col(f"`{text}`")).alias("text"))
+    texts.mapInArrow(_number_words(shards), "group string, words binary, shard int").write.partitionBy("shard").parquet(folder)
+    rows = spark.read.schema("group string, words binary, shard int").parquet(folder)
+    size = rows.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    range_bits = min(20, max(6, (size // shards // _RANGE_BYTES).bit_length()))
+    frequent, newly, counts = np.zeros(_MARK_BYTES, np.uint8), [], []
     for step in range(shards * longest):
-        # Phrases that became frequent in the last cycle: whatever they start is being counted now.
-        frequent = state.where(F.col("reached").isNotNull() & F.col("length").between(1, longest - 1))
-        places, values = _marks(frequent, step - shards)
-        if step >= shards and not values[1].any():
+        fresh = np.bitwise_or.reduce([np.zeros_like(frequent), *newly[-shards:]])
+        if step >= shards and not fresh.any():
             break
-        marks = spark.sparkContext.broadcast((places, values))
-
-        def count(batches: Iterator[pa.RecordBatch], marks=marks, step=step) -> Iterator[pa.RecordBatch]:
-            scan = _Scan(*marks.value, longest, step < shards)
-            for batch in batches:
-                texts = defaultdict(list)
-                for name, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    texts[name].append(data)
-                for name, some in texts.items():
-                    for words in _chunks(some):
-                        for length, found in scan.count(name, words):
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array([name] * len(found), pa.string()), pa.array([length] * len(found), pa.int32()),
-                                 pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["group", "length", "phrase", "n"])
-
-        found = rows.where(F.col("shard") == step % shards).select("group", "text").mapInArrow(count, "group string, length int, phrase binary, n bigint")
-        found = found.withColumn("phrase", F.col("phrase").cast("string")).groupBy("group", "length", "phrase").agg(F.sum("n").alias("n"))
-        # The exact check: both shorter phrases are frequent, the later one since at most a cycle.
-        part = lambda side: frequent.select("group", F.col("phrase").alias(side), F.col("reached").alias(f"{side}_reached"))
-        longer = (found.where("length > 1").withColumns({"head": F.expr("substring_index(phrase, ' ', length - 1)"), "tail": F.expr("substring_index(phrase, ' ', 1 - length)")})
-                  .join(part("head"), ["group", "head"]).join(part("tail"), ["group", "tail"])
-                  .where(F.greatest("head_reached", "tail_reached") >= step - shards).select("group", "length", "phrase", "n"))
-        due = longer if step >= shards else found.where("length < 2").unionByName(longer)
-        merged = state.unionByName(due.withColumns({"since": F.lit(step), "reached": F.lit(None).cast("int")})).groupBy("group", "length", "phrase").agg(
-            F.sum("n").alias("n"), F.min("since").alias("since"), F.min("reached").alias("reached"))
-        merged = merged.withColumn("reached", F.coalesce("reached", F.when(F.col("n") >= least, step)))
-        # Phrases that stayed rare over a full cycle are done with.
-        state = stored(merged.where((F.col("length") == 0) | F.col("reached").isNotNull() | (F.col("since") + shards - 1 > step)), "phrases")
+        marks = spark.sparkContext.broadcast(_Marks(frequent, fresh))
+        found = rows.where(F.col("shard") == step % shards).select("group", "words").mapInArrow(_scan(marks, step, shards, longest, least, range_bits), _COUNTS)
+        for earlier in counts[1 - shards:] if shards > 1 else []:
+            found = found.unionByName(earlier)
+        counts.append(stored(found.groupBy("range").applyInArrow(_add_up(step, least, range_bits), _COUNTS), "phrase-counts"))
         marks.destroy()  # the step's result is stored
-    return state.where((F.col("length") == 0) | F.col("reached").isNotNull()).select("group", "length", "phrase", "n")
+        newly.append(np.zeros_like(frequent))
+        # At most the 8 MB of a bitmap come back, compressed.
+        width = _MARK_BYTES >> range_bits
+        for at, data in counts[-1].where("marks is not null").select("range", "marks").collect():
+            newly[-1][at * width:(at + 1) * width] = _expanded(bytes(data), width)
+        newly[-1] &= ~frequent
+        frequent |= newly[-1]
+    marks = spark.sparkContext.broadcast(_Marks(frequent, frequent))
+    spelt = texts.mapInArrow(_spell(marks, longest), "group string, length int, phrase binary, n bigint").groupBy("group", "length", "phrase").agg(F.sum("n").alias("n"))
+    return stored(spelt.where((F.col("length") == 0) | (F.col("n") >= least)).withColumn("phrase", F.col("phrase").cast("string")), "phrases")
 
 
 def collocations(phrases: DataFrame, best: int = 2000) -> DataFrame:
