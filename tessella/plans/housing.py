@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessella.functions.columns import strip_ws
 from tessella.operators import models
+from tessella.operators.sampling import hash_split, with_row_key
 from tessella.session import new_workspace, read_table
 
 # Column names of the fourteen fields, in line order; MEDV is the label.
@@ -116,17 +117,17 @@ def housing_price_model(spark: SparkSession, data_dir: str, seed: int = 42, fold
     rows (unseen values get their own index).  Features are scaled to unit
     sample deviation without centring.  Returns ``(grid, test_metrics, model)``.
     """
-    rows = parsed_housing(spark, data_dir)
-    train, test = rows.randomSplit([0.8, 0.2], seed)
+    lines = hash_split(with_row_key(read_table(spark, data_dir, "housing_lines")), 0.8, seed, ["row_key"])
+    train, test = (parse_housing(lines.where(F.col("split") == part)) for part in ("train", "test"))
     features = [c for c in HOUSING_COLUMNS if c not in ("MEDV", "CHAS", "RAD")] + ["CHAS_idx", "RAD_idx"]
     indexer = StringIndexer(inputCols=["CHAS", "RAD"], outputCols=["CHAS_idx", "RAD_idx"],
                             handleInvalid="keep", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=features, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withStd=True, withMean=False)
     # Indexing and scaling are fitted once on the training rows; the grid then
-    # only refits the regression on the prepared, cached training frame.
+    # only refits the regression on the prepared training frame.
     prepare = Pipeline(stages=[indexer, assembler, scaler]).fit(train)
-    prepared = models.persist(prepare.transform(train).select("features", "MEDV"))
+    prepared = prepare.transform(train).select("features", "MEDV")
     # The normal-equation solver makes one distributed pass (the Gram matrix of
     # the 13 features) per fit and solves elastic net on that small matrix.
     lr = LinearRegression(featuresCol="features", labelCol="MEDV", solver="normal")
@@ -143,7 +144,6 @@ def housing_price_model(spark: SparkSession, data_dir: str, seed: int = 42, fold
         [("reg_param", lr.regParam, "double"), ("fit_intercept", lr.fitIntercept, "boolean"),
          ("max_iter", lr.maxIter, "int"), ("elastic_net_param", lr.elasticNetParam, "double")],
         "cv_rmse", larger_is_better=False)
-    prepared.unpersist()
     best = PipelineModel(stages=[*prepare.stages, *cv.bestModel.stages])
     metrics = models.regression_metrics(best.transform(test), "MEDV", "prediction")
     return frame, metrics, best

@@ -86,7 +86,7 @@ def penguin_species_model(spark: SparkSession, data_dir: str, seed: int = 42, fo
 
     The label and sex indexers, the assembler and the scaler are fitted once on
     the training rows; the grid then refits only the regression on the
-    prepared, cached training frame.  Returns ``(candidates, test_metrics,
+    prepared training frame.  Returns ``(candidates, test_metrics,
     model)``; the best candidate is refit on all training rows and scored by
     weighted precision on the test rows.
     """
@@ -99,7 +99,7 @@ def penguin_species_model(spark: SparkSession, data_dir: str, seed: int = 42, fo
     scaler = StandardScaler(inputCol="measures", outputCol="scaled", withStd=True, withMean=False)
     features = VectorAssembler(inputCols=["scaled", "sex_idx"], outputCol="features")
     prepare = Pipeline(stages=[label, sex, measures, scaler, features]).fit(train)
-    prepared = models.persist(prepare.transform(train).select("features", "label"))
+    prepared = prepare.transform(train).select("features", "label")
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial")
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0]).build()  # of equals, the first is refitted
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="f1")
@@ -110,7 +110,6 @@ def penguin_species_model(spark: SparkSession, data_dir: str, seed: int = 42, fo
     pred = best.transform(test)
     precision = MulticlassClassificationEvaluator(
         labelCol="label", metricName="weightedPrecision").evaluate(pred)
-    prepared.unpersist()
     metrics = spark.createDataFrame([(float(precision),)], "weighted_precision double")
     return frame, metrics, best
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
@@ -117,3 +118,27 @@ def test_impossible_dates_are_skipped(spark):
     lines = ["Mon Jun  2 05:10:25 UTC 2025", "nut:4", "Mon Jun 31 05:10:25 UTC 2025", "bolt:5\x01"]
     rows = parse_stock_log(spark.createDataFrame([("f", i, t) for i, t in enumerate(lines, 1)], "file_name string, line_no int, line string"))
     assert [(r["item"], r.quantity, str(r.ts)[:10]) for r in rows.orderBy("line_no").collect()] == [("nut", 4, "2025-06-02"), ("bolt", None, "2025-06-02")]
+
+
+def test_searches_one_after_another(spark):
+    # Fits that ran side by side used to take each other's Spark properties and fail about once in twenty searches.
+    from pyspark.ml import Pipeline
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import LinearRegression
+
+    from tessella.operators import models
+
+    rows = spark.createDataFrame([(Vectors.dense([float(i), float(i % 7)]), 3.0 * i + 1) for i in range(60)], ["features", "label"]).coalesce(2).cache()
+    lr = LinearRegression(solver="normal")
+    grid = [{lr.regParam: v} for v in (10.0, 0.0)]
+    spark.sparkContext.setLocalProperty("spark.job.description", "kept")
+    for _ in range(int(os.environ.get("SEARCHES", 20))):
+        found = models.grid_search(Pipeline(stages=[lr]), grid, RegressionEvaluator(), rows, 2, parallelism=4)
+        assert found.bestModel.stages[0].getRegParam() == 0.0
+        assert found.avgMetrics[1] < 1e-6 < found.avgMetrics[0]
+    assert spark.sparkContext.getLocalProperty("spark.job.description") == "kept"
+    seen = models.run_side_by_side([lambda: spark.sparkContext.getLocalProperty("spark.job.description")] * 3, 3)
+    assert seen == ["kept"] * 3
+    spark.sparkContext.setLocalProperty("spark.job.description", None)
+    rows.unpersist()
