@@ -31,7 +31,7 @@ def weather_snapshot_stream_ingest(spark: SparkSession, data_dir: str, out_dir:
 
     However late a snapshot arrives, each (file, city) is stored once: a batch
     leaves out readings that earlier batches stored, which it looks up only in
-    the days that it holds itself.
+    the batches that share a day with it.
     """
     out = out_dir or new_workspace(spark, "weather_ingest")
     table = CommittedBatches(f"{out}/readings")
@@ -42,9 +42,9 @@ def weather_snapshot_stream_ingest(spark: SparkSession, data_dir: str, out_dir:
             return
         readings = materialize(flat_readings(batch).withColumn("day", F.concat(F.lit("d"), F.substring("date", 1, 10))))
         days = [r.day for r in readings.select("day").distinct().collect()]
-        stored = table.read(session, f"{FLAT_SCHEMA}, day string").where(F.col("day").isin(days))
+        stored = table.read_parts(session, f"{FLAT_SCHEMA}, day string", days, batch_id).where(F.col("day").isin(days))
         table.write(readings.join(stored.select("city_id", "date"), ["city_id", "date"], "left_anti")
-                    .select(*FLAT_COLUMNS, "day"), batch_id, partition_by=["day"])
+                    .select(*FLAT_COLUMNS, "day"), batch_id, partition_by=["day"], parts=days)
 
     stream = read_snapshot_stream(spark, stream_path(data_dir, "weather_snapshots"), files_per_batch)
     q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out}/checkpoint")

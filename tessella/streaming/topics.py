@@ -115,14 +115,23 @@ def topic_window_word_counts_closed(spark: SparkSession, data_dir: str, out_dir:
                                     files_per_batch: int | None = None, lateness_seconds: int = 600) -> DataFrame:
     """Final word counts of 30-second windows, each emitted once, when it closes.
 
-    A window closes when a message of any partition is ``lateness_seconds`` newer than its end,
-    so files should arrive about in the order of their messages.  Every micro-batch
-    writes one version of the open windows, which is all that the next batch reads, and the counts of the windows that it closed.
+    Every partition of a topic has its own clock: its newest timestamp so far.  A window closes when the slowest clock is
+    ``lateness_seconds`` past its end, so a partition that lags behind loses no message.  Partitions that
+    have messages waiting when the job starts count from the start.  Every micro-batch writes one version of the
+    clocks and open windows, which is all that the next batch reads, and the counts of the windows that it closed.
     Messages for windows that earlier batches closed go to the folder ``late``.
+
+    At the end of the input, the result also holds the windows that the newest timestamp of all calls for.  They stay open for
+    messages that slower partitions may bring in a later run.
     """
     out = out_dir or new_workspace(spark, "topic_closed_windows")
     table, late = CommittedBatches(f"{out}/windows"), CommittedBatches(f"{out}/late")
-    schema = "window_start timestamp, word string, count bigint, newest bigint, state string"
+    clock = "topic string, partition int, newest bigint, closed_to bigint"
+    schema = f"window_start timestamp, word string, count bigint, {clock}, state string"
+    lateness = lateness_seconds * 1_000_000
+    path = stream_path(data_dir, "topic_messages")
+    # One row per partition, as many as the topics were set up with.
+    waiting = {tuple(r): None for r in spark.read.schema(MESSAGE_SCHEMA).parquet(path).select("topic", "partition").distinct().collect()}
     start = F.window("timestamp", WINDOW).start
     end = F.unix_micros(F.col("window_start") + F.expr(f"INTERVAL {WINDOW}"))
 
@@ -132,24 +141,36 @@ def topic_window_word_counts_closed(spark: SparkSession, data_dir: str, out_dir:
             return
         before = table.version(session, schema, batch_id - 1)
         before = session.createDataFrame([], schema) if before is None else before.where("state = 'open'")
-        # The newest timestamp so far is kept in a row of its own, without a window.
-        last = before.agg(F.max("newest")).first()[0]
-        seen = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-        newest = max((t for t in (last, seen) if t is not None), default=None)
-        closed_before, closed_now = (F.lit(None if t is None else t - lateness_seconds * 1_000_000).cast("bigint") for t in (last, newest))
+        # Clocks are kept in rows of their own, without a window.
+        last = before.where("word is null").select("topic", "partition", "newest", "closed_to").collect()
+        closed_before = max((r.closed_to for r in last if r.closed_to is not None), default=None)
+        seen = batch.groupBy("topic", "partition").agg(F.max(F.unix_micros("timestamp")).alias("newest")).collect()
+        clocks = dict(waiting)
+        for topic, partition, newest in (r[:3] for r in (*last, *seen)):
+            known = clocks.get((topic, partition))
+            clocks[topic, partition] = newest if known is None else known if newest is None else max(known, newest)
+        closed_now = closed_before
+        if clocks and None not in clocks.values():
+            closed_now = max(t for t in (closed_before, min(clocks.values()) - lateness) if t is not None)
         messages = batch.withColumn("window_start", start)
-        is_late = F.coalesce(end <= closed_before, F.lit(False))
+        is_late = F.coalesce(end <= F.lit(closed_before).cast("bigint"), F.lit(False))
         late.write(messages.where(is_late), batch_id)
         words = message_words(messages.where(~is_late), "window_start").withColumn("count", F.lit(1).cast("bigint"))
         counts = (before.where("word is not null").select("window_start", "word", "count").unionByName(words)
                   .groupBy("window_start", "word").agg(F.sum("count").alias("count")))
-        windows = counts.withColumns({"newest": F.lit(None).cast("bigint"), "state": F.when(end <= closed_now, "closed").otherwise("open")})
-        clock = session.createDataFrame([(None, None, None, newest, "open")], schema)
-        table.write(windows.unionByName(clock), batch_id, partition_by=["state"])
+        windows = counts.withColumn("state", F.when(end <= F.lit(closed_now).cast("bigint"), "closed").otherwise("open"))
+        now = session.createDataFrame([(*key, newest, closed_now, "open") for key, newest in clocks.items()], f"{clock}, state string")
+        table.write(windows.unionByName(now, allowMissingColumns=True), batch_id, partition_by=["state"])
 
-    stream = decode_messages(read_stored_topic(spark, stream_path(data_dir, "topic_messages"), files_per_batch))
+    stream = decode_messages(read_stored_topic(spark, path, files_per_batch))
     _run(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
-    return table.read(spark, schema).where("state = 'closed'").select("window_start", "word", "count")
+    closed = table.read(spark, schema).where("state = 'closed'")
+    last = table.latest(spark, schema)
+    if last is not None:
+        waiting_windows = last.where("state = 'open'")
+        newest = waiting_windows.agg(F.max("newest")).first()[0]
+        closed = closed.unionByName(waiting_windows.where(end <= F.lit(None if newest is None else newest - lateness).cast("bigint")), allowMissingColumns=True)
+    return closed.select("window_start", "word", "count")
 
 
 def reading_messages(flat: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def test_half_written_marker_does_not_block_a_replay(spark, tmp_path):
     from tessella.streaming.batches import CommittedBatches
 
     table = CommittedBatches(str(tmp_path / "t"))
-    (tmp_path / "t" / "_commits" / "batch_id=0" / "_temporary").mkdir(parents=True)
+    (tmp_path / "t" / "_commits" / "block=0" / "batch_id=0" / "_temporary").mkdir(parents=True)
     rows = spark.createDataFrame([("a", 1)], "word string, count bigint")
     assert table.write(rows, 0) is True and table.write(rows, 0) is False
     assert [tuple(r) for r in table.read(spark, "word string, count bigint").collect()] == [("a", 1, 0)]
@@ -149,3 +149,49 @@ def test_windows_close_once_and_late_messages_are_kept(spark, sf001, tmp_path):
             assert found == {(0, "a"): 2, (0, "b"): 1} | ({(30, "a"): 2, (630, "c"): 1} if k == 2 else {})
     late = spark.read.parquet(f"{out}/late/data")
     assert [r.value_text for r in late.collect()] == ["a a"]
+
+
+def _arrive(spark, folder, messages):
+    """One more file of made-up messages: partition, offset, seconds of the timestamp, text."""
+    rows = [("chatter", p, o, None, text.encode(), s) for p, o, s, text in messages]
+    (spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, s long")
+     .withColumn("timestamp", F.timestamp_seconds("s")).drop("s").coalesce(1).write.mode("append").parquet(str(folder)))
+
+
+def test_a_slow_partition_loses_no_message(spark, tmp_path):
+    incoming, out = tmp_path / "in" / "topic_messages.parquet", str(tmp_path / "out")
+
+    def counts():
+        got = T.topic_window_word_counts_closed(spark, str(tmp_path / "in"), out, files_per_batch=1)
+        rows = got.select(F.unix_seconds("window_start").alias("s"), "word", "count").collect()
+        assert len({r[:2] for r in rows}) == len(rows)
+        return {r[:2]: r[2] for r in rows}
+
+    _arrive(spark, incoming, [(0, 0, 10, "a"), (0, 1, 2000, "b")])
+    _arrive(spark, incoming, [(1, 0, 12, "a")])
+    _arrive(spark, incoming, [(1, 1, 20, "a"), (1, 2, 400, "c")])
+    assert counts() == {(0, "a"): 3, (390, "c"): 1}
+    # After a restart, the slow partition is still on time; the fast one's straggler is late only once its window has closed.
+    _arrive(spark, incoming, [(1, 3, 700, "c"), (1, 4, 25, "a")])
+    _arrive(spark, incoming, [(0, 2, 15, "a"), (1, 5, 410, "c")])
+    assert counts() == {(0, "a"): 4, (390, "c"): 2, (690, "c"): 1}
+    late = spark.read.parquet(f"{out}/late/data").collect()
+    assert [(r.partition, r.offset) for r in late] == [(0, 2)]
+
+
+def test_a_batch_reads_only_the_log_and_days_it_needs(spark, tmp_path, monkeypatch):
+    from tessella.streaming import batches
+
+    monkeypatch.setattr(batches, "BLOCK", 3)
+    table = batches.CommittedBatches(str(tmp_path / "t"))
+    for i in range(8):
+        day = f"d{i % 2}"
+        assert table.read_parts(spark, "n int, day string", [day], i).count() == i // 2
+        table.write(spark.createDataFrame([(i, day)], "n int, day string"), i, partition_by=["day"], parts=[day])
+    assert sorted(r.n for r in table.read_parts(spark, "n int, day string", ["d1"], 8).collect()) == [1, 3, 5, 7]
+    assert table.read_parts(spark, "n int, day string", ["d7"], 8).count() == 0
+    # Looking back from batch 8 needs the compacted log and the last block: the first markers may be gone.
+    os.rename(tmp_path / "t" / "_commits" / "block=0", tmp_path / "moved")
+    found = table.read_parts(spark, "n int, day string", ["d0"], 8)
+    assert sorted(r.n for r in found.collect()) == [0, 2, 4, 6]
+    assert len(found.inputFiles()) == 4
