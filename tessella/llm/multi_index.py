@@ -83,8 +83,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     """``query_id``, ``rank`` (from 1), ``id`` and ``score`` (cosine) of up to k nearest vectors of each query.
 
     Codebooks are fitted on up to ``sample`` vectors, chosen by a hash of their ids; every vector
-    is indexed.  Each query looks at the nearest cells that hold ``share`` of the vectors: 0.7 finds over
-    0.95 of the true neighbours even where vectors form no clusters, less is enough where they do.
+    is indexed.  Each query looks at the nearest cells that hold ``share`` of the vectors, and more than k in any case: 0.7 finds over
+    0.95 of the true neighbours even where vectors form no clusters, less is enough where they do, and 1 is an exact search.
     Rows without an id, and vectors that are null, zero, of another length than most, or hold null or non-finite
     components, take no part; of rows with the same id, the lowest vector counts.  Ties go to the smaller id.
     """
@@ -125,7 +125,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
         rows = []
         for first, second in zip(*near):
             by_first: dict[int, list[int]] = {}
-            for i, j in visited_cells(first, second, sizes, share * sizes.sum()):
+            for i, j in visited_cells(first, second, sizes, max(k + 1, share * sizes.sum())):
                 by_first.setdefault(i, []).append(j)
             rows.append([{"first": i, "part": p, "seconds": js} for i, js in by_first.items() for p in range(groups[i])])
         return pa.array(rows, pa.list_(pa.struct([("first", pa.int32()), ("part", pa.int32()), ("seconds", pa.list_(pa.int32()))])))

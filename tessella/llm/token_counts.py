@@ -7,6 +7,7 @@ shares with the one before, and only new characters are scored.  The count at a
 
 import math
 import os
+import sys
 from collections.abc import Iterable
 from functools import partial
 
@@ -60,10 +61,11 @@ def trie_counts(words: Iterable[str], vocabulary: dict[str, float], longest: int
     return counts
 
 
-def token_count(text: str, vocabulary: dict[str, float], remembered: int = 400_000) -> Column:
+def token_count(text: str, vocabulary: dict[str, float], remembered: int = 64 << 20) -> Column:
     """Column with the number of tokens of a text; null and empty texts, and those of white space alone, have 0.
 
-    Words are separated by white space and start with the vocabulary's mark for it.
+    Words are separated by white space and start with the vocabulary's mark for it.  A task remembers the counts of
+    words up to ``remembered`` bytes.
     """
     shared = SparkSession.getActiveSession().sparkContext.broadcast(vocabulary)
 
@@ -71,15 +73,18 @@ def token_count(text: str, vocabulary: dict[str, float], remembered: int = 400_0
         pieces = shared.value
         count = partial(trie_counts, vocabulary=pieces, longest=max(map(len, pieces), default=1), unknown=min(pieces.values(), default=0.0) - 10)
         known: dict[str, int] = {}
+        held = 0
 
         def count_batch(texts: pa.Array) -> pa.Array:
+            nonlocal held
             totals = []
             for at in range(0, len(texts), 512):
                 split = [t.decode("utf-8", "replace").split() for t in texts[at:at + 512].to_pylist()]
                 new = set().union(*split).difference(known)
-                if len(known) + len(new) > remembered:  # bounds memory; words are counted again when they return
+                if held > remembered:  # bounds memory; words are counted again when they return
                     known.clear()
-                    new = set().union(*split)
+                    held, new = 0, set().union(*split)
+                held += sum(map(sys.getsizeof, new)) + 100 * len(new)
                 known.update((word[1:], n) for word, n in count(_WORD_START + w for w in new).items())
                 totals += [sum(map(known.__getitem__, words)) for words in split]
             return pa.array(totals, pa.int64())

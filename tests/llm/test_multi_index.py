@@ -38,3 +38,18 @@ def test_neighbours_against_brute_force(spark):
     assert [i for _, i, _ in found[50]] == [100, 101, 102, 103, 104]
     assert right >= 0.9 * 150
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_small_tables_and_exact_searches(spark):
+    random = np.random.default_rng(3)
+    for n in (2, 4, 6, 7, 40):
+        vectors = random.normal(size=(n, 8))
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        found = {}
+        for r in nearest_neighbours(table, table, share=1.0 if n == 40 else 0.7).orderBy("rank").collect():
+            found.setdefault(r.query_id, []).append(r.id)
+        for q in range(n):
+            assert len(found[q]) == min(5, n - 1)
+            if n in (6, 40):
+                assert found[q] == sorted((i for i in range(n) if i != q), key=lambda i: -(unit @ unit[q])[i])[:5]
