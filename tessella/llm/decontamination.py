@@ -77,12 +77,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     ``into`` (replacing a column of that name) holds the number of words, the
     disjoint word ranges covered by any item window, and the ids of the items
     with such windows as sorted strings.  Null or empty texts have no words.  Items without
-    words or without an id are never reported; repeated items count once.  Items are
+    words are never found; passages of items without an id are, but name no item.  Repeated items count once.  Items are
     looked up in slices of about ``slice_bytes`` of text, so a benchmark of any
     size is handled in as many passes over the documents as it needs.  A task holds one
     slice's windows at a time, which take about 60 times its bytes.
     """
-    items = benchmark.select(F.col(item).cast("string").alias("item"), utf8(item_text).alias("text")).where("item is not null")
+    items = benchmark.select(F.col(item).cast("string").alias("item"), utf8(item_text).alias("text")).groupBy("text").agg(F.collect_set("item").alias("items"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     slices = size // slice_bytes + 1
     result = docs.withColumn(into, F.lit(None).cast(RESULT))
@@ -90,7 +90,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
         owners: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
         for row in items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).collect():
             for w in item_windows(bytes(row.text), window):
-                owners[w].add(row.item)
+                owners[w].update(row["items"])
         counts = corpus_counts(docs, text, frozenset(token for w in owners for token in w))
         index: dict[bytes, list] = defaultdict(list)
         for w, ids in owners.items():

@@ -80,12 +80,12 @@ def test_passages_equal_brute_force(spark, docs):
             words, hit, found = split(r.text), set(), set()
             for item, text in items:
                 tokens = split(text)
-                for k in range(max(1, len(tokens) - 9) if tokens and item is not None else 0):
+                for k in range(max(1, len(tokens) - 9) if tokens else 0):
                     window = tokens[k:k + 10]
                     for at in range(len(words) - len(window) + 1):
                         if words[at:at + len(window)] == window:
                             hit |= set(range(at, at + len(window)))
-                            found.add(str(item))
+                            found |= {str(item)} - {"None"}
             assert (r.passages.n_words, sum(h.length for h in r.passages.hits), r.passages.items) == (len(words), len(hit), sorted(found))
     clean = without_passages(docs, benchmark)
     assert clean.columns == docs.columns and 5 not in {r.doc_id for r in clean.collect()}
