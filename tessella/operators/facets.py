@@ -192,6 +192,52 @@ def extended_stats(df: DataFrame, value: str, sigma: float = 2.0, median: bool =
     return out
 
 
+def values_at(df: DataFrame, value: str, places: Sequence[int], bins: int = 1024) -> dict[int, float]:
+    """The values at some places (from 0) of a sorted column, however many distinct ones it holds.
+
+    Every pass cuts the ranges in which the values are known to lie into ``bins`` and counts the rows of each,
+    which tells the bins to look into next; a few passes end at single values.  Nothing is sorted
+    or shuffled but the counts.  Nulls, NaN and infinite values have no place.
+    """
+    finite = F.col(value).cast("double")
+    rows = df.select(finite.alias("x")).where(F.abs("x") < float("inf"))
+    n, low, high = rows.agg(F.count("x"), F.min("x"), F.max("x")).first()
+    found: dict[int, float] = {}
+    ranges = {(low, high): (0, {p for p in places if 0 <= p < n})}  # rows below, and places within
+    while ranges := {r: held for r, held in ranges.items() if held[1]}:
+        bounds = list(ranges)
+        for low, high in [r for r in bounds if r[0] == r[1]]:
+            found |= dict.fromkeys(ranges.pop((low, high))[1], low)
+        bounds = list(ranges)
+        if not bounds:
+            break
+
+        def part(low: float, high: float) -> Column:
+            scale = 1.0 if high - low < float("inf") else 0.5  # half the width of any range is finite
+            return F.least(F.floor((F.col("x") * scale - low * scale) / (high * scale - low * scale) * bins), F.lit(bins - 1))
+
+        bin_of = [F.when(F.col("x").between(low, high), F.struct(F.lit(i).alias("range"), part(low, high).alias("bin"))) for i, (low, high) in enumerate(bounds)]
+        counts = (rows.select("x", F.coalesce(*bin_of).alias("at")).where("at is not null").groupBy("at")
+                  .agg(F.count("x").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).orderBy("at").collect())
+        narrower = {}
+        for i, r in enumerate(bounds):
+            below, wanted = ranges[r]
+            for c in (c for c in counts if c["at"]["range"] == i):
+                narrower[c.low, c.high] = below, {p for p in wanted if below <= p < below + c.n}
+                below += c.n
+        ranges = narrower
+    return found
+
+
+def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float]) -> DataFrame:
+    """``fraction`` and ``value`` for exact quantiles, interpolated between neighbouring rows; no rows for an empty column."""
+    n = df.where(F.abs(F.col(value).cast("double")) < float("inf")).count()
+    spots = [(f, int(f * (n - 1)), f * (n - 1) % 1) for f in fractions if n]
+    found = values_at(df, value, [p + step for _, p, _ in spots for step in (0, 1)])
+    rows = [(f, found[p] + (found[p + 1] - found[p]) * rest if rest else found[p]) for f, p, rest in spots]
+    return df.sparkSession.createDataFrame(rows, "fraction double, value double")
+
+
 def sum_counts(lines: DataFrame, text: str = "value", sep: str = "\t") -> DataFrame:
     """Merge ``key<sep>count`` lines into one total per key.
 

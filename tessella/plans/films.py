@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tessella.functions.columns import null_if_marker, parse_decimal, parse_int
 from tessella.session import new_name, new_workspace, read_table
+from tessella.operators import facets
 from tessella.sources import warehouse
 
 NULL_MARKER = "\\N"
@@ -145,8 +146,13 @@ def _load_lines(spark: SparkSession, data_dir: str, file_name: str, table: str,
     warehouse.insert_by_name(raw, f"{table}_staging")
     layout = {"bucket_by": [key], "buckets": buckets} if buckets else {"partition_by": [key]}
     warehouse.create_table(spark, table, schema, **layout)
-    warehouse.insert_by_name(typed_lines(spark.table(f"{table}_staging"), schema).hint("rebalance", key), table)
-    return spark.table(table).select(*schema.fieldNames())
+    typed = typed_lines(spark.table(f"{table}_staging"), schema)
+    text_key = not buckets and isinstance(schema[key].dataType, T.StringType)
+    if text_key:
+        typed = typed.withColumn(key, warehouse.as_partition_text(key))
+    warehouse.insert_by_name(typed.hint("rebalance", key), table)
+    loaded = spark.table(table)
+    return (loaded.withColumn(key, warehouse.from_partition_text(key)) if text_key else loaded).select(*schema.fieldNames())
 
 
 def film_episodes_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -267,6 +273,18 @@ def film_top_rated_titles(spark: SparkSession, data_dir: str, min_votes: int = 1
             .select("tconst", "primaryTitle", "titleType", "startYear", "averageRating", "numVotes"))
 
 
+def film_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles and upper tail of the votes per rated title, to set thresholds for rankings."""
+    ratings = type_fields(read_table(spark, data_dir, "title_ratings"), RATING_SCHEMA)
+    return facets.exact_quantiles(ratings, "numVotes", [0.25, 0.5, 0.75, 0.95, 0.99])
+
+
+FILM_VOTE_QUANTILES_SQL = r"""
+WITH v AS (SELECT TRY_CAST(nullif(numVotes, '\N') AS DOUBLE) AS votes FROM title_ratings),
+q AS (SELECT quantile_cont(votes, [0.25, 0.5, 0.75, 0.95, 0.99]) AS q FROM v)
+SELECT unnest([0.25, 0.5, 0.75, 0.95, 0.99]::DOUBLE[]) AS fraction, unnest(q) AS value FROM q
+"""
+
 FILM_TITLES_LOAD_SQL = r"""
 SELECT tconst, nullif(titleType, '\N') AS titleType, nullif(primaryTitle, '\N') AS primaryTitle,
   nullif(originalTitle, '\N') AS originalTitle,

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -45,6 +46,20 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType,
     spark.sql(ddl)
 
 
+# Partition folders cannot tell an empty text from null, so empty texts are stored under this name.
+EMPTY_TEXT = "\x01empty text\x01"
+
+
+def as_partition_text(column: str) -> Column:
+    """A text as partition key: every text, empty ones included, keeps apart from null."""
+    return F.when(F.col(column) == "", EMPTY_TEXT).otherwise(F.col(column)).alias(column)
+
+
+def from_partition_text(column: str) -> Column:
+    """The text behind a partition key; filters on it still choose partitions."""
+    return F.when(F.col(column) == EMPTY_TEXT, "").otherwise(F.col(column)).alias(column)
+
+
 def insert_by_name(df: DataFrame, table: str) -> None:
     """Append rows matching columns by name, never by position."""
     spark = df.sparkSession

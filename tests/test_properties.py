@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -156,3 +158,18 @@ def test_shifted_against_plain_window(spark, rows, chunk_width, block):
     plain = df.select("k", "t", *[(F.lead("v", o) if o > 0 else F.lag("v", -o)).over(w).alias(n)
                                   for o, n in zip(offsets, names)])
     assert got == {(r.k, r.t): tuple(r[n] for n in names) for r in plain.collect()}
+
+
+def test_exact_quantiles_of_any_column(spark):
+    from tessella.operators.facets import exact_quantiles
+
+    fractions = [0.0, 0.1, 0.5, 0.99, 1.0]
+    draw = random.Random(6)
+    columns = [[draw.lognormvariate(0, 9) for _ in range(3000)], [5.0] * 900 + [draw.random() for _ in range(100)],
+               [1e308, -1e308, 5e-324, 0.0], [7.0], [3.0, 3.0], [1.0, 2.0]]
+    for values in columns:
+        rows = spark.createDataFrame([(v,) for v in [*values, None, float("nan"), float("inf")]], "v double")
+        want = [tuple(r) for r in rows.where("abs(v) < double('inf')").selectExpr("posexplode(percentile(v, array(0.0, 0.1, 0.5, 0.99, 1.0)))").collect()]
+        found = {r.fraction: r.value for r in exact_quantiles(rows, "v", fractions).collect()}
+        assert found == pytest.approx({fractions[i]: v for i, v in want}, rel=1e-12)
+    assert exact_quantiles(rows.limit(0), "v", fractions).count() == 0

@@ -20,6 +20,7 @@ CASES = [
     (M.film_people_born_after, M.FILM_PEOPLE_BORN_AFTER_SQL),
     (M.film_genre_ratings, M.FILM_GENRE_RATINGS_SQL),
     (M.film_top_rated_titles, M.FILM_TOP_RATED_TITLES_SQL),
+    (M.film_vote_quantiles, M.FILM_VOTE_QUANTILES_SQL),
     (M.film_akas_load, M.FILM_AKAS_LOAD_SQL),
     (M.film_crew_load, M.FILM_CREW_LOAD_SQL),
     (M.film_principals_load, M.FILM_PRINCIPALS_LOAD_SQL),
@@ -96,8 +97,8 @@ def test_question_draw(spark, sf001):
 
 def test_jobs_of_any_wording_read_back_from_their_partitions(spark, tmp_path):
     # Made-up credits.
-    jobs = ["screenplay", "Screenplay", "story: a/b=c", "novel 'X' \"Y\"", " 100% {x} ", "007", None]
-    lines = [(i, "title.principals.tsv", f"tt1\t{i}\tnm{i}\twriter\t{job or M.NULL_MARKER}\t[\"A\"]") for i, job in enumerate(jobs)]
+    jobs = ["screenplay", "Screenplay", "story: a/b=c", "novel 'X' \"Y\"", " 100% {x} ", "007", "", None]
+    lines = [(i, "title.principals.tsv", f"tt1\t{i}\tnm{i}\twriter\t{M.NULL_MARKER if job is None else job}\t[\"A\"]") for i, job in enumerate(jobs)]
     spark.createDataFrame([*lines, (9, "title.principals.tsv", "tt2\t+1")], "line_id long, file_name string, line string").write.parquet(
         str(tmp_path / "film_lines.parquet"))
     credits = M.film_principals_load(spark, str(tmp_path), database="films_jobs_check").collect()
