@@ -115,6 +115,21 @@ def char_next_model(spark: SparkSession, data_dir: str, k: int = ORDER) -> DataF
     return next_char_counts(corpus(spark, data_dir), k)
 
 
+# Contexts that a join may send to all tasks, each with a text of up to ``steps`` characters.
+SMALL_LEVEL = 20_000
+
+
+def _follow(walks: DataFrame, at: str, level: DataFrame) -> DataFrame:
+    """Left-join walks, by the context ``at`` they have reached, with a level's ``next_*`` columns.
+
+    Greedy text soon runs into a few loops, so many walks stand at the same contexts.  Only the contexts reached are
+    looked up; while these are few, they go to the walks, which stay where they are.
+    """
+    reached = walks.select(F.col(at).alias("context")).distinct()
+    needed = level.join(reached, "context", "left_semi").select(*(F.col(c).alias(f"next_{c}") for c in level.columns)).checkpoint()
+    return walks.join(F.broadcast(needed) if needed.count() <= SMALL_LEVEL else needed, F.col(at) == F.col("next_context"), "left")
+
+
 def generate(prompts: DataFrame, model: DataFrame, k: int = ORDER, steps: int = GENERATE) -> DataFrame:
     """Greedy continuation of every prompt for up to ``steps`` characters.
 
@@ -134,36 +149,31 @@ def generate(prompts: DataFrame, model: DataFrame, k: int = ORDER, steps: int =
     level = best.select("context", "seg",
                         F.substring(F.concat("context", "seg"), 2, k).alias("end"),
                         F.lit(True).alias("full")).checkpoint()
+    ended = F.concat(F.lit("." * k), "prompt")
     state = prompts.select(
         "prompt", F.col("prompt").alias("text"),
-        F.when(F.length("prompt") >= k, F.expr(f"substring(prompt, -{k}, {k})")).alias("ctx"),
+        F.when(F.length("prompt") >= k, F.expr(f"substring(prompt, -{k}, {k})")).otherwise(ended).alias("ctx"),
         (F.length("prompt") >= k).alias("active"))
     j = 0
     remaining = steps
     while remaining:
         if remaining & 1:
-            lv = level.select(F.col("context").alias("ctx"), F.col("seg").alias("_seg"),
-                              F.col("end").alias("_end"), F.col("full").alias("_full"))
-            joined = state.join(lv, "ctx", "left")
-            go = F.col("active") & F.col("_seg").isNotNull()
-            state = joined.select(
+            go = F.col("active") & F.col("next_seg").isNotNull()
+            state = _follow(state, "ctx", level).select(
                 "prompt",
-                F.when(go, F.concat("text", "_seg")).otherwise(F.col("text")).alias("text"),
-                F.when(go, F.col("_end")).otherwise(F.col("ctx")).alias("ctx"),
-                (go & F.col("_full")).alias("active")).checkpoint()
+                F.when(go, F.concat("text", "next_seg")).otherwise(F.col("text")).alias("text"),
+                # Walks that have ended keep apart from each other: their prompts are not contexts.
+                F.when(go & F.col("next_full"), F.col("next_end")).otherwise(ended).alias("ctx"),
+                (go & F.col("next_full")).alias("active")).checkpoint()
         remaining >>= 1
         j += 1
         if remaining:
-            a = level.alias("a")
-            b = level.select(F.col("context").alias("b_context"), F.col("seg").alias("b_seg"),
-                             F.col("end").alias("b_end"), F.col("full").alias("b_full"))
-            joined = a.join(b, F.col("a.end") == F.col("b_context"), "left")
-            more = F.col("a.full") & F.col("b_seg").isNotNull()
-            level = joined.select(
-                F.col("a.context").alias("context"),
-                F.when(more, F.concat("a.seg", "b_seg")).otherwise(F.col("a.seg")).alias("seg"),
-                F.when(more, F.col("b_end")).otherwise(F.col("a.end")).alias("end"),
-                (more & F.col("b_full")).alias("full")).checkpoint()
+            more = F.col("full") & F.col("next_seg").isNotNull()
+            level = _follow(level, "end", level).select(
+                "context",
+                F.when(more, F.concat("seg", "next_seg")).otherwise(F.col("seg")).alias("seg"),
+                F.when(more, F.col("next_end")).otherwise(F.col("end")).alias("end"),
+                (more & F.col("next_full")).alias("full")).checkpoint()
     return state.select("prompt", "text",
                         (F.length("text") - F.length("prompt")).cast("int").alias("generated"))
 
