@@ -21,10 +21,6 @@ from tokenizers import Tokenizer
 from tessella.llm.batches import column_function, schema_with, stored, utf8
 from tessella.session import read_table
 
-# Unicode white space.  A byte-level tokenizer of this family never joins a token across the start of a
-# white-space run, so such pieces can be encoded one by one and remembered.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # How byte-level BPE splits text before merging: contractions, letters, digits, other characters, white space.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,29 +31,24 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
 
 
-class EncodedPieces(dict):
-    """Token ids (little-endian, 32 bits) of text pieces, encoded when first asked for.
+class TextEncoder:
+    """Token ids (little-endian, 32 bits) of texts.
 
-    Ordinary pieces take a faster encoder with the tokenizer's own vocabulary; those that hold a special token, the tokenizer itself.
+    Ordinary texts take a faster encoder with the tokenizer's own vocabulary; those that hold a special token, the tokenizer itself.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 400_000):
-        self._tokenizer, self._most = Tokenizer.from_file(tokenizer_file), most
+    def __init__(self, tokenizer_file: str):
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         letters = _byte_alphabet()
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items() if token not in added}
-        self._ordinary = Encoding("pieces", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self._most:  # bounds memory; pieces are encoded again when they return
-            self.clear()
-        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids if self._special.search(piece) else self._ordinary(piece)
-        encoded = self[piece] = array("I", ids).tobytes()
-        return encoded
+        self._ordinary = Encoding("texts", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+        if self._special.search(text):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return self._ordinary.encode_to_numpy(text, disallowed_special=()).tobytes()
 
 
 def token_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -69,12 +60,12 @@ def token_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer_file: str, c
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = EncodedPieces(tokenizer_file)
+        encoder = TextEncoder(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 row, piece, start, ids = [], [], [], []
                 for i, data in enumerate(batch.column(1)[at:at + 256].to_pylist(), at):
-                    encoded = pieces.encode(data.decode("utf-8", "replace")) + end
+                    encoded = encoder.encode(data.decode("utf-8", "replace")) + end
                     n = len(encoded) // 4
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -184,7 +175,8 @@ def pack(items: DataFrame, length: str = "length", capacity: int = 2048) -> Data
     # At most one row per length reaches the driver.
     histogram = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
     plan = best_fit_plan(histogram, capacity)
-    before = counts.select("size", "part", (F.sum("n").over(Window.partitionBy("size").orderBy("part")) - F.col("n")).alias("before"))
+    # A stored table: Spark sees its size, and as long as it is small joins it without moving the items.
+    before = stored(counts.select("size", "part", (F.sum("n").over(Window.partitionBy("size").orderBy("part")) - F.col("n")).alias("before")), "packing-ranks")
     shared = items.sparkSession.sparkContext.broadcast(plan)
 
     def start():

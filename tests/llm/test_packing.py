@@ -1,6 +1,7 @@
 """Token pieces against the tokenizer itself, and packing against a plain best-fit-decreasing."""
 
 import os
+import time
 import zlib
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from tessella.llm.packing import EncodedPieces, best_fit_plan, document_packing, pack, packed_documents, token_pieces
+from tessella.llm.packing import TextEncoder, best_fit_plan, document_packing, pack, packed_documents, token_pieces
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -20,15 +21,23 @@ def tokenizer():
 
 
 @pytest.fixture(scope="module")
-def pieces():
-    return EncodedPieces(VOCABULARY, most=50)
+def encoder():
+    return TextEncoder(VOCABULARY)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.one_of(st.text(max_size=60), st.text("ab'sT9 \n\t  .é|<>", max_size=40),
                  st.lists(st.sampled_from([" ", "  ", "\n", "don't", "<|endoftext|>", "x1", "été", "　", "!!", "的"]), max_size=12).map("".join)))
-def test_pieces_encode_like_the_whole_text(tokenizer, pieces, text):
-    assert np.frombuffer(pieces.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+def test_ids_are_the_tokenizers_own(tokenizer, encoder, text):
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text", ["語の" * 40_000, " " * 60_000 + "x", "\n \t" * 20_000, "x" * 60_000, "ab1! " * 40_000, "a" + " " * 60_000])
+def test_long_texts_take_no_longer_than_others(tokenizer, encoder, text):
+    start = time.perf_counter()
+    ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+    assert time.perf_counter() - start < 5
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def plain_best_fit(lengths, capacity):
