@@ -7,64 +7,11 @@ forbids it, noted below).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessella.functions.columns import path_part, strip_ws
-
-
-def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
-    """One row per text line (``value``), or one row per file with ``whole_files``."""
-    return spark.read.text(path, wholetext=whole_files)
-
-
-def read_whitespace_table(spark: SparkSession, path: str, columns: list[str],
-                          type_: str = "double") -> DataFrame:
-    """Split space-aligned lines into named columns; short or bad fields become null."""
-    parts = F.split(strip_ws("value"), r"[ \t]+")
-    return read_lines(spark, path).select(
-        *[F.get(parts, i).try_cast(type_).alias(c) for i, c in enumerate(columns)])
-
-
-def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | str | None = None,
-             multiline: bool = False, null_value: str | None = None) -> DataFrame:
-    """CSV with a header.  Without a schema every field is text.
-
-    ``multiline`` allows quoted line breaks but stops Spark from splitting a
-    file across tasks, so it is opt-in.
-    """
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
-    if multiline:
-        reader = reader.option("multiLine", True)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-             array_sep: str = ",") -> DataFrame:
-    """Tab-separated text (optionally gzipped) with ``\\N`` nulls, typed by ``schema``.
-
-    Quotes are not special (titles may hold an unmatched double quote); list
-    fields are split on ``array_sep``; booleans read ``1``/``0``.
-    """
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.option("sep", "\t").option("header", header).option("quote", "")
-           .option("nullValue", "\\N").schema(text).csv(path))
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.ArrayType):
-            c = F.split(c, array_sep)
-        elif isinstance(f.dataType, T.BooleanType):
-            c = F.when(c == "1", F.lit(True)).when(c == "0", F.lit(False))
-        elif not isinstance(f.dataType, T.StringType):
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+from tessella.functions.columns import path_part
 
 
 def read_snapshots(spark: SparkSession, path: str, element_schema: T.StructType,
@@ -91,7 +38,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     Each line is kept whole as a ``VARIANT`` (``doc``) so fields can be read
     with ``variant_get``/``try_variant_get`` at the type each query needs.
     """
-    return read_lines(spark, path).select(F.parse_json("value").alias("doc"))
+    return spark.read.text(path).select(F.parse_json("value").alias("doc"))
 
 
 def as_array(doc: str, field: str, type_: str = "string") -> F.Column:
@@ -101,16 +48,6 @@ def as_array(doc: str, field: str, type_: str = "string") -> F.Column:
     return F.coalesce(arr, F.when(one.isNotNull(), F.array(one)))
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
-              lower: int | None = None, upper: int | None = None, partitions: int = 8,
-              properties: dict[str, str] | None = None) -> DataFrame:
-    """A relational table, read in ``partitions`` ranges of ``partition_column`` when given."""
-    if partition_column:
-        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
-                               numPartitions=partitions, properties=properties or {})
-    return spark.read.jdbc(url, table, properties=properties or {})
-
-
 def file_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Every file under ``root`` matching ``glob``, labelled with its parent folder.
 
@@ -124,27 +61,14 @@ def file_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
 def read_sales_log(spark: SparkSession, path: str) -> DataFrame:
     """Raw stock log files as (file_name, line_no, line), the layout the log parser reads.
 
-    Line numbers need the whole file, so each file is one row (one task) here;
-    the parsing that follows is spread by chunks of lines.  A final newline does
-    not make an extra empty line.
+    Many tasks read a large file, each a block of it.  A line's number is its place in its block
+    plus the lines of the blocks before, which one small table holds.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.split("value", "\n").alias("lines"))
-    trimmed = F.when(F.get(F.col("lines"), F.size("lines") - 1) == "",
-                     F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines"))
-    return files.select("file_name", F.posexplode(trimmed).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def stream_lines(spark: SparkSession, host: str | None = None, port: int | None = None,
-                 path: str | None = None) -> DataFrame:
-    """Unbounded text lines from a socket, or from new files in a folder."""
-    if host:
-        return spark.readStream.format("socket").option("host", host).option("port", port).load()
-    return spark.readStream.text(path)
-
-
-def stream_preview(df: DataFrame, rows: int = 10, interval: str = "30 seconds"):
-    """Print the first rows of every micro-batch to the console; returns the running query."""
-    return (df.writeStream.format("console").option("numRows", rows)
-            .trigger(processingTime=interval).start())
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    blocks = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("place").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(starts, ["path", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift") + 1).cast("int").alias("line_no"), "line")

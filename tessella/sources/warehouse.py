@@ -76,24 +76,6 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
-def list_catalog(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Databases, or the tables of one database, as a DataFrame."""
-    if database is None:
-        return spark.sql("SHOW DATABASES")
-    return spark.sql(f"SHOW TABLES IN {_quote(database)}")
-
-
-def describe_schema(spark: SparkSession, table: str) -> DataFrame:
-    """Column names and types of a table."""
-    return spark.sql(f"DESCRIBE TABLE {_quote(table)}")
-
-
 def partitions(spark: SparkSession, table: str) -> DataFrame:
     """The partitions the catalog tracks for a partitioned table."""
     return spark.sql(f"SHOW PARTITIONS {_quote(table)}")
-
-
-def sql_view(df: DataFrame, name: str, query: str) -> DataFrame:
-    """Run Spark SQL over ``df`` registered as the temporary view ``name``."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(query)

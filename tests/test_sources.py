@@ -10,36 +10,6 @@ from tessella.plans import stock
 from tessella.sources import files, warehouse
 
 
-def test_lines_and_whitespace_table(spark, tmp_path):
-    p = tmp_path / "h.txt"
-    p.write_text(" 0.1  2 3\n4.5 6\t7\n\n 8 x\n")
-    assert [r.value for r in files.read_lines(spark, str(p)).collect()] == [" 0.1  2 3", "4.5 6\t7", "", " 8 x"]
-    rows = files.read_whitespace_table(spark, str(p), ["a", "b", "c"]).collect()
-    assert [tuple(r) for r in rows] == [(0.1, 2.0, 3.0), (4.5, 6.0, 7.0), (None, None, None), (8.0, None, None)]
-    assert files.read_lines(spark, str(p), whole_files=True).count() == 1
-
-
-def test_csv_keeps_text_and_quoted_breaks(spark, tmp_path):
-    p = tmp_path / "q.csv"
-    p.write_text('id,question,remark\n1,"two\nlines",\n2,"say ""hi""",ok\n')
-    rows = files.read_csv(spark, str(p), multiline=True).orderBy("id").collect()
-    assert [tuple(r) for r in rows] == [("1", "two\nlines", None), ("2", 'say "hi"', "ok")]
-
-
-def test_tsv_nulls_lists_and_booleans(spark, tmp_path):
-    p = tmp_path / "t.tsv"
-    # Made-up catalogue rows; one title holds an unmatched quote.
-    p.write_text("tconst\tisAdult\tgenres\truntime\ttitle\n"
-                 "tt1\t0\tDrama,Comedy\t90\tA \"quoted\n"
-                 "tt2\t1\t\\N\t\\N\tB\n")
-    schema = T.StructType([T.StructField("tconst", T.StringType()), T.StructField("isAdult", T.BooleanType()),
-                           T.StructField("genres", T.ArrayType(T.StringType())),
-                           T.StructField("runtime", T.FloatType()), T.StructField("title", T.StringType())])
-    rows = files.read_tsv(spark, str(p), schema).orderBy("tconst").collect()
-    assert [tuple(r) for r in rows] == [("tt1", False, ["Drama", "Comedy"], 90.0, 'A "quoted'),
-                                        ("tt2", True, None, None, "B")]
-
-
 def test_snapshots_timed_by_file_name(spark, tmp_path):
     d = tmp_path / "snaps"
     d.mkdir()
@@ -80,61 +50,35 @@ def test_sales_log_files_parse(spark, tmp_path):
     assert parsed == {(2, "widget", 3), (3, "gizmo", None), (6, "widget", 4)}
 
 
+def test_line_numbers_of_a_file_read_in_many_blocks(spark, tmp_path):
+    texts = {"a.log": "".join(f"item {i}:{'x' * (i % 50)}\n" for i in range(4000)) + "last", "b.log": "\n\none\n", "c.log": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = files.read_sales_log(spark, str(tmp_path))
+        rows = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == {(name, i): line for name, text in texts.items() for i, line in enumerate(text.splitlines(), 1)}
+
+
 def test_catalog_helpers(spark):
     warehouse.create_database(spark, "catalog_helpers")
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
     warehouse.create_table(spark, "catalog_helpers.t", schema, partition_by=["k"])
     warehouse.insert_by_name(spark.createDataFrame([(1, "a"), (2, None)], "v int, k string"), "catalog_helpers.t")
     assert sorted(((r.k or ""), r.v) for r in spark.table("catalog_helpers.t").collect()) == [("", 2), ("a", 1)]
-    assert {r.tableName for r in warehouse.list_catalog(spark, "catalog_helpers").collect()} == {"t"}
-    assert [r.col_name for r in warehouse.describe_schema(spark, "catalog_helpers.t").collect()][:2] == ["v", "k"]
+    assert [t.name for t in spark.catalog.listTables("catalog_helpers")] == ["t"]
+    assert [c.name for c in spark.catalog.listColumns("catalog_helpers.t")] == ["v", "k"]
     assert warehouse.partitions(spark, "catalog_helpers.t").count() == 2
     warehouse.drop_table(spark, "catalog_helpers.t")
     assert not spark.catalog.tableExists("catalog_helpers.t")
-    assert "catalog_helpers" in {r.namespace for r in warehouse.list_catalog(spark).collect()}
-
 
-def test_jdbc_round_trip_with_partitioned_read(spark, tmp_path):
-    # An embedded in-memory database: no server and no port.
-    url = "jdbc:derby:memory:tessella_jdbc;create=true"
-    rows = [(i, f"name {i}", float(i) / 3) for i in range(1, 101)]
-    src = spark.createDataFrame(rows, "id int, name string, balance double")
-    src.write.jdbc(url, "customers", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    back = files.read_jdbc(spark, url, "customers", "id", 1, 100, 4,
-                           {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    assert back.rdd.getNumPartitions() == 4
-    got = sorted(tuple(r) for r in back.select(*[c for c in back.columns]).collect())
-    assert got == rows
 
-
-def test_sql_view_and_sum_counts(spark):
+def test_sum_counts(spark):
     from tessella.operators.facets import sum_counts
 
     lines = spark.createDataFrame([("a\t2",), ("b\t1",), ("a\t3",), ("a\tx",), ("c",), ("b\t4.5",)], "value string")
     assert sorted(tuple(r) for r in sum_counts(lines).collect()) == [("a", 5), ("b", 1)]
-    out = warehouse.sql_view(lines, "lines_view", "SELECT count(*) AS n FROM lines_view")
-    assert out.first().n == 6
-
-
-def test_stream_lines_from_new_files(spark, tmp_path):
-    d = tmp_path / "incoming"
-    d.mkdir()
-    (d / "a.txt").write_text("first line\nsecond line\n")
-    (d / "b.txt").write_text("third line\n")
-    q = (files.stream_lines(spark, path=str(d)).writeStream.format("memory").queryName("lines_from_files")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    rows = sorted(r.value for r in spark.sql("SELECT value FROM lines_from_files").collect())
-    assert rows == ["first line", "second line", "third line"]
-
-
-def test_tsv_reads_gzipped_files(spark, tmp_path):
-    import gzip
-
-    p = tmp_path / "ratings.tsv.gz"
-    with gzip.open(p, "wt") as f:
-        f.write("tconst\taverageRating\tnumVotes\ntt1\t7.5\t12\ntt2\t\\N\tx\n")
-    schema = T.StructType([T.StructField("tconst", T.StringType()), T.StructField("averageRating", T.FloatType()),
-                           T.StructField("numVotes", T.IntegerType())])
-    rows = files.read_tsv(spark, str(p), schema).orderBy("tconst").collect()
-    assert [tuple(r) for r in rows] == [("tt1", 7.5, 12), ("tt2", None, None)]
