@@ -15,6 +15,7 @@ from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -185,16 +186,24 @@ def _add_up(step: int, least: int, range_bits: int):
     return add
 
 
-def _spell(marks, longest: int):
-    """Counts the marked phrases by their words; length 0 stands for all words."""
+_SPELT_COUNTS = "range int, group string, length int, phrases array<binary>, counts array<bigint>"
+
+
+def _spell(marks, longest: int, ranges: int):
+    """Counts the marked phrases by their words, one row for all phrases of a range; length 0 stands for all words."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (frequent, _), numbers, found = marks.value.opened(), _WordNumbers(), defaultdict(Counter)
 
         def handed_on() -> Iterator[pa.RecordBatch]:
             for (group, length), some in found.items():
-                yield pa.RecordBatch.from_arrays([pa.array([group] * len(some), pa.string()), pa.array([length] * len(some), pa.int32()),
-                                                  pa.array(list(some), pa.binary()), pa.array(list(some.values()), pa.int64())], ["group", "length", "phrase", "n"])
+                at = np.fromiter(map(xxhash.xxh32_intdigest, some), np.int64, len(some)) % ranges
+                order = np.argsort(at, kind="stable")
+                held, starts = np.unique(at[order], return_index=True)
+                ends = pa.array([*starts, len(some)], pa.int32())
+                lists = (pa.ListArray.from_arrays(ends, pa.array(list(values), kind).take(pa.array(order))) for values, kind in ((some, pa.binary()), (some.values(), pa.int64())))
+                yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array([group] * len(held), pa.string()), pa.array([length] * len(held), pa.int32()), *lists],
+                                                 ["range", "group", "length", "phrases", "counts"])
             found.clear()
 
         for group, words in _chunks(batches):
@@ -210,6 +219,19 @@ def _spell(marks, longest: int):
     return spell
 
 
+def _sum_spelt(least: int):
+    """Adds up the counts of one range's phrases, and keeps those with ``least`` occurrences."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        of = pc.list_parent_indices(rows["phrases"])
+        flat = pa.table({"group": rows["group"].take(of), "length": rows["length"].take(of), "phrase": pc.list_flatten(rows["phrases"]), "n": pc.list_flatten(rows["counts"])})
+        summed = flat.group_by(["group", "length", "phrase"]).aggregate([("n", "sum")]).rename_columns(["group", "length", "phrase", "n"])
+        return summed.filter((pc.field("length") == 0) | (pc.field("n") >= least))
+
+    return add
+
+
 def _number_words(shards: int):
     """The words of the texts as numbers, dealt into shards."""
 
@@ -254,8 +276,8 @@ def frequent_phrases(docs: DataFrame, group: str, text: str, least: int = 100, l
         newly[-1] &= ~frequent
         frequent |= newly[-1]
     marks = spark.sparkContext.broadcast(_Marks(frequent, frequent))
-    spelt = texts.mapInArrow(_spell(marks, longest), "group string, length int, phrase binary, n bigint").groupBy("group", "length", "phrase").agg(F.sum("n").alias("n"))
-    return stored(spelt.where((F.col("length") == 0) | (F.col("n") >= least)).withColumn("phrase", F.col("phrase").cast("string")), "phrases")
+    spelt = texts.mapInArrow(_spell(marks, longest, 1 << range_bits), _SPELT_COUNTS).groupBy("range").applyInArrow(_sum_spelt(least), "group string, length int, phrase binary, n bigint")
+    return stored(spelt.withColumn("phrase", F.col("phrase").cast("string")), "phrases")
 
 
 def collocations(phrases: DataFrame, best: int = 2000) -> DataFrame:
