@@ -1,10 +1,12 @@
 """Near-duplicate documents by SimHash fingerprints and an index of their bytes.
 
 Two 64-bit fingerprints that differ in at most ``k`` bits agree in at least
-``8 - k`` of their 8 bytes, each at its own position.  The index has a list for every combination
-of that many positions and their bytes: fingerprints meet in a list exactly when
-their tally of shared bytes reaches the guaranteed minimum.  A list holds at
-most 256^k different fingerprints.  Pairs that meet are verified by their number of differing bits.
+``8 - k`` of their 8 bytes, each at its own position.  An inverted index has lists of fingerprints with the
+same bytes at the same positions.  For each pair that meets in a list, the shared bytes of all positions are
+tallied; pairs below the guaranteed minimum go, and the others are verified by their number of differing bits.
+
+A list stands for several positions at once, as single bytes have 256 values only and their lists would grow with the corpus:
+``k`` bits touch at most ``k`` of ``k + 2`` groups of positions, so two whole groups are always shared.
 """
 
 from itertools import combinations, repeat
@@ -41,15 +43,20 @@ def fingerprints(text: str, shingle: int = 3):
     return column_function(lambda: lambda texts: pa.array((simhash(t, shingle) for t in texts.to_pylist()), pa.int64()), "bigint")(utf8(text))
 
 
+def _index_masks(max_bits: int) -> list[int]:
+    """For each kind of list, the bits of its byte positions, as signed longs."""
+    groups = np.array_split(np.arange(8), min(8, max_bits + 2))
+    kinds = combinations(groups, len(groups) - max_bits)
+    return [int(np.where(np.isin(np.arange(8), np.concatenate(kept)), 0xFF, 0).astype(np.uint8).view("<i8")[0]) for kept in kinds]
+
+
 def fingerprint_links(prints: DataFrame, fingerprint: str, max_bits: int = 2) -> DataFrame:
     """Pairs ``a < b`` of different fingerprints with at most ``max_bits`` differing bits (0 to 7), each once."""
-    masks = [sum(0xFF << 8 * at for at in kept) for kept in combinations(range(8), 8 - max_bits)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    lists = F.array(*(F.struct(F.lit(i).alias("list"), F.col("a").bitwiseAND(F.lit(m)).alias("shared")) for i, m in enumerate(signed)))
+    lists = F.array(*(F.struct(F.lit(i).alias("list"), F.col("a").bitwiseAND(F.lit(m)).alias("bytes")) for i, m in enumerate(_index_masks(max_bits))))
     entries = prints.select(F.col(fingerprint).alias("a")).distinct().select("a", F.inline(lists))
-    pairs = entries.join(entries.withColumnRenamed("a", "b"), ["list", "shared"]).where(
-        (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
-    return pairs.select("a", "b").distinct()
+    met = entries.join(entries.withColumnRenamed("a", "b"), ["list", "bytes"]).where("a < b").withColumn("differing", F.col("a").bitwiseXOR(F.col("b")))
+    shared = sum((F.col("differing").bitwiseAND(F.lit(0xFF << 8 * at if at < 7 else -(1 << 56))) == 0).cast("int") for at in range(8))
+    return met.where(shared >= 8 - max_bits).where(F.bit_count("differing") <= max_bits).select("a", "b").distinct()
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, max_bits: int) -> DataFrame:

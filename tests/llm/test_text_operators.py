@@ -64,8 +64,9 @@ def test_links_and_components(spark):
     values = {int(v) for v in random.integers(-2**62, 2**62, 40)}
     values |= {v ^ (1 << int(random.integers(63))) for v in values} | {-1, 0, 3}
     frame = spark.createDataFrame([(v,) for v in values], "f long")
-    links = {(a, b) for a, b in combinations(sorted(values), 2) if ((a ^ b) % 2**64).bit_count() <= 2}
-    assert {(r.a, r.b) for r in fingerprint_links(frame, "f").collect()} == links
+    for most in (0, 2, 3, 7):
+        links = [(a, b) for a, b in combinations(sorted(values), 2) if ((a ^ b) % 2**64).bit_count() <= most]
+        assert sorted((r.a, r.b) for r in fingerprint_links(frame, "f", most).collect()) == links
     chain = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 50), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(chain, "a", "b").collect()} == {i: 0 for i in range(21)} | {i: 30 for i in (30, 40, 50)}
 
