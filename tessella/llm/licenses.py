@@ -1,8 +1,8 @@
 """Find license notices in texts by conditional compression.
 
-The words around each word that notices have are compressed with each known notice as a raw
-zstandard dictionary.  Where confirmed notices overlap, the one that saves the most bytes is the
-likeliest.  Exact differences in wording confirm or reject each notice.
+Blocks of words that may hold a notice are compressed with each known notice as a raw zstandard
+dictionary, which ranks the notices by the bytes they save.  From the top of that ranking down, exact
+differences in wording confirm or reject each notice.
 """
 
 import re
@@ -23,13 +23,16 @@ _CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY
 def _gnu_wordings(short: str, title: str, version: str) -> tuple[str, ...]:
     number = version.removesuffix(".0")
     return (f"This work is licensed under the {title}, version {number}.", f"{title} as published by the Free Software Foundation, either version {number} of the License",
-            *(f"{title} {v}" for v in dict.fromkeys((f"version {number}", f"version {version}", f"v{number}", f"v{version}", f"v. {number}"))),
+            *(f"{name} {v}" for name in (title, short) for v in dict.fromkeys((f"version {number}", f"version {version}", f"v{number}", f"v{version}", f"v. {number}", number, version))),
+            *dict.fromkeys((f"{short}v{number}", f"{short}v{version}", f"{short}-{number}", f"{short}-{version}")),
             *(f"SPDX-License-Identifier: {short}-{version}{end}" for end in ("-only", "-or-later", "+")))
 
 
 # Wordings of common license notices and of passages that only one license's text has, by SPDX identifier.
+# "BSD" is the first line that all licenses of that family share.
 NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0"),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license", "Apache-2.0 license"),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "BSD-2-Clause": ("other materials provided with the distribution. This software is provided by the copyright holders and contributors as is",),
     "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license.",
                      "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
@@ -41,10 +44,9 @@ NOTICES = {
     **{f"CC-{short}-4.0": (f"This work is licensed under a Creative Commons {title} 4.0 International License.", f"Creative Commons {title} 4.0", f"Licensed under CC {short} 4.0.",
                            f"CC {short} 4.0", f"creativecommons.org/licenses/{short.lower()}/4.0") for short, title in _CREATIVE_COMMONS.items()},
 }
-NOTICES = {name: (*wordings, f"SPDX-License-Identifier: {name}") for name, wordings in NOTICES.items()}
+NOTICES = {name: (*wordings, f"SPDX-License-Identifier: {name}", f"License: {name}") for name, wordings in NOTICES.items()}
 # Every notice has one of these words, so other places need no compression.
-_NOTICE_WORD = re.compile(r"licen[cs]e|permission|distribution|creative|\bcc\b", re.IGNORECASE)
-_WORD = re.compile("licen[cs]e", re.IGNORECASE)
+_NOTICE_WORD = re.compile(r"licen[cs]e|permission|distribution|creative|\bcc\b|gpl", re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:-\w+|(?<=\d)\.\d+)*")
 _FOUND = "array<struct<line:int,license:string,saved_bytes:int,missing:array<string>,added:array<string>>>"
 
@@ -93,23 +95,30 @@ class NoticeFinder:
         self.notices = []
         for name, text in ((name, text) for name, wordings in notices.items() for text in wordings):
             known = [_plain(w) for w in _WORD.findall(text)]
-            given = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(" ".join(known).encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            self.notices.append((name, known, fixed_words(text), int(most_changes * len(known)), given))
+            dictionary = zstandard.ZstdCompressionDict(" ".join(known).encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(level=3)
+            self.notices.append((name, known, fixed_words(text), int(most_changes * len(known)), zstandard.ZstdCompressor(dict_data=dictionary)))
         self.fixed = set().union(*(fixed for _, _, fixed, _, _ in self.notices))
-        self.reach = max((len(known) + most for _, known, _, most, _ in self.notices), default=0)
+        self.reach = max((len(known) + most for _, known, _, most, _ in self.notices), default=1)
 
-    def judge(self, words: list[str], at: int) -> list[tuple]:
-        """Notices that hold word ``at``: bytes saved, start, end, license, words missing and added."""
+    def ranking(self, words: list[str]) -> list[tuple[int, int]]:
+        """Bytes that each notice saves on a block of words, most first, with the notice's number."""
+        block = " ".join(words).encode("utf-8", "replace")
+        size = len(self.plain.compress(block))
+        return sorted(((size - len(given.compress(block)), i) for i, (*_, given) in enumerate(self.notices)), key=lambda r: (-r[0], r[1]))
+
+    def winner(self, words: list[str], at: int, ranking: list[tuple[int, int]], taken: set[int]) -> tuple | None:
+        """The first notice of a ranking whose wording is confirmed around word ``at``, on words not taken yet."""
         first = max(0, at - self.reach)
-        near, found = words[first:at + self.reach], []
-        block, present = " ".join(near).encode("utf-8", "replace"), set(near)
-        size = None
-        for name, known, fixed, most, given in self.notices:
+        near = words[first:at + self.reach]
+        present = set(near)
+        for saved, i in ranking:
+            name, known, fixed, most, _ = self.notices[i]
             if fixed <= present and (run := wording_differences(known, near, at - first, most, self.fixed)):
-                size = size or len(self.plain.compress(block))
                 start, end, missing, added = run
-                found.append((size - len(given.compress(block)), first + start, first + end, name, missing, added))
-        return found
+                if taken.isdisjoint(range(first + start, first + end)):
+                    return -saved, first + start, name, first + end, missing, added, at
+        return None
 
     def find(self, data: bytes) -> list[dict]:
         text = data.decode("utf-8", "replace")
@@ -117,12 +126,18 @@ class NoticeFinder:
             return []
         places = [m.span() for m in _WORD.finditer(text)]
         words = [_plain(text[a:b]) for a, b in places]
-        judged = [n for at, word in enumerate(words) if _NOTICE_WORD.search(word) for n in self.judge(words, at)]
+        # A block has the words from one multiple of the reach to the next, and as many on both sides.
+        candidates = [at for at, word in enumerate(words) if _NOTICE_WORD.search(word)]
+        rankings = {n: self.ranking(words[max(0, n - 1) * self.reach:(n + 2) * self.reach]) for n in {at // self.reach for at in candidates}}
         taken, kept = set(), []
-        for saved, start, end, name, missing, added in sorted(judged, key=lambda n: (-n[0], n[1], n[3])):
-            if taken.isdisjoint(range(start, end)):
-                taken.update(range(start, end))
-                kept.append((start, name, saved, missing, added))
+        while candidates:
+            # Where winners overlap, the one that saves more stays; the others' words may still belong to a notice further down.
+            winners = sorted(filter(None, (self.winner(words, at, rankings[at // self.reach], taken) for at in candidates)))
+            for saved, start, name, end, missing, added, _ in winners:
+                if taken.isdisjoint(range(start, end)):
+                    taken.update(range(start, end))
+                    kept.append((start, name, -saved, missing, added))
+            candidates = [at for *_, at in winners if at not in taken]
         found, line, at = [], 0, 0
         for start, name, saved, missing, added in sorted(kept):
             line, at = line + text.count("\n", at, places[start][0]), places[start][0]

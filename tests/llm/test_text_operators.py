@@ -161,6 +161,9 @@ def test_license_notices_in_long_lines_and_capitals():
     ("This work is licensed under the GNU General Public License, version 7.", []),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and its associated documentation files", ["MIT"]),
     ("Apache License\n   Version 2.0, January 2004", ["Apache-2.0"]),
+    ("Free software (GPLv3)", ["GPL-3.0"]), ("License: MIT", ["MIT"]), ("It is licensed under the Apache 2.0 license.", ["Apache-2.0"]),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:", ["BSD"]),
+    ("license " * 3000 + "MIT " + "license " * 3000, ["MIT"]),
     ("MIT License or CC BY-NC-SA 4.0 or SPDX-License-Identifier: GPL-3.0-or-later", ["MIT", "CC-BY-NC-SA-4.0", "GPL-3.0"])])
 def test_license_wordings(text, names):
     assert [n["license"] for n in licenses.NoticeFinder(licenses.NOTICES, 0.1).find(text.encode())] == names
