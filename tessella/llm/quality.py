@@ -1,11 +1,13 @@
 """A text quality classifier: naive Bayes features in a linear support vector machine.
 
-Features say whether an n-gram occurs in a text.  Each is scaled by the log ratio of
+Features say whether an n-gram occurs in a text: pairs of bytes, words, pairs of words, and phrases
+that follow themselves, whatever their words.  Each is scaled by the log ratio of
 its frequency in good and in bad texts; on these, a linear hinge-loss model is fitted by dual
 coordinate descent.  A logistic curve, fitted on rows that the model has not seen, turns margins into scores.
 """
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +16,35 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tessella.llm.batches import column_function, utf8
 from tessella.session import read_table
 
-# Features: the pairs of neighbouring bytes, and word n-grams that repeat one word 2 to 5 times.
-_REPEATS = 4
-FEATURES = (1 << 16) + _REPEATS
+_BYTE_PAIRS = 1 << 16
+_WORD_BITS = 17  # words and pairs of words share this many bits of hashes
+_LONGEST_PHRASE, _MOST_REPEATS = 5, 4
+_PHRASES = _BYTE_PAIRS + (1 << _WORD_BITS)
+FEATURES = _PHRASES + _LONGEST_PHRASE * _MOST_REPEATS
+
+
+def repeated_phrases(hashes: np.ndarray) -> list[int]:
+    """Feature numbers of phrases of 1 to 5 words that follow themselves 1 to 4 times in a row."""
+    found = []
+    for n in range(1, min(_LONGEST_PHRASE, len(hashes) - 1) + 1):
+        same = hashes[n:] == hashes[:-n]
+        if not same.any():
+            continue
+        breaks = np.concatenate([[-1], np.flatnonzero(~same), [len(same)]])
+        longest = (breaks[1:] - breaks[:-1]).max() - 1
+        found += [_PHRASES + (n - 1) * _MOST_REPEATS + i for i in range(min(_MOST_REPEATS, longest // n))]
+    return found
 
 
 def ngram_indicators(data: bytes) -> np.ndarray:
     """Sorted feature numbers of the n-grams in a text."""
     codes = np.frombuffer(data, np.uint8).astype(np.int64)
-    pairs = codes[:-1] << 8 | codes[1:]
-    found = np.unique(pairs) if len(pairs) < 2000 else np.flatnonzero(np.bincount(pairs, minlength=1 << 16))
     tokens = data.split()
-    same = np.fromiter(map(bytes.__eq__, tokens, tokens[1:]), bool, max(0, len(tokens) - 1))
-    repeated = []
-    while len(repeated) < _REPEATS and same.any():
-        repeated.append((1 << 16) + len(repeated))
-        same = same[:-1] & same[1:]
-    return np.concatenate([found, np.array(repeated, np.int64)])
+    hashes = np.fromiter(map(crc32, tokens), np.uint64, len(tokens))
+    mixed = np.concatenate([hashes, hashes[:-1] * np.uint64(31) + hashes[1:] + np.uint64(1)]) * np.uint64(0x9E3779B97F4A7C15)
+    numbers = np.concatenate([codes[:-1] << 8 | codes[1:], _BYTE_PAIRS + (mixed >> np.uint64(64 - _WORD_BITS)).astype(np.int64)])
+    found = np.unique(numbers) if len(numbers) < 5000 else np.flatnonzero(np.bincount(numbers, minlength=_PHRASES))
+    return np.concatenate([found, np.array(repeated_phrases(hashes), np.int64)])
 
 
 @dataclass(frozen=True)

@@ -178,6 +178,25 @@ def test_quality_separates_unseen_texts(spark):
     assert quality.fit_quality(table, table.limit(0)).score(b"any") == 0.5
 
 
+def test_quality_knows_words_and_repeated_phrases(spark):
+    # Made-up texts with the same letters throughout: bad ones have one telltale word, or say one phrase twice in a row.
+    def text(i):
+        tokens = sentence(i, 40).split()
+        if i % 4 == 0:
+            tokens[i % 40] = "w789"
+        if i % 4 == 1:
+            tokens[10:10] = [f"w{i}", f"w{i + 7}", f"w{i + 3}"] * 2
+        return " ".join(tokens) + " w7 w8 w9 w78 w89 " + " ".join(f"w{k}{k}" for k in range(10))
+
+    table = spark.createDataFrame([(i, text(i), int(i % 4 > 1)) for i in range(1200)], "doc_id long, text string, quality int")
+    model = quality.fit_quality(table, table.where("doc_id < 1000").select("doc_id", "quality"))
+    right = sum((model.score(text(i).encode()) >= 0.3) == (i % 4 > 1) for i in range(1000, 1200))
+    assert right >= 190
+    hashes = np.array([5, 1, 2, 1, 2, 1, 2, 9, 9], np.uint64)
+    base = quality.FEATURES - 20
+    assert quality.repeated_phrases(hashes) == [base, base + 4, base + 5] and quality.repeated_phrases(hashes[:0]) == []
+
+
 def test_language_model_scores(spark, docs):
     # Made-up language: each word is followed by one of two others, so contexts carry most of the information.
     def text(seed):
