@@ -9,6 +9,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tessella.session import new_workspace
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made: set[str] = set()  # names of the folders that ``stored`` wrote; each is unique
+
 
 def column_function(start: Callable[[], Callable[..., pa.Array]], returns: str):
     """A column function evaluated on Arrow batches.
@@ -41,11 +44,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then see one fixed result, whatever executors are lost, and the
-    work behind it runs once.  The files stay until the shared folder is cleaned.
+    work behind it runs once.  Its shuffle files go as soon as it is written.  The table
+    stays until ``discard`` or until the shared folder is cleaned.
     """
-    path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_workspace(df.sparkSession, name)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    _made.add(path.rsplit("/", 1)[1])
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` wrote in this process, once nothing reads it any more."""
+    spark = table.sparkSession
+    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+        if folder.rsplit("/", 1)[1] in _made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def schema_with(df: DataFrame, *longs: str) -> StructType:

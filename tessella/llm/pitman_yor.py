@@ -21,19 +21,31 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
-from tessella.llm.batches import stored, utf8, words
+from tessella.llm.batches import discard, stored, utf8, words
 from tessella.session import read_table
 
 _END = xxh64_intdigest(b"\n")  # the end of a text, and the context of its first word; no word holds white space
-_BLOCK_TOKENS = 2_000_000
+_BLOCK_TOKENS = 4_000_000
+_BUCKET_TOKENS = 2_000_000
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
+    """Values compressed by place of their bytes; hashes, mostly in ascending runs, as differences from the one before."""
+    flat = np.ascontiguousarray(values).ravel()
+    if flat.dtype == np.uint64:
+        flat = np.diff(flat, prepend=np.uint64(0))
+    return zstandard.ZstdCompressor(level=1).compress(flat.view(np.uint8).reshape(len(flat), flat.itemsize).T.tobytes())
 
 
 def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+    places = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    values = np.ascontiguousarray(places.T).view(kind).ravel()
+    return np.cumsum(values, dtype=np.uint64) if kind == "u8" else values
+
+
+def _contexts_of(hashes: np.ndarray) -> np.ndarray:
+    """Names of the words' restaurants: the upper 40 bits of their hashes, so that two of a million words rarely share one."""
+    return hashes >> np.uint64(24)
 
 
 class _Numbers(dict):
@@ -143,7 +155,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), utf8(text).alias("text"))
     blocks = stored(_token_blocks(rows), "pitman-yor-tokens")
     tokens = blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    buckets = max(128, tokens // _BLOCK_TOKENS)
+    buckets = max(128, tokens // _BUCKET_TOKENS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,11 +171,12 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 for a, b in zip(cuts, cuts[1:]):
                     entries = slice(ends[a] - runs[a], ends[b - 1])
                     out.append({"bucket": int(bucket[used[a]]), "block": row["block"], "words": _packed(hashes[used[a:b]]), "runs": _packed(runs[a:b].astype("i4")),
-                                "contexts": _packed(hashes[context[entries]]), "counts": _packed(count[entries].astype("i8"))})
+                                "contexts": _packed(_contexts_of(hashes)[context[entries]]), "counts": _packed(count[entries].astype("i8"))})
                 yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("words", pa.binary()), ("runs", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary())]))
 
-    asked = stored(blocks.select("block", "training", "lengths", "tokens", "words").mapInArrow(
-        ask, "bucket bigint, block bigint, words binary, runs binary, contexts binary, counts binary"), "pitman-yor-pairs")
+    # Asked twice, to learn and to score: counting pairs again is cheaper than keeping them on disk meanwhile.
+    asked = blocks.select("block", "training", "lengths", "tokens", "words").mapInArrow(
+        ask, "bucket bigint, block bigint, words binary, runs binary, contexts binary, counts binary")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bucket's training pairs with their summed counts and a first seating."""
@@ -189,8 +202,9 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             for row in batch.to_pylist():
                 _, context, count, tables = _opened(row)
                 contexts, sums, _ = _summed(context, np.vstack([count, tables]))
-                cuts = np.flatnonzero(np.diff(_buckets_of(contexts, buckets), prepend=-1, append=buckets))
-                out = [{"bucket": int(_buckets_of(contexts[a:a + 1], buckets)[0]), "sender": row["bucket"], "contexts": _packed(contexts[a:b]),
+                bucket = _buckets_of(contexts << np.uint64(24), buckets)
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+                out = [{"bucket": int(bucket[a]), "sender": row["bucket"], "contexts": _packed(contexts[a:b]),
                         "sums": _packed(sums[:, a:b].astype("i8"))} for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_pylist(out, schema=_SUMS)
 
@@ -239,12 +253,13 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     state = stored(asked.groupBy("bucket").applyInArrow(merge, _STATE), "pitman-yor-seating")
     for rounds, kept in ((sweeps, 1), (samples, samples)):
         replies = context_totals(state, True)
-        state = stored(state.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(reseat(rounds, kept, _totals(state)), _STATE), "pitman-yor-seating")
+        before, state = state, stored(state.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(reseat(rounds, kept, _totals(state)), _STATE), "pitman-yor-seating")
+        discard(before)
     totals = _totals(state)
     seated = state.drop("totals").join(context_totals(state, False).select("bucket", F.col("contexts").alias("own_contexts"), "sums"), "bucket", "left")
 
     def answer(questions: pa.Table, seating: pa.Table) -> pa.Table:
-        """For each block: what its pairs have at their tables, and its words' training counts, parent probabilities and totals as contexts."""
+        """For each block: what its pairs have at their tables, and its words' training counts, customers in the parent and totals as contexts."""
         seating = seating.to_pylist()[0]
         word, context, count, tables = _opened(seating)
         distinct, sums, number = _summed(word, np.vstack([count, tables]))
@@ -259,20 +274,20 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             of, seen = _found(contexts, _unpacked(row["contexts"], "u8"))
             entry, met = _found(keys, np.where(seen & np.repeat(known, runs), np.repeat(at, runs) * len(contexts) + of, -1))
             rows.append({"block": row["block"], "bucket": row["bucket"], "here": _packed(_taken(here[None], entry, met).astype("f4")),
-                         "words": _packed(np.vstack([_taken(sums[:1], at, known), totals.parent(_taken(sums[1:], at, known), parent_strength),
-                                                     _taken(own_sums, *_found(own, words))]).T.astype("f8"))})
+                         "words": _packed(np.vstack([_taken(sums, at, known), _taken(own_sums, *_found(own, _contexts_of(words)))]).T.astype("i8"))})
         return pa.Table.from_pylist(rows, schema=pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("here", pa.binary()), ("words", pa.binary())]))
 
-    answers = asked.drop("counts").groupBy("bucket").cogroup(seated.groupBy("bucket")).applyInArrow(
-        answer, "block bigint, bucket bigint, here binary, words binary")
+    answers = stored(asked.drop("counts").groupBy("bucket").cogroup(seated.groupBy("bucket")).applyInArrow(
+        answer, "block bigint, bucket bigint, here binary, words binary"), "pitman-yor-answers")
+    discard(state)
 
     def add_up(block: pa.Table, answered: pa.Table) -> pa.Table:
         row, answered = block.drop(["doc_ids"]).to_pylist()[0], answered.sort_by("bucket")
         tokens, lengths = _unpacked(row["tokens"], "i4"), _unpacked(row["lengths"], "i8")
         word, context, pair = _pairs(tokens, lengths, _unpacked(row["words"], "u8"))
         here = np.concatenate([_unpacked(x, "f4") for x in answered["here"].to_pylist()]).astype(np.float64)
-        columns = np.concatenate([_unpacked(x, "f8").reshape(-1, 2 + 2 * samples) for x in answered["words"].to_pylist()]).T
-        counts, parents, customers, tables = columns[0], columns[1:1 + samples], columns[1 + samples], columns[2 + samples:]
+        columns = np.concatenate([_unpacked(x, "i8").reshape(-1, 2 + 2 * samples) for x in answered["words"].to_pylist()]).T
+        counts, parents, customers, tables = columns[0], totals.parent(columns[1:1 + samples], parent_strength), columns[1 + samples], columns[2 + samples:]
         for p, t in zip(parents, tables):
             here += (strength + totals.discount * t[context]) * p[word] / samples
         scores = np.log10(here / (strength + customers[context]))
