@@ -263,6 +263,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         seating = seating.to_pylist()[0]
         word, context, count, tables = _opened(seating)
         distinct, sums, number = _summed(word, np.vstack([count, tables]))
+        sums = sums if len(distinct) else np.empty((1 + samples, 0))
         contexts, place = np.unique(context, return_inverse=True)
         keys, here = number * len(contexts) + place, count - totals.discount * tables.mean(axis=0)
         own = _unpacked(seating["own_contexts"], "u8") if seating["own_contexts"] else np.empty(0, "u8")
